@@ -95,8 +95,11 @@ def _key(row):
 
 
 def assert_same_rows(spark_df, con, sql, ordered=False):
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    assert spark_df.columns == names
+    want = [tuple(_norm(v) for v in r) for r in result.fetchall()]
     got = rows_of_spark(spark_df)
-    want = rows_of_sql(con, sql)
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
