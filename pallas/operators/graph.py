@@ -124,11 +124,11 @@ def reciprocity_over_time(
     cut_array = cutoffs.agg(F.sort_array(F.collect_list("cutoff")).alias("c")).select("c").scalar()
 
     recent = edges.filter((F.col("ts") > start_ts) & (F.col("ts") < end_ts))
-    s = _pair_summary(recent)
+    s = _pair_summary(recent).withColumn("cuts", cut_array)
 
     def first_cutoff_after(t):
-        # Index (1-based) of the first cutoff strictly greater than t.
-        return F.array_position(F.transform(cut_array, lambda c: c > t), F.lit(True))
+        # Index (1-based) of the first cutoff strictly greater than t, 0 if none.
+        return F.array_position(F.transform("cuts", lambda c: c > t), F.lit(True))
 
     events = s.select(
         F.explode(F.array(
