@@ -169,4 +169,5 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def _epoch_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz`` (no session zone)."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    in_range = seconds.between(-62135596800, 253402300799)  # years 1 .. 9999
+    return F.when(in_range, F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))

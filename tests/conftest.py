@@ -8,7 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "weather_lines", "measurement_lines", "unigram_lines", "bigram_lines", "song_lines",
@@ -71,6 +71,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
