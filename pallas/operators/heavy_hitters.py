@@ -1,0 +1,61 @@
+"""Approximate frequent items with a bounded count error.
+
+A Misra-Gries summary with ``c`` counters under-counts any item by at most
+``n / (c + 1)`` of the ``n`` values it has seen, and two summaries merge by
+adding counters and cutting back to ``c`` (Agarwal et al., "Mergeable
+Summaries", 2012).  Each Spark partition builds a summary of its own values
+with pandas (memory bounded by a few times ``c``); the partition summaries,
+at most ``c`` rows each, are added up in one small shuffle and cut back
+once.  With ``c = 1000`` every estimate is within ``0.001 * n`` of the true
+count, and the shuffle carries at most ``c`` rows per partition whatever
+the number of distinct values.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _cut(counts: pd.Series, counters: int) -> pd.Series:
+    """Subtract the (counters+1)-th largest count and keep what stays positive."""
+    if len(counts) <= counters:
+        return counts
+    threshold = counts.nlargest(counters + 1).iloc[-1]
+    kept = counts - threshold
+    return kept[kept > 0]
+
+
+def _partition_summary(key: str, counters: int):
+    def summarize(batches):
+        acc = pd.Series(dtype="int64")
+        for pdf in batches:
+            vc = pdf[key].value_counts(dropna=True)
+            acc = acc.add(vc, fill_value=0).astype("int64")
+            if len(acc) > 4 * counters:
+                acc = _cut(acc, counters)
+        acc = _cut(acc, counters)
+        yield pd.DataFrame({key: acc.index.astype(object), "c": acc.values.astype("int64")})
+    return summarize
+
+
+def misra_gries(df: DataFrame, key: str, counters: int = 1000) -> DataFrame:
+    """Merged summary ``(key, n_est)``: estimates never exceed the true count
+    and fall short of it by at most ``rows / (counters + 1)``."""
+    key_type = df.schema[key].dataType.simpleString()
+    parts = df.select(key).filter(F.col(key).isNotNull()).mapInPandas(
+        _partition_summary(key, counters), f"{key} {key_type}, c long"
+    )
+    summed = parts.groupBy(key).agg(F.sum("c").alias("c"))
+    threshold = F.coalesce(
+        summed.orderBy(F.desc("c")).limit(counters + 1)
+        .agg(F.when(F.count(F.lit(1)) > counters, F.min("c")).alias("t")).select("t").scalar(),
+        F.lit(0),
+    )
+    return summed.select(key, (F.col("c") - threshold).alias("n_est")).filter(F.col("n_est") > 0)
+
+
+def approx_top_k(df: DataFrame, key: str, k: int = 10, counters: int = 1000) -> DataFrame:
+    """The ``k`` items with the largest estimated counts (ties by key)."""
+    return misra_gries(df, key, counters).orderBy(F.desc("n_est"), F.asc(key)).limit(k)

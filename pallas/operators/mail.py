@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pallas.functions.text import java_trim
+from pallas.session import checkpoint
 
 
 def _header(header_block: Column, name: str) -> Column:
@@ -65,8 +66,8 @@ def assign_row_keys(df: DataFrame, order=("owner", "path"), key: str = "row_key"
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    ordered = checkpoint(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid", (F.sum("_c").over(Window.orderBy("_pid")) - F.col("_c")).alias("_off")

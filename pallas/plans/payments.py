@@ -182,6 +182,10 @@ SELECT day, CAST(rank_ AS INTEGER) AS rank, emoji, n FROM (
 WHERE rank_ <= 5
 """
 
+EMOJI_COUNTS_SQL = f"""
+SELECT emoji, count(*) AS n FROM (SELECT unnest(emoji) AS emoji FROM ({MEMO_EMOJI_SQL}) m) u GROUP BY emoji
+"""
+
 _WORDS = f"regexp_extract_all(t, '[^{_re2(WHITESPACE_CLASS)}]+')"
 
 MEMO_FEATURES_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job in this package assumes.
 DEFAULT_CONF = {
@@ -55,3 +55,13 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under :func:`storage_root` for one run of a job."""
     return f"{storage_root(spark)}/pallas/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` (cutting its lineage) in the session's
+    checkpoint folder.  Only when the session has none is one set, under
+    :func:`storage_root`."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)

@@ -15,9 +15,7 @@ CASES = [
     (jobs.streaming_max_temperature_by_year, "weather_lines", records.MAX_TEMPERATURE_BY_YEAR_SQL, True),
     (jobs.streaming_movie_rating_stats, "rating_lines", ratings.MOVIE_RATING_STATS_SQL, False),
     (jobs.streaming_out_degree, "payments", payments.OUT_DEGREE_SQL, True),
-    (jobs.streaming_emoji_counts, "payments",
-     "SELECT emoji, count(*) AS n FROM (SELECT unnest(emoji) AS emoji FROM (" + payments.MEMO_EMOJI_SQL + ") m) u "
-     "GROUP BY emoji", True),
+    (jobs.streaming_emoji_counts, "payments", payments.EMOJI_COUNTS_SQL, True),
     (jobs.streaming_weekly_beat_counts, "incidents", incidents.WEEKLY_BEAT_COUNTS_SQL, True),
     (jobs.incremental_mail_load, "mail_files", mail.PARSE_MAIL_FIELDS_SQL, True),
 ]
