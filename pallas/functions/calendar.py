@@ -15,16 +15,18 @@ def parse_12h_timestamp(col: Column) -> Column:
     12 AM is hour 0 and 12 PM hour 12.  Anything that does not have exactly
     this shape or names an impossible date or time (month 13, day 45, hour 25)
     becomes null; nothing throws and the session time zone plays no part.
+    One regular-expression test checks the shape; the fields are then read
+    at fixed positions.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, _TWELVE_HOUR, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(col, pos, length).cast("int")
 
-    shape_ok = col.rlike(_TWELVE_HOUR)
-    h12 = part(4)
-    hour = (h12 % 12) + F.when(F.regexp_extract(col, _TWELVE_HOUR, 7) == "PM", 12).otherwise(0)
+    h12 = part(12, 2)
+    sec = part(18, 2)
+    hour = (h12 % 12) + F.when(F.substring(col, 21, 2) == "PM", 12).otherwise(0)
     return F.when(
-        shape_ok & h12.between(1, 12) & part(6).between(0, 59),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6)),
+        col.rlike(_TWELVE_HOUR) & h12.between(1, 12) & sec.between(0, 59),
+        F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour, part(15, 2), sec),
     )
 
 

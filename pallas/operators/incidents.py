@@ -43,10 +43,10 @@ def current_reports(incidents: DataFrame, columns=None) -> DataFrame:
     """
     cols = list(columns) if columns else [c for c in incidents.columns if c != "id"]
     cols = [c for c in cols if c != "id"]
-    updated = parse_12h_timestamp(F.col("updated_on"))
-    rank_key = F.struct(updated.isNotNull().alias("ok"), updated.alias("u"))
+    versions = incidents.select("id", *cols, parse_12h_timestamp(F.col("updated_on")).alias("_u"))
+    rank_key = F.struct(F.col("_u").isNotNull().alias("ok"), F.col("_u").alias("u"))
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), rank_key).alias("r")
-    return incidents.groupBy("id").agg(latest).select("id", *[F.col("r")[c].alias(c) for c in cols])
+    return versions.groupBy("id").agg(latest).select("id", *[F.col("r")[c].alias(c) for c in cols])
 
 
 def with_timestamp(df: DataFrame, source: str = "date", ts: str = "ts") -> DataFrame:

@@ -11,10 +11,8 @@ what is available and returns the current table.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pallas.functions.calendar import iso_week, iso_week_year, parse_12h_timestamp
 from pallas.operators import graph as g
@@ -101,62 +99,69 @@ def streaming_emoji_counts(spark: SparkSession, data_dir: str, state_dir: str |
 # ------------------------------------------------------------------ upserts
 
 _CELL_SCHEMA = "beat string, week_year int, week int, delta bigint"
-_REPORT_STATE = "ok boolean, updated long, has_cell boolean, beat string, week_year int, week int"
-
-
-def _latest_version_changes(key, batches, state):
-    """Per report id: keep the version with the greatest update time and emit
-    -1 for the weekly cell it leaves and +1 for the cell it enters."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf["_ok"] = pdf["updated"].notna()
-    pdf["_u"] = pdf["updated"].fillna(-(2 ** 62)).astype("int64")
-    best = pdf.sort_values(["_ok", "_u"], ascending=[False, False]).iloc[0]
-    old = state.get if state.exists else None
-    if old is not None and (bool(old[0]), int(old[1])) >= (bool(best["_ok"]), int(best["_u"])):
-        return
-    new_cell = (best["beat"], int(best["week_year"]), int(best["week"])) if best["has_cell"] else None
-    old_cell = (old[3], int(old[4]), int(old[5])) if old is not None and old[2] else None
-    state.update((
-        bool(best["_ok"]), int(best["_u"]), new_cell is not None,
-        new_cell[0] if new_cell else None, new_cell[1] if new_cell else None, new_cell[2] if new_cell else None,
-    ))
-    if old_cell == new_cell:
-        return
-    rows = []
-    if old_cell is not None:
-        rows.append((*old_cell, -1))
-    if new_cell is not None:
-        rows.append((*new_cell, 1))
-    yield pd.DataFrame(rows, columns=["beat", "week_year", "week", "delta"])
+
+
+def _cell_changes(batch: DataFrame) -> DataFrame:
+    """Turn the version sets of the report ids touched by one micro-batch into
+    signed changes of weekly cell counts.
+
+    Each version carries the time of the micro-batch it arrived in; all rows
+    of this batch carry the largest.  The current version before the batch
+    is the greatest (by update time) among earlier arrivals, the current one
+    after it the greatest of all; when their cells differ the old cell loses
+    one report and the new cell gains one.
+    """
+    def best(arr):
+        return F.array_max(arr)
+
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    before = best(F.filter("versions", lambda v: v["arrived"] < now))
+    after = best(F.col("versions"))
+
+    def cell(v):
+        return F.when(v["has_cell"], F.struct(v["beat"].alias("beat"), v["week_year"].alias("week_year"),
+                                             v["week"].alias("week")))
+
+    changed = batch.select(cell(before).alias("old"), cell(after).alias("new")).filter(
+        ~F.col("old").eqNullSafe(F.col("new"))
+    )
+    changes = changed.select(F.explode(F.array(
+        F.struct(F.col("old").alias("c"), F.lit(-1).cast("bigint").alias("delta")),
+        F.struct(F.col("new").alias("c"), F.lit(1).cast("bigint").alias("delta")),
+    )).alias("e")).filter(F.col("e.c").isNotNull())
+    return changes.select("e.c.beat", "e.c.week_year", "e.c.week", "e.delta")
 
 
 def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly per-beat counts of current reports over a stream of exports.
 
-    State is kept per report id (its latest update time and weekly cell), so
-    a re-exported version moves the report between cells, exact repeats
-    change nothing and late reports still count.  The result table is a log
-    of signed cell changes whose per-cell sums are the counts.
+    A streaming aggregation keyed by report id keeps the set of distinct
+    versions seen (a handful per report), each ranked by its update time and
+    tagged with its arrival batch, so a re-exported version moves the report
+    between cells, exact repeats change nothing and late reports still count.
+    The result table is a log of signed cell changes whose per-cell sums are
+    the counts.  Everything runs in built-in operators.
     """
     checkpoint, path = _folders(spark, "streaming_weekly_beat_counts", state_dir)
     incidents = stream_table(spark, data_dir, "incidents", max_files_per_trigger)
     ts = parse_12h_timestamp(F.col("date"))
     updated = parse_12h_timestamp(F.col("updated_on"))
-    versions = incidents.select(
-        "id",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), updated)
-        .alias("updated"),
+    version = F.struct(
+        updated.isNotNull().alias("ok"),
+        updated.alias("u"),
         (usable_beat(F.col("beat")) & ts.isNotNull()).alias("has_cell"),
-        F.col("beat"),
+        F.col("beat").alias("beat"),
         iso_week_year(ts).alias("week_year"),
         iso_week(ts).alias("week"),
+        F.current_timestamp().alias("arrived"),
     )
-    changes = versions.groupBy("id").applyInPandasWithState(
-        _latest_version_changes, _CELL_SCHEMA, _REPORT_STATE, "update", GroupStateTimeout.NoTimeout
+    versions = (
+        incidents.select("id", version.alias("v"))
+        .groupBy("id").agg(F.collect_set("v").alias("versions"))
     )
     table = ResultTable(path, ["beat", "week_year", "week"], "add", _CELL_SCHEMA)
-    run_available(changes, table, checkpoint)
+    run_available(versions, table, checkpoint, prepare=_cell_changes)
     return table.read(spark).select("beat", "week_year", "week", F.col("n").cast("bigint").alias("n"))
 
 
