@@ -137,7 +137,10 @@ def reciprocity_over_time(
         )).alias("e")
     ).select("e.*").filter(F.col("i") > 0)
     per_cutoff = events.groupBy("i").agg(F.sum("total").alias("t"), F.sum("recip").alias("r"))
-    grid = cutoffs.select("cutoff", F.array_position(cut_array, F.col("cutoff")).alias("i"))
+    grid = cutoffs.select(
+        "cutoff",
+        F.row_number().over(Window.orderBy("cutoff")).alias("i"),
+    )
     w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     cum = grid.join(per_cutoff, on="i", how="left").select(
         "cutoff", "i",

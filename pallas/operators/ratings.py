@@ -38,8 +38,31 @@ def unseen_ratings(ratings: DataFrame, user: int = 220, user_col: str = "user_id
     )
 
 
+def unseen_item_stats(ratings: DataFrame, user: int = 220, user_col: str = "user_id",
+                      item: str = "movie_id", rating: str = "rating") -> DataFrame:
+    """Per-item stats over the ratings of items the user has not rated.
+
+    Whether the user rated an item is a property of the item, so the stats
+    of unseen rows are the stats of unseen items: one aggregation per item
+    (with the null-item group kept) computes the count, the mean and a
+    "rated by the user" flag in a single scan and shuffle.  ``NOT IN``
+    meaning: if the user rated a null item, nothing is returned.
+    """
+    per_item = ratings.groupBy(item).agg(
+        F.count(F.lit(1)).alias("frequency"),
+        F.avg(F.col(rating).cast("double")).alias("score"),
+        F.coalesce(F.max((F.col(user_col) == F.lit(user)).cast("int")), F.lit(0)).alias("_seen"),
+    )
+    rated_null = per_item.filter(F.col(item).isNull()).agg(
+        F.coalesce(F.max("_seen"), F.lit(0)).alias("x")
+    ).select("x").scalar()
+    return per_item.filter(F.col(item).isNotNull() & (F.col("_seen") == 0) & (rated_null == 0)).select(
+        item, "frequency", "score"
+    )
+
+
 def recommend_unseen(ratings: DataFrame, user: int = 220, k: int = 10) -> DataFrame:
     """Top ``k`` unseen items by mean rating (nulls last), then frequency,
     both descending, then item ascending.  No minimum support."""
-    stats = item_rating_stats(unseen_ratings(ratings, user))
+    stats = unseen_item_stats(ratings, user)
     return stats.orderBy(F.desc_nulls_last("score"), F.desc("frequency"), F.asc("movie_id")).limit(k)
