@@ -19,7 +19,7 @@ def parse_12h_timestamp(col: Column) -> Column:
     at fixed positions.
     """
     def part(pos: int, length: int) -> Column:
-        return F.substring(col, pos, length).cast("int")
+        return F.substring(col, pos, length).try_cast("int")
 
     h12 = part(12, 2)
     sec = part(18, 2)

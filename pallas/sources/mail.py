@@ -22,7 +22,7 @@ def read_mailboxes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_mailboxes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same as :func:`read_mailboxes`, as a stream of newly added files."""
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _with_path(reader.text(root))
+    return _with_path(reader.text(root, wholetext=True))

@@ -60,9 +60,9 @@ def read_key_value_text(
     lines = spark.read.text(path)
     kv = F.split(F.col("value"), "\t", 2)
     key_parts = F.split(F.get(kv, 0), _regex_literal(key_sep), len(keys))
-    cols: list[Column] = [F.get(key_parts, i).cast(t).alias(n) for i, (n, t) in enumerate(keys)]
+    cols: list[Column] = [F.get(key_parts, i).try_cast(t).alias(n) for i, (n, t) in enumerate(keys)]
     raw_value = F.get(kv, 1)
-    cols.append(F.when(raw_value != "", raw_value).cast(value[1]).alias(value[0]))
+    cols.append(F.when(raw_value != "", raw_value).try_cast(value[1]).alias(value[0]))
     return lines.select(*cols)
 
 
