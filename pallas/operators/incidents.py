@@ -8,6 +8,8 @@ report id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,7 +231,7 @@ def pairwise_correlation(
     entity: str = "beat",
     period: str = "year",
     value: str = "n",
-    blocks: int = 8,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Pearson correlation of every unordered pair of entities (``a < b``).
 
@@ -237,9 +239,13 @@ def pairwise_correlation(
     of squares.  Entities are hashed into ``blocks`` groups and every vector
     is sent to the block pairs it belongs to, so the pair join is an
     equi-join on ``(block_i, block_j)`` with ``blocks*(blocks+1)/2`` evenly
-    sized tasks; no cross product and no single busy task.  A constant
-    series gives a null correlation.
+    sized tasks; no cross product and no single busy task.  By default the
+    block count makes that about ``spark.sql.shuffle.partitions`` tasks.  A
+    constant series gives a null correlation.
     """
+    if blocks is None:
+        partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = max(1, int(math.sqrt(2 * partitions)))
     vec = panel.groupBy(entity).agg(
         F.sort_array(F.collect_list(F.struct(period, F.col(value).cast("double").alias("v")))).alias("s")
     ).select(entity, F.transform("s", lambda e: e["v"]).alias("x"))
