@@ -43,7 +43,7 @@ def forecast_counts(model_rows: DataFrame, features=FEATURES, seed: int = 42, **
     return scored.select(*KEYS, "label", F.round("prediction").alias("prediction"))
 
 
-def r_squared(predictions: DataFrame) -> DataFrame:
+def forecast_r2(predictions: DataFrame) -> DataFrame:
     """1 - mean squared error / population variance of the label."""
     return predictions.agg(
         (F.lit(1.0) - F.try_divide(

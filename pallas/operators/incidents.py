@@ -276,7 +276,7 @@ def pairwise_correlation(
     )
 
 
-def rank_pairs(pairs: DataFrame, exclude=("13..", "23..", "21..")) -> DataFrame:
+def ranked_pairs(pairs: DataFrame, exclude=("13..", "23..", "21..")) -> DataFrame:
     """Drop pairs where either member matches an exclusion regex (searched
     anywhere in the text) and order by correlation descending, nulls last."""
     out = pairs

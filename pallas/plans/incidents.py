@@ -240,7 +240,7 @@ def beat_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def beat_correlation_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              exclude=("13..", "23..", "21..")) -> DataFrame:
     """Beat pairs ranked by correlation without excluded beats, written as CSV."""
-    ranked = ops.rank_pairs(beat_pair_correlations(spark, data_dir), exclude)
+    ranked = ops.ranked_pairs(beat_pair_correlations(spark, data_dir), exclude)
     out = output_folder(spark, "beat_correlation_ranking", out_dir)
     sinks.write_delimited(ranked, out)
     back = sinks.read_delimited(spark, out, "a string, b string, corr double")

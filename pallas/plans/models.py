@@ -30,7 +30,7 @@ def weekly_beat_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, "weekly_beat_forecast", out_dir)
     _forecast(spark, data_dir, seed).write.mode("overwrite").parquet(f"{out}/predictions")
     saved = spark.read.parquet(f"{out}/predictions")
-    forecast.r_squared(saved).select(
+    forecast.forecast_r2(saved).select(
         F.format_string("r2\t%s\tn_test\t%d", F.col("r2").cast("string"), "n_test").alias("value")
     ).coalesce(1).write.mode("overwrite").text(f"{out}/report")
     return saved
@@ -38,7 +38,7 @@ def weekly_beat_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def weekly_beat_forecast_r2(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Test R-squared of the rounded weekly beat forecast, with the test size."""
-    return forecast.r_squared(_forecast(spark, data_dir, seed))
+    return forecast.forecast_r2(_forecast(spark, data_dir, seed))
 
 
 # -------------------------------------------------------------- clustering
@@ -52,7 +52,7 @@ def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memo_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cluster number (1..k) of every memo by its standardized style features."""
-    return clustering.cluster_rows(_standardized(spark, data_dir), _Z, k, keep=["story_id"])
+    return clustering.cluster_memos(_standardized(spark, data_dir), _Z, k, keep=["story_id"])
 
 
 def memo_elbow_curve(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5, 6)) -> DataFrame:

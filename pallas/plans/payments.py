@@ -235,7 +235,7 @@ def top_emoji_overall(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def top_emoji_by_weekday(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five most frequent emoji on each weekday, ranked."""
-    return m.top_emoji_by_day(m.extract_emoji(memos(spark, data_dir)), "datetime", k)
+    return m.top_emoji_by_weekday(m.extract_emoji(memos(spark, data_dir)), "datetime", k)
 
 
 def memo_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,26 @@ from pallas.sources.text import parse_rating_lines
 RATINGS_SCHEMA = "user_id int, movie_id int, rating int, rated_at timestamp_ntz"
 
 
-def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
-    """Create the typed ratings table at ``table_dir`` if absent, then append
-    the parsed lines to it.  Every load appends: loading the same file twice
+def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str,
+                         schema: str = RATINGS_SCHEMA, parser=parse_rating_lines) -> DataFrame:
+    """Create a typed table at ``table_dir`` if absent, then append the
+    parsed lines to it.  Every load appends: loading the same file twice
     doubles its rows.  Returns the table as it is after the load."""
     try:
         spark.read.parquet(table_dir).schema
     except AnalysisException:
-        spark.createDataFrame([], RATINGS_SCHEMA).write.mode("ignore").parquet(table_dir)
-    parse_rating_lines(lines).write.mode("append").parquet(table_dir)
-    return spark.read.schema(RATINGS_SCHEMA).parquet(table_dir)
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
+    parser(lines).write.mode("append").parquet(table_dir)
+    return spark.read.schema(schema).parquet(table_dir)
+
+
+def load_catalog_table(spark: SparkSession, lines: DataFrame, table: str,
+                       schema: str = RATINGS_SCHEMA, parser=parse_rating_lines) -> DataFrame:
+    """The same load into a table of the session catalog: ``CREATE TABLE IF
+    NOT EXISTS`` with the declared schema, then an appending insert."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet")
+    parser(lines).write.insertInto(table)
+    return spark.table(table)
 
 
 def _field(i: int) -> str:

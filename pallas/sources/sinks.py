@@ -102,3 +102,9 @@ def write_alpha_ranges(
         .partitionBy("bucket")
         .parquet(path)
     )
+
+
+def write_mail_table(table: DataFrame, path: str) -> None:
+    """Write the keyed mail table (``row_key``, ``employee``, ``email``) as
+    Parquet, replacing any earlier copy so a rerun leaves the same keys."""
+    table.write.mode("overwrite").parquet(path)

@@ -171,3 +171,47 @@ def _epoch_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz`` (no session zone)."""
     in_range = seconds.between(-62135596800, 253402300799)  # years 1 .. 9999
     return F.when(in_range, F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+
+
+# --------------------------------------------------------------------------
+# Typed delimited records with a declared schema
+# --------------------------------------------------------------------------
+
+def parse_delimited(lines: DataFrame, schema: str, sep: str = "\t", line_col: str = "line") -> DataFrame:
+    """Split each line on ``sep`` and type the fields by a declared schema
+    (DDL such as ``"a int, b string"``).  Fields are trimmed; integers must
+    be plain integers and other types must cast cleanly, else the field is
+    null.  Missing fields are null and extra fields are ignored."""
+    struct = lines.sparkSession.createDataFrame([], schema).schema
+    parts = F.split(F.col(line_col), "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep, -1)
+    cols = []
+    for i, f in enumerate(struct.fields):
+        raw = java_trim(F.get(parts, i))
+        dtype = f.dataType.simpleString()
+        if dtype in ("int", "bigint", "smallint", "tinyint"):
+            value = plain_int(raw, dtype)
+        elif dtype == "string":
+            value = raw
+        else:
+            value = raw.try_cast(dtype)
+        cols.append(value.alias(f.name))
+    return lines.select(*cols)
+
+
+# --------------------------------------------------------------------------
+# File-path conveniences
+# --------------------------------------------------------------------------
+
+def read_fixed_width(spark: SparkSession, path: str, layout=WEATHER_LAYOUT) -> DataFrame:
+    """Fixed-width text files as typed rows (see :func:`parse_fixed_width`)."""
+    return parse_fixed_width(read_lines(spark, path), layout)
+
+
+def read_positional(spark: SparkSession, path: str, layout, sep: str = ",") -> DataFrame:
+    """Headerless delimited text files by field position (see :func:`parse_positional`)."""
+    return parse_positional(read_lines(spark, path), layout, sep)
+
+
+def read_ngrams(spark: SparkSession, path: str, n: int, corpus: str | None = None) -> DataFrame:
+    """N-gram count files with ``n`` tokens per line (see :func:`parse_ngram_lines`)."""
+    return parse_ngram_lines(read_lines(spark, path), n, corpus or f"{n}-gram")

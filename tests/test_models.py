@@ -101,7 +101,7 @@ def test_elbow_costs_on_planted_points(spark):
 def test_kmeans_recovers_planted_clusters(spark):
     pts = [(float(i % 3), float(i % 5)) for i in range(30)] + [(50.0 + i % 3, 50.0 + i % 5) for i in range(30)]
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "id int, x double, y double")
-    out = {r.id: r.cluster for r in clustering.cluster_rows(df, ["x", "y"], k=2, keep=["id"]).collect()}
+    out = {r.id: r.cluster for r in clustering.cluster_memos(df, ["x", "y"], k=2, keep=["id"]).collect()}
     assert {out[i] for i in range(30)} == {1} and {out[i] for i in range(30, 60)} == {2}
 
 

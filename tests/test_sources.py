@@ -90,3 +90,33 @@ def test_mail_folders_round_trip(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert len(seen) == 2
+
+
+def test_typed_delimited_lines(spark):
+    from pallas.sources.text import parse_delimited
+    # Made-up rows: a good one, a short one, one with a non-numeric field.
+    lines = spark.createDataFrame([("1\t2.5\tx\r",), ("7",), ("a\tb\tc\td",)], "line string")
+    rows = parse_delimited(lines, "n int, v double, s string").collect()
+    assert tuple(rows[0]) == (1, 2.5, "x")
+    assert tuple(rows[1]) == (7, None, None)
+    assert tuple(rows[2]) == (None, None, "c")
+
+
+def test_catalog_table_load_appends(spark, small_dir):
+    from pallas.plans.ratings import load_catalog_table
+    from pallas.sources.tables import read_table
+    lines = read_table(spark, small_dir, "rating_lines")
+    spark.sql("DROP TABLE IF EXISTS ratings_load_test")
+    first = load_catalog_table(spark, lines, "ratings_load_test").count()
+    second = load_catalog_table(spark, lines, "ratings_load_test").count()
+    assert second == 2 * first == 2 * lines.count()
+    spark.sql("DROP TABLE IF EXISTS ratings_load_test")
+
+
+def test_path_readers(spark, tmp_path):
+    from pallas.sources.text import SONG_LAYOUT, read_ngrams, read_positional
+    (tmp_path / "u.txt").write_text("Nut\t1990\t10\t5\n")
+    assert read_ngrams(spark, str(tmp_path / "u.txt"), 1).first().occurrences == 10
+    (tmp_path / "s.txt").write_text(",".join(["t", "id", " Art ", "1.5"] + ["0"] * 161 + ["2001"]) + "\n")
+    r = read_positional(spark, str(tmp_path / "s.txt"), SONG_LAYOUT).first()
+    assert (r.artist, r.duration, r.year_text) == ("Art", 1.5, "2001")
