@@ -86,17 +86,27 @@ def load_mail_table(spark: SparkSession, data_dir: str, table_dir: str | None =
     return spark.read.parquet(table)
 
 
-def mail_by_owner(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Bodies of one owner's mail; by default the owner with the most mail."""
-    return ops.mail_by_owner(mail_table(spark, data_dir), name)
+def _stored_table(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
+    if table_dir is None:
+        return load_mail_table(spark, data_dir)
+    return spark.read.parquet(table_dir)
 
 
-def mail_by_month(spark: SparkSession, data_dir: str, month: str = "Feb") -> DataFrame:
-    """Bodies of mail sent in one month name, any year."""
-    return ops.mail_by_month(mail_table(spark, data_dir), month)
+def mail_by_owner(spark: SparkSession, data_dir: str, name: str | None = None,
+                  table_dir: str | None = None) -> DataFrame:
+    """Bodies of one owner's mail from the stored keyed table (loaded first
+    when no table folder is given); by default the owner with the most mail.
+    The owner predicate is pushed into the Parquet scan."""
+    return ops.mail_by_owner(_stored_table(spark, data_dir, table_dir), name)
+
+
+def mail_by_month(spark: SparkSession, data_dir: str, month: str = "Feb",
+                  table_dir: str | None = None) -> DataFrame:
+    """Bodies of mail sent in one month name, any year, from the stored table."""
+    return ops.mail_by_month(_stored_table(spark, data_dir, table_dir), month)
 
 
 def mail_by_owner_month(spark: SparkSession, data_dir: str, name: str | None = None,
-                        month: str = "Feb") -> DataFrame:
-    """Bodies of one owner's mail in one month name."""
-    return ops.mail_by_owner_month(mail_table(spark, data_dir), name, month)
+                        month: str = "Feb", table_dir: str | None = None) -> DataFrame:
+    """Bodies of one owner's mail in one month name, from the stored table."""
+    return ops.mail_by_owner_month(_stored_table(spark, data_dir, table_dir), name, month)
