@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that check the jobs.
+"""SQL fragments shared by the SQL formulations that check the jobs.
 
-The reference queries are plain SQL over the raw tables (registered as
+The SQL formulations are plain SQL over the raw tables (registered as
 views under their table names) and are used by the test suite to compare
 each job with an independent formulation.
 """
