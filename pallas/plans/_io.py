@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from pallas.session import run_folder
+from pallas.sources.sinks import new_version_folder
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    """The caller's folder, or a fresh run folder under the shared storage root."""
-    return out_dir or run_folder(spark, job)
+    """Where one run of a job writes: a new version folder inside the
+    caller's ``out_dir``, or a fresh run folder under the shared storage
+    root.  Nothing that exists is ever overwritten."""
+    return new_version_folder(out_dir) if out_dir else run_folder(spark, job)

@@ -34,12 +34,13 @@ CURRENT_INCIDENT_REPORTS_SQL = CURRENT_REPORTS
 
 def current_incident_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge report versions into one current row per id and write the
-    current table (Parquet).  Rerunning on the same input rewrites the same
-    table."""
+    current table (Parquet) as a new version of ``out_dir`` (default: a fresh
+    folder).  Rerunning on the same input writes an identical newest version,
+    which is what readers of the table see."""
     result = current(spark, data_dir).select(*ops.INCIDENT_COLUMNS)
-    out = output_folder(spark, "current_incident_reports", out_dir)
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = out_dir or output_folder(spark, "current_incident_reports", None)
+    sinks.write_table_version(result, table)
+    return sinks.read_latest_version(spark, table)
 
 
 # ------------------------------------------------------- calendar profiles

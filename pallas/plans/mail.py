@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pallas.operators import mail as ops
 from pallas.plans._io import output_folder
 from pallas.plans.sql_snippets import JAVA_TRIM
+from pallas.sources.sinks import read_latest_version, write_mail_table
 from pallas.sources.tables import read_table
 
 
@@ -79,17 +80,19 @@ def mail_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_mail_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Build the keyed mail table and write it (replacing any earlier copy,
-    so a rerun after a stop leaves the same keys and no duplicates)."""
-    table = output_folder(spark, "mail_table", table_dir)
-    mail_table(spark, data_dir).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    """Build the keyed mail table and write it as the newest version of
+    ``table_dir`` (default: a fresh folder).  Readers take the newest
+    version, so a rerun after a stop leaves the same keys and no duplicates,
+    and nothing already written is removed."""
+    table = table_dir or output_folder(spark, "mail_table", None)
+    write_mail_table(mail_table(spark, data_dir), table)
+    return read_latest_version(spark, table)
 
 
 def _stored_table(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
     if table_dir is None:
         return load_mail_table(spark, data_dir)
-    return spark.read.parquet(table_dir)
+    return read_latest_version(spark, table_dir)
 
 
 def mail_by_owner(spark: SparkSession, data_dir: str, name: str | None = None,

@@ -28,11 +28,11 @@ def weekly_beat_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     predictions (Parquet) and an R-squared report (text) and returns the
     saved predictions."""
     out = output_folder(spark, "weekly_beat_forecast", out_dir)
-    _forecast(spark, data_dir, seed).write.mode("overwrite").parquet(f"{out}/predictions")
+    _forecast(spark, data_dir, seed).write.parquet(f"{out}/predictions")
     saved = spark.read.parquet(f"{out}/predictions")
     forecast.forecast_r2(saved).select(
         F.format_string("r2\t%s\tn_test\t%d", F.col("r2").cast("string"), "n_test").alias("value")
-    ).coalesce(1).write.mode("overwrite").text(f"{out}/report")
+    ).coalesce(1).write.text(f"{out}/report")
     return saved
 
 

@@ -108,11 +108,11 @@ def reciprocity_overall(spark: SparkSession, data_dir: str, out_dir: str | None
     is also written as a one-line text report."""
     result = g.reciprocity(edges(spark, data_dir))
     out = output_folder(spark, "reciprocity_overall", out_dir)
-    result.write.mode("overwrite").parquet(f"{out}/table")
+    result.write.parquet(f"{out}/table")
     back = spark.read.parquet(f"{out}/table")
     back.select(
         F.format_string("Reciprocal relationships: %.2f%% (%.1f of %.1f)", "pct", "reciprocal", "total").alias("value")
-    ).coalesce(1).write.mode("overwrite").text(f"{out}/report")
+    ).coalesce(1).write.text(f"{out}/report")
     return back
 
 
@@ -226,10 +226,10 @@ def top_emoji_overall(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Ten most frequent emoji, also written as a text report."""
     result = m.top_emoji(memo_emoji(spark, data_dir), k)
     out = output_folder(spark, "top_emoji_overall", out_dir)
-    result.write.mode("overwrite").parquet(f"{out}/table")
+    result.write.parquet(f"{out}/table")
     back = spark.read.parquet(f"{out}/table").orderBy(F.desc("n"), "emoji")
     back.select(F.concat_ws("\t", "emoji", F.col("n").cast("string")).alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(f"{out}/report")
+        .write.text(f"{out}/report")
     return back
 
 

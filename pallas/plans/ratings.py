@@ -76,7 +76,7 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ratings_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Create the ratings table if absent and append the rating lines."""
-    table = output_folder(spark, "ratings_table", table_dir)
+    table = table_dir or output_folder(spark, "ratings_table", None)
     return load_delimited_table(spark, read_table(spark, data_dir, "rating_lines"), table)
 
 

@@ -1,15 +1,43 @@
 """Writers for job results, and readers that load those outputs back.
 
-Every writer replaces its target folder (``overwrite``), so rerunning a job
-after a failure leaves one complete copy of the output, never a mix.
+Writers never delete: each writes a folder that must not exist yet, and
+Spark's commit protocol makes the folder appear complete or not at all.  A
+table that a rerun should replace is kept as versions, ``<table>/version=<v>``
+folders with increasing names, and readers take the newest one, so a rerun
+after a stop yields one complete copy without removing the old one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_version_folder(table_dir: str) -> str:
+    """A new, later-sorting ``version=`` folder name under ``table_dir``."""
+    return f"{table_dir.rstrip('/')}/version=v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def write_table_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as the newest version of the Parquet table at
+    ``table_dir`` and return the version's folder."""
+    path = new_version_folder(table_dir)
+    df.write.parquet(path)
+    return path
+
+
+def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_table_version`.
+    The version filter is a partition filter, so older versions' data files
+    are not read."""
+    versions = spark.read.parquet(table_dir)
+    latest = versions.agg(F.max("version")).scalar()
+    return versions.filter(F.col("version") == latest).drop("version")
+
+
 # Null marker in delimited output, so that nulls and empty strings survive
 # a round trip as themselves.
 NULL_MARKER = "\\N"
@@ -27,7 +55,7 @@ def _csv_options(sep: str, header: bool) -> dict[str, str]:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write a DataFrame as delimited text (CSV by default)."""
-    df.write.mode("overwrite").options(**_csv_options(sep, header)).csv(path)
+    df.write.options(**_csv_options(sep, header)).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
@@ -41,7 +69,7 @@ def write_key_value_text(
     """Write ``k1<key_sep>k2...<TAB>value`` lines, one per row."""
     key = F.concat_ws(key_sep, *[F.col(k).cast("string") for k in keys])
     line = F.concat_ws("\t", key, F.coalesce(F.col(value).cast("string"), F.lit("")))
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def read_key_value_text(
@@ -98,13 +126,13 @@ def write_alpha_ranges(
     (
         out.repartitionByRange(n_parts, "bucket", key)
         .sortWithinPartitions("bucket", key)
-        .write.mode("overwrite")
-        .partitionBy("bucket")
+        .write.partitionBy("bucket")
         .parquet(path)
     )
 
 
-def write_mail_table(table: DataFrame, path: str) -> None:
+def write_mail_table(table: DataFrame, table_dir: str) -> str:
     """Write the keyed mail table (``row_key``, ``employee``, ``email``) as
-    Parquet, replacing any earlier copy so a rerun leaves the same keys."""
-    table.write.mode("overwrite").parquet(path)
+    the newest version under ``table_dir``; readers of the newest version see
+    the same keys after a rerun, with no duplicates."""
+    return write_table_version(table, table_dir)

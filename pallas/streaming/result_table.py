@@ -1,10 +1,11 @@
 """Result tables maintained by streaming queries.
 
 A micro-batch writes only the rows it changed, into its own folder
-``<path>/epoch=<batch id>``.  Writing a batch replaces that folder, so a
-batch that is replayed after a failure (Structured Streaming replays the
-last uncommitted batch with the same id and the same input) leaves exactly
-one copy.  Readers derive the current table from the log:
+``<path>/epoch=<batch id>/attempt=<id>``.  Structured Streaming replays the
+last uncommitted batch with the same id and the same input after a failure,
+so a batch may have more than one complete attempt; readers use one attempt
+per batch (the smallest attempt id), and nothing is ever deleted.  Readers
+derive the current table from the log:
 
 * ``replace`` tables keep, per key, the row of the latest epoch (the batch
   rows are the new values of aggregates or records);
@@ -14,6 +15,9 @@ one copy.  Readers derive the current table from the log:
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,7 +39,8 @@ class ResultTable:
         else:
             # One row per key within the batch; re-delivered copies are equal.
             batch = batch.dropDuplicates(self.keys)
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table."""
@@ -45,6 +50,8 @@ class ResultTable:
             if self.schema is None:
                 raise
             return spark.createDataFrame([], self.schema)
+        one_attempt = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        log = log.join(one_attempt, on=["epoch", "attempt"], how="left_semi").drop("attempt")
         values = [c for c in log.columns if c not in self.keys and c != "epoch"]
         if self.mode == "add":
             return (

@@ -120,3 +120,25 @@ def test_path_readers(spark, tmp_path):
     (tmp_path / "s.txt").write_text(",".join(["t", "id", " Art ", "1.5"] + ["0"] * 161 + ["2001"]) + "\n")
     r = read_positional(spark, str(tmp_path / "s.txt"), SONG_LAYOUT).first()
     assert (r.artist, r.duration, r.year_text) == ("Art", 1.5, "2001")
+
+
+def test_rerun_into_same_table_keeps_one_visible_copy(spark, small_dir, tmp_path):
+    from pallas.plans import mail
+    table = str(tmp_path / "mail_table")
+    first = mail.load_mail_table(spark, small_dir, table)
+    n = first.count()
+    second = mail.load_mail_table(spark, small_dir, table)
+    assert second.count() == n
+    assert sorted(r.row_key for r in second.collect()) == list(range(1, n + 1))
+    versions = [d for d in os.listdir(table) if d.startswith("version=")]
+    assert len(versions) == 2  # the earlier version is left in place
+
+
+def test_replayed_stream_batch_counts_once(spark, tmp_path):
+    from pallas.streaming.result_table import ResultTable
+    table = ResultTable(str(tmp_path / "cells"), ["k"], "add", "k string, delta bigint")
+    batch = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1)], "k string, delta bigint")
+    table.write_batch(batch, 0)
+    table.write_batch(batch, 0)  # the same batch written again after a failure
+    table.write_batch(spark.createDataFrame([("a", -1)], "k string, delta bigint"), 1)
+    assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 1, "b": 1}
