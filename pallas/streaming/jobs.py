@@ -137,8 +137,9 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
     """Weekly per-beat counts of current reports over a stream of exports.
 
     A streaming aggregation keyed by report id keeps the set of distinct
-    versions seen (a handful per report), each ranked by its update time and
-    tagged with its arrival batch, so a re-exported version moves the report
+    versions seen (a handful per report; exact repeats are de-duplicated
+    before it), each ranked by its update time and tagged with its arrival
+    batch, so a re-exported version moves the report
     between cells, exact repeats change nothing and late reports still count.
     The result table is a log of signed cell changes whose per-cell sums are
     the counts.  Everything runs in built-in operators.
@@ -156,8 +157,12 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
         iso_week(ts).alias("week"),
         F.current_timestamp().alias("arrived"),
     )
+    # Exact repeats (same id and update text) are dropped first, so a
+    # report's set holds one entry per distinct version however often the
+    # same export is delivered again.
     versions = (
-        incidents.select("id", version.alias("v"))
+        incidents.select("id", "updated_on", version.alias("v"))
+        .dropDuplicates(["id", "updated_on"])
         .groupBy("id").agg(F.collect_set("v").alias("versions"))
     )
     table = ResultTable(path, ["beat", "week_year", "week"], "add", _CELL_SCHEMA)
