@@ -248,3 +248,37 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in text
     assert "Exchange" not in plan_text(rec.unflagged_measurements(spark, small_dir))
+
+
+def test_in_and_out_degrees_have_equal_sums(spark, small_dir):
+    from pallas.plans import payments as pay
+    out_sum = pay.out_degree(spark, small_dir).agg(F.sum("degree")).first()[0]
+    in_sum = pay.in_degree(spark, small_dir).agg(F.sum("degree")).first()[0]
+    assert out_sum == in_sum == pay.first_contact_edges(spark, small_dir).count()
+
+
+def test_forest_beats_the_mean_on_a_planted_signal(spark):
+    from pallas.operators import forecast
+    # Made-up weekly rows whose count follows the previous week's count.
+    rows = []
+    for b in range(30):
+        for w in range(1, 41):
+            lag1 = (b * 3 + w * 7) % 13
+            rows.append((f"{b:04d}", 2010, w, b, 5.0, lag1, 0, 0, 0, 0, 0, float(2 * lag1 + 1)))
+    df = spark.createDataFrame(rows, "beat string, week_year int, week int, beat_num int, rate double, "
+                                     "lag1 bigint, lag2 bigint, lag3 bigint, lag4 bigint, lag5 bigint, "
+                                     "lag10 bigint, label double")
+    r2 = forecast.forecast_r2(forecast.forecast_counts(df, trees=20)).first().r2
+    assert r2 > 0.8
+
+
+def test_song_filter_is_map_only(spark, small_dir):
+    import contextlib
+    import io
+
+    from pallas.operators import records as ops
+    from pallas.plans import records as rec
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ops.songs_in_years(rec.song_records(spark, small_dir)).explain()
+    assert "Exchange" not in buf.getvalue()
