@@ -7,6 +7,9 @@ endpoint columns, so hot accounts are handled by partial aggregation.
 
 from __future__ import annotations
 
+import calendar
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +93,24 @@ def reciprocity(edges: DataFrame) -> DataFrame:
     return row.withColumn("ratio", ratio).withColumn("pct", F.col("ratio") * 100.0)
 
 
+def half_year_cutoffs(start: str, end: str, step_months: int = 6) -> list[str]:
+    """Cutoff dates ``start + k*step`` (k = 1, 2, ...) strictly before ``end``,
+    then ``end`` itself, as ``YYYY-MM-DD`` text.  A month end past the
+    target month's length is clamped, as Spark's ``add_months`` does."""
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    out, k = [], 1
+    while True:
+        months = first.month - 1 + k * step_months
+        year, month = first.year + months // 12, months % 12 + 1
+        day = min(first.day, calendar.monthrange(year, month)[1])
+        d = date(year, month, day)
+        if d >= last:
+            break
+        out.append(d.isoformat())
+        k += 1
+    return out + [last.isoformat()]
+
+
 def reciprocity_over_time(
     edges: DataFrame,
     start: str = "2010-01-01",
@@ -102,33 +123,22 @@ def reciprocity_over_time(
     The edges are reduced once to one row per unordered pair with the time
     it was born and the time it became mutual; a pair counts at cutoff ``c``
     when that time is before ``c``.  Each pair is matched to the first cutoff
-    at or after its time (a bounded search in the short sorted cutoff
-    array), partial sums are taken per cutoff, and a running sum over the
-    handful of cutoff rows gives the cumulative figures.  One scan of the
-    edges, however many cutoffs.
+    after its time (a search in the short, sorted cutoff array), partial sums
+    are taken per cutoff, and a running sum over the handful of cutoff rows
+    gives the cumulative figures.  One scan of the edges, however many
+    cutoffs.
     """
-    start_ts = F.to_timestamp_ntz(F.lit(start + " 00:00:00"))
-    end_ts = F.to_timestamp_ntz(F.lit(end + " 00:00:00"))
-    spark = edges.sparkSession
-    n_steps = spark.range(1).select(
-        F.months_between(F.to_date(F.lit(end)), F.to_date(F.lit(start))).alias("m")
-    )
-    cutoffs = (
-        n_steps.select(F.explode(F.sequence(F.lit(1), F.greatest(F.ceil(F.col("m") / step_months).cast("int"), F.lit(1)))).alias("k"))
-        .select(F.add_months(F.to_date(F.lit(start)), F.col("k") * step_months).alias("d"))
-        .filter(F.col("d") < F.to_date(F.lit(end)))
-        .select(F.col("d").cast("timestamp_ntz").alias("cutoff"))
-        .unionByName(spark.range(1).select(end_ts.alias("cutoff")))
-        .distinct()
-    )
-    cut_array = cutoffs.agg(F.sort_array(F.collect_list("cutoff")).alias("c")).select("c").scalar()
+    cut_list = half_year_cutoffs(start, end, step_months)
+    cuts = F.array(*[F.to_timestamp_ntz(F.lit(f"{c} 00:00:00")) for c in cut_list])
+    start_ts = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
+    end_ts = F.to_timestamp_ntz(F.lit(f"{end} 00:00:00"))
 
     recent = edges.filter((F.col("ts") > start_ts) & (F.col("ts") < end_ts))
-    s = _pair_summary(recent).withColumn("cuts", cut_array)
+    s = _pair_summary(recent)
 
     def first_cutoff_after(t):
         # Index (1-based) of the first cutoff strictly greater than t, 0 if none.
-        return F.array_position(F.transform("cuts", lambda c: c > t), F.lit(True))
+        return F.array_position(F.transform(cuts, lambda c: c > t), F.lit(True))
 
     events = s.select(
         F.explode(F.array(
@@ -137,9 +147,8 @@ def reciprocity_over_time(
         )).alias("e")
     ).select("e.*").filter(F.col("i") > 0)
     per_cutoff = events.groupBy("i").agg(F.sum("total").alias("t"), F.sum("recip").alias("r"))
-    grid = cutoffs.select(
-        "cutoff",
-        F.row_number().over(Window.orderBy("cutoff")).alias("i"),
+    grid = edges.sparkSession.range(1).select(F.posexplode(cuts).alias("pos", "cutoff")).select(
+        (F.col("pos") + 1).cast("int").alias("i"), "cutoff"
     )
     w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     cum = grid.join(per_cutoff, on="i", how="left").select(

@@ -63,10 +63,8 @@ def calendar_features(df: DataFrame, source: str = "date") -> DataFrame:
     Sunday) and ``day_name``; all null when the time does not parse.
     """
     ts = parse_12h_timestamp(F.col(source))
-    return df.select(
-        *[c for c in df.columns if c not in ("year",)],
-        ts.alias("ts"),
-    ).select(
+    # The derived year replaces any exported year column.
+    return df.drop("year").withColumn("ts", ts).select(
         "*",
         F.year("ts").alias("year"),
         F.month("ts").alias("month"),

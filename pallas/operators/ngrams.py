@@ -40,11 +40,10 @@ def tag_substrings(ngrams: DataFrame, needles=DEFAULT_NEEDLES) -> DataFrame:
 def occurrences_per_volume(tagged: DataFrame) -> DataFrame:
     """Sum of occurrences over sum of volumes per (year, needle); null when
     the volume sum is zero or null."""
+    volumes = F.sum("volumes")
     return tagged.groupBy("year", "needle").agg(
-        F.try_divide(
-            F.sum("occurrences").cast("double"), F.sum("volumes").cast("double")
-        ).alias("ratio")
-    ).withColumn("ratio", F.when(F.col("ratio").isNotNull() & ~F.isnan("ratio"), F.col("ratio")))
+        F.when(volumes != 0, F.sum("occurrences").cast("double") / volumes.cast("double")).alias("ratio")
+    )
 
 
 def volume_stddev(ngrams: DataFrame) -> DataFrame:

@@ -282,3 +282,10 @@ def test_song_filter_is_map_only(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         ops.songs_in_years(rec.song_records(spark, small_dir)).explain()
     assert "Exchange" not in buf.getvalue()
+
+
+def test_half_year_cutoffs():
+    cuts = graph.half_year_cutoffs("2010-01-01", "2016-06-01", 6)
+    assert len(cuts) == 13 and cuts[0] == "2010-07-01" and cuts[-2] == "2016-01-01" and cuts[-1] == "2016-06-01"
+    assert graph.half_year_cutoffs("2010-08-31", "2011-01-01", 6) == ["2011-01-01"]
+    assert graph.half_year_cutoffs("2010-08-31", "2011-03-01", 6) == ["2011-02-28", "2011-03-01"]
