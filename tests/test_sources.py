@@ -142,3 +142,10 @@ def test_replayed_stream_batch_counts_once(spark, tmp_path):
     table.write_batch(batch, 0)  # the same batch written again after a failure
     table.write_batch(spark.createDataFrame([("a", -1)], "k string, delta bigint"), 1)
     assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 1, "b": 1}
+
+
+def test_command_line_runner(spark, small_dir, tmp_path):
+    from pallas.__main__ import main
+    out = str(tmp_path / "result")
+    main(["records.max_temperature_by_year", small_dir, "--save", out])
+    assert spark.read.parquet(out).count() > 0
