@@ -231,47 +231,65 @@ def pairwise_correlation(
     value: str = "n",
     blocks: int | None = None,
 ) -> DataFrame:
-    """Pearson correlation of every unordered pair of entities (``a < b``).
-
-    Each entity becomes one centred vector (aligned by period), plus its sum
-    of squares.  Entities are hashed into ``blocks`` groups and every vector
-    is sent to the block pairs it belongs to, so the pair join is an
-    equi-join on ``(block_i, block_j)`` with ``blocks*(blocks+1)/2`` evenly
-    sized tasks; no cross product and no single busy task.  By default the
-    block count makes that about ``spark.sql.shuffle.partitions`` tasks.  A
-    constant series gives a null correlation.
+    """Pearson correlation of every unordered pair of entities (``a < b``)
+    over integer count series aligned by period.
+
+    The correlation is taken from exact integer sums,
+    ``(n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2))``, with only the
+    final conversion, product, square root and division in floating point;
+    equal correlations therefore compare equal, and any engine that follows
+    the same steps gets the same bits.  A constant series gives null.
+
+    Each entity becomes one vector of counts plus its sums.  Entities are
+    hashed into ``blocks`` groups and every vector is sent to the block
+    pairs it belongs to, so the pair join is an equi-join on
+    ``(block_i, block_j)`` with ``blocks*(blocks+1)/2`` evenly sized tasks; no
+    cross product and no single busy task.  By default the block count makes
+    that about ``spark.sql.shuffle.partitions`` tasks.
     """
     if blocks is None:
         partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = max(1, int(math.sqrt(2 * partitions)))
+    exact = "decimal(38,0)"
+    zero = F.lit(0).cast(exact)
+
+    def total(arr, fn=lambda v: v):
+        return F.aggregate(arr, zero, lambda acc, v: acc + fn(v))
+
     vec = panel.groupBy(entity).agg(
-        F.sort_array(F.collect_list(F.struct(period, F.col(value).cast("double").alias("v")))).alias("s")
+        F.sort_array(F.collect_list(F.struct(period, F.col(value).cast(exact).alias("v")))).alias("s")
     ).select(entity, F.transform("s", lambda e: e["v"]).alias("x"))
-    mean = F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v) / F.size("x")
-    centred = vec.select(entity, F.transform("x", lambda v: v - mean).alias("d"))
-    centred = centred.select(
-        entity, "d", F.aggregate("d", F.lit(0.0), lambda acc, v: acc + v * v).alias("ss"),
+    vec = vec.select(
+        entity, "x",
+        F.size("x").cast(exact).alias("k"),
+        total("x").alias("sx"),
+        total("x", lambda v: v * v).alias("sxx"),
         F.pmod(F.xxhash64(entity), F.lit(blocks)).cast("int").alias("blk"),
     )
     ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = centred.select(
-        F.col(entity).alias("a"), F.col("d").alias("da"), F.col("ss").alias("ssa"),
-        F.col("blk").alias("bi"),
+    left = vec.select(
+        F.col(entity).alias("a"), F.col("x").alias("xa"), "k",
+        F.col("sx").alias("sa"), F.col("sxx").alias("saa"), F.col("blk").alias("bi"),
         F.explode(F.filter(ids, lambda j: j >= F.col("blk"))).alias("bj"),
     )
-    right = centred.select(
-        F.col(entity).alias("b"), F.col("d").alias("db"), F.col("ss").alias("ssb"),
+    right = vec.select(
+        F.col(entity).alias("b"), F.col("x").alias("xb"),
+        F.col("sx").alias("sb"), F.col("sxx").alias("sbb"),
         F.explode(F.filter(ids, lambda i: i <= F.col("blk"))).alias("bi"),
         F.col("blk").alias("bj"),
     )
     pairs = left.join(right, on=["bi", "bj"]).filter(
         (F.col("bi") != F.col("bj")) | (F.col("a") < F.col("b"))
     )
-    cross = F.aggregate(F.zip_with("da", "db", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    corr = F.when((F.col("ssa") > 0) & (F.col("ssb") > 0), cross / F.sqrt(F.col("ssa") * F.col("ssb")))
-    return pairs.select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), corr.alias("corr")
+    sab = total(F.zip_with("xa", "xb", lambda x, y: x * y))
+    num = F.col("k") * sab - F.col("sa") * F.col("sb")
+    da = F.col("k") * F.col("saa") - F.col("sa") * F.col("sa")
+    db = F.col("k") * F.col("sbb") - F.col("sb") * F.col("sb")
+    corr = F.when(
+        (da > 0) & (db > 0),
+        num.cast("double") / F.sqrt(da.cast("double") * db.cast("double")),
     )
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), corr.alias("corr"))
 
 
 def ranked_pairs(pairs: DataFrame, exclude=("13..", "23..", "21..")) -> DataFrame:

@@ -212,11 +212,16 @@ FROM beats b JOIN yrs y ON TRUE LEFT JOIN cnt c ON c.beat = b.beat AND c.year =
 """
 
 BEAT_PAIR_CORRELATIONS_SQL = f"""
-WITH p AS ({BEAT_YEAR_PANEL_SQL})
-SELECT x.beat AS a, y.beat AS b,
-       CASE WHEN var_pop(x.n) = 0 OR var_pop(y.n) = 0 THEN NULL ELSE corr(x.n, y.n) END AS corr
-FROM p x JOIN p y ON x.year = y.year AND x.beat < y.beat
-GROUP BY x.beat, y.beat
+WITH p AS ({BEAT_YEAR_PANEL_SQL}),
+v AS (SELECT beat, count(*) AS k, sum(n) AS sx, sum(n * n) AS sxx FROM p GROUP BY beat),
+xy AS (SELECT x.beat AS a, y.beat AS b, sum(x.n * y.n) AS sab FROM p x JOIN p y
+       ON x.year = y.year AND x.beat < y.beat GROUP BY x.beat, y.beat),
+t AS (SELECT xy.a, xy.b, va.k * xy.sab - va.sx * vb.sx AS num,
+             va.k * va.sxx - va.sx * va.sx AS da, vb.k * vb.sxx - vb.sx * vb.sx AS db
+      FROM xy JOIN v va ON va.beat = xy.a JOIN v vb ON vb.beat = xy.b)
+SELECT a, b, CASE WHEN da > 0 AND db > 0
+                  THEN CAST(num AS DOUBLE) / sqrt(CAST(da AS DOUBLE) * CAST(db AS DOUBLE)) END AS corr
+FROM t
 """
 
 BEAT_CORRELATION_RANKING_SQL = f"""

@@ -42,12 +42,12 @@ def test_matches_sql_in_order(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql, ordered=True)
 
 
-def test_ranking_is_ordered_and_excludes(spark, small_dir):
-    rows = plan.beat_correlation_ranking(spark, small_dir).collect()
-    con = duck(small_dir)
-    want = con.execute(plan.BEAT_CORRELATION_RANKING_SQL).fetchall()
-    assert len(rows) == len(want)
-    corrs = [r.corr for r in rows if r.corr is not None]
-    assert corrs == sorted(corrs, reverse=True)
-    assert all(r.corr is not None for r in rows[: len(corrs)])
-    assert not any(("13" in r.a[:2]) or ("13" in r.b[:2]) for r in rows)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_ranking_matches_sql_row_for_row(spark, request, which):
+    # Correlations come from exact integer sums, so the order (including
+    # ties) is the same as the SQL's, not just the set of rows.
+    data_dir = request.getfixturevalue(which)
+    rows = [tuple(r) for r in plan.beat_correlation_ranking(spark, data_dir).collect()]
+    want = duck(data_dir).execute(plan.BEAT_CORRELATION_RANKING_SQL).fetchall()
+    assert rows == [tuple(r) for r in want]
+    assert not any(("13" in r[0][:2]) or ("13" in r[1][:2]) for r in rows)
