@@ -30,7 +30,8 @@ def max_temperature_by_year(readings: DataFrame) -> DataFrame:
 
 
 def flagged_rows(df: DataFrame, flag: str = "flag", value="false", columns=None) -> DataFrame:
-    """Rows whose flag equals ``value`` exactly (case-sensitive, untrimmed)."""
+    """Rows whose flag equals ``value`` exactly: the case-sensitive, untrimmed
+    text ``false`` for text flags, or ``True`` for boolean ones."""
     out = df.filter(F.col(flag) == F.lit(value))
     return out.select(*columns) if columns else out
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pallas.operators import incidents as ops
+from pallas.operators.records import flagged_rows
 from pallas.plans._io import output_folder
 from pallas.plans.sql_snippets import CURRENT_REPORTS, CURRENT_WITH_TS, JAVA_TRIM
 from pallas.sources import sinks
@@ -90,7 +91,9 @@ def incidents_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_with_ts(spark, data_dir, ["arrest"]).filter(F.col("arrest"))
+    # The arrest flag is read from each report's current version: a later
+    # export may flip it, so the filter comes after the de-duplication.
+    return flagged_rows(current_with_ts(spark, data_dir, ["arrest"]), "arrest", True)
 
 
 def arrests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
