@@ -212,16 +212,15 @@ def count_panel(df: DataFrame, entity: str = "beat", period: str = "year", n_per
         .select("p").scalar()
     )
     counts = (
-        base.select("*", periods.alias("_p"))
-        .filter(F.array_contains("_p", F.col(period)))
-        .groupBy(entity, period).agg(F.count(F.lit(1)).alias("n"), F.first("_p").alias("_p"))
+        base.filter(F.array_contains(periods, F.col(period)))
+        .groupBy(entity, period).agg(F.count(F.lit(1)).alias("n"))
     )
     per_entity = counts.groupBy(entity).agg(
-        F.map_from_entries(F.collect_list(F.struct(period, "n"))).alias("m"), F.first("_p").alias("_p")
+        F.map_from_entries(F.collect_list(F.struct(period, "n"))).alias("m")
+    )
+    return per_entity.select(entity, F.explode(periods).alias(period), "m").select(
+        entity, period, F.coalesce(F.col("m")[F.col(period)], F.lit(0)).cast("bigint").alias("n")
     )
-    return per_entity.select(
-        entity, F.explode("_p").alias(period), "m"
-    ).select(entity, period, F.coalesce(F.col("m")[F.col(period)], F.lit(0)).cast("bigint").alias("n"))
 
 
 def pairwise_correlation(
