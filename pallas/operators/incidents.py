@@ -145,9 +145,10 @@ def latest_period_values(df: DataFrame, period: str = "year", n: int = 3) -> Dat
 
 def latest_periods(df: DataFrame, period: str = "year", n: int = 3) -> DataFrame:
     """Rows whose ``period`` is among the ``n`` greatest distinct values
-    present, consecutive or not.  The period list has at most ``n`` rows, so
-    the semi-join's build side is bounded."""
-    return df.join(latest_period_values(df, period, n), on=period, how="left_semi")
+    present, consecutive or not.  The period list has at most ``n`` rows, a
+    proven bound, so it is broadcast: the rows are filtered where they are
+    and a busy period never meets a shuffle."""
+    return df.join(F.broadcast(latest_period_values(df, period, n)), on=period, how="left_semi")
 
 
 def top_counts(df: DataFrame, key: str, k: int = 10, n: str = "n") -> DataFrame:
