@@ -1,0 +1 @@
+"""Column expressions shared by the operators (all JVM-side built-ins)."""

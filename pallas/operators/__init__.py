@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators, composable with ``DataFrame.transform``."""

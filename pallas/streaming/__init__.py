@@ -1,0 +1 @@
+"""Structured Streaming jobs and the restartable result tables they maintain."""
