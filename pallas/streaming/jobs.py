@@ -5,8 +5,11 @@ in a checkpoint, and maintains a result table (see
 :mod:`pallas.streaming.result_table`).  ``state_dir`` holds both; the
 default is a fresh folder under the session's shared storage root.  Calling
 a job again with the same ``state_dir`` resumes it: files already consumed
-are not read again, and new ones update the table.  Each call processes
-what is available and returns the current table.
+are not read again, and new ones update the table.  By default each call
+processes what is available and returns the current table; with
+``processing_time`` the query keeps running on that trigger after the
+available input is processed (find it in ``spark.streams.active``), and
+:func:`read_result` reads the table as it is at any later moment.
 """
 
 from __future__ import annotations
@@ -31,8 +34,37 @@ def _folders(spark: SparkSession, job: str, state_dir: str | None) -> tuple[str,
     return f"{root}/checkpoint", f"{root}/table"
 
 
+# Key columns, log mode and schema of each job's result table.
+RESULT_TABLES = {
+    "streaming_max_temperature_by_year": (["year"], "replace", "year int, max_temp int"),
+    "streaming_movie_rating_stats": (["movie_id"], "replace", "movie_id int, frequency bigint, score double"),
+    "streaming_out_degree": (["node"], "replace", "node bigint, degree bigint"),
+    "streaming_emoji_counts": (["emoji"], "replace", "emoji string, n bigint"),
+    "streaming_weekly_beat_counts": (["beat", "week_year", "week"], "add",
+                                     "beat string, week_year int, week int, delta bigint"),
+    "incremental_mail_load": (["path"], "replace",
+                              "path string, owner string, message_id string, mail_date string, month string, "
+                              "sender_address string, send_to string, body string"),
+}
+
+
+def _result_table(job: str, path: str) -> ResultTable:
+    keys, mode, schema = RESULT_TABLES[job]
+    return ResultTable(path, keys, mode, schema)
+
+
+def read_result(spark: SparkSession, job: str, state_dir: str) -> DataFrame:
+    """The result table of a streaming job as it is now (for example while a
+    long-running query started with ``processing_time`` keeps it current)."""
+    table = _result_table(job, f"{state_dir.rstrip('/')}/table").read(spark)
+    if job == "streaming_weekly_beat_counts":
+        return table.select("beat", "week_year", "week", F.col("n").cast("bigint").alias("n"))
+    return table
+
+
 def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
+                                      max_files_per_trigger: int | None = None,
+                                      processing_time: str | None = None) -> DataFrame:
     """Per-year maximum of valid temperatures over a stream of weather lines.
 
     A streaming aggregation in update mode: each batch records the new
@@ -42,13 +74,14 @@ def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_
     checkpoint, path = _folders(spark, "streaming_max_temperature_by_year", state_dir)
     lines = stream_table(spark, data_dir, "weather_lines", max_files_per_trigger)
     agg = rec_ops.max_temperature_by_year(rec_ops.valid_readings(parse_fixed_width(lines, WEATHER_LAYOUT)))
-    table = ResultTable(path, ["year"], "replace", "year int, max_temp int")
-    run_available(agg, table, checkpoint)
+    table = _result_table("streaming_max_temperature_by_year", path)
+    run_available(agg, table, checkpoint, processing_time=processing_time)
     return table.read(spark).select("year", "max_temp")
 
 
 def streaming_movie_rating_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 processing_time: str | None = None) -> DataFrame:
     """Per-movie rating count and mean over a stream of rating lines.
 
     Every line counts (as a load would append it); the state store keeps the
@@ -61,13 +94,14 @@ def streaming_movie_rating_stats(spark: SparkSession, data_dir: str, state_dir:
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("frequency"), F.avg(F.col("rating").cast("double")).alias("score"))
     )
-    table = ResultTable(path, ["movie_id"], "replace", "movie_id int, frequency bigint, score double")
-    run_available(agg, table, checkpoint)
+    table = _result_table("streaming_movie_rating_stats", path)
+    run_available(agg, table, checkpoint, processing_time=processing_time)
     return table.read(spark).select("movie_id", "frequency", "score")
 
 
 def streaming_out_degree(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> DataFrame:
     """Distinct payees per payer over a stream of payments.
 
     The stream keeps the set of seen (payer, payee) pairs as de-duplication
@@ -78,27 +112,27 @@ def streaming_out_degree(spark: SparkSession, data_dir: str, state_dir: str | No
     payments = stream_table(spark, data_dir, "payments", max_files_per_trigger)
     pairs = g.payment_edges(payments).select("src", "dst").dropDuplicates(["src", "dst"])
     agg = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
-    table = ResultTable(path, ["node"], "replace", "node bigint, degree bigint")
-    run_available(agg, table, checkpoint)
+    table = _result_table("streaming_out_degree", path)
+    run_available(agg, table, checkpoint, processing_time=processing_time)
     return table.read(spark).select("node", "degree")
 
 
 def streaming_emoji_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None) -> DataFrame:
     """Total emoji occurrences over a stream of payments, each transaction
     (story id) counted once across all batches and restarts."""
     checkpoint, path = _folders(spark, "streaming_emoji_counts", state_dir)
     payments = stream_table(spark, data_dir, "payments", max_files_per_trigger)
     once = payments.select("story_id", "description").dropDuplicates(["story_id"])
     agg = memo_ops.emoji_counts(memo_ops.extract_emoji(once))
-    table = ResultTable(path, ["emoji"], "replace", "emoji string, n bigint")
-    run_available(agg, table, checkpoint)
+    table = _result_table("streaming_emoji_counts", path)
+    run_available(agg, table, checkpoint, processing_time=processing_time)
     return table.read(spark).select("emoji", "n")
 
 
 # ------------------------------------------------------------------ upserts
 
-_CELL_SCHEMA = "beat string, week_year int, week int, delta bigint"
 
 
 def _cell_changes(batch: DataFrame) -> DataFrame:
@@ -133,7 +167,8 @@ def _cell_changes(batch: DataFrame) -> DataFrame:
 
 
 def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 processing_time: str | None = None) -> DataFrame:
     """Weekly per-beat counts of current reports over a stream of exports.
 
     A streaming aggregation keyed by report id keeps the set of distinct
@@ -165,13 +200,14 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
         .dropDuplicates(["id", "updated_on"])
         .groupBy("id").agg(F.collect_set("v").alias("versions"))
     )
-    table = ResultTable(path, ["beat", "week_year", "week"], "add", _CELL_SCHEMA)
-    run_available(versions, table, checkpoint, prepare=_cell_changes)
+    table = _result_table("streaming_weekly_beat_counts", path)
+    run_available(versions, table, checkpoint, prepare=_cell_changes, processing_time=processing_time)
     return table.read(spark).select("beat", "week_year", "week", F.col("n").cast("bigint").alias("n"))
 
 
 def incremental_mail_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Parse newly arriving mail files into the mail table, one row per path.
 
     Parsing is stateless; the table is keyed by path, so a re-delivered file
@@ -180,10 +216,8 @@ def incremental_mail_load(spark: SparkSession, data_dir: str, state_dir: str | N
     checkpoint, path = _folders(spark, "incremental_mail_load", state_dir)
     files = stream_table(spark, data_dir, "mail_files", max_files_per_trigger)
     parsed = mail_ops.parse_mail_fields(files)
-    schema = ("path string, owner string, message_id string, mail_date string, month string, "
-              "sender_address string, send_to string, body string")
-    table = ResultTable(path, ["path"], "replace", schema)
-    run_available(parsed, table, checkpoint, output_mode="append")
+    table = _result_table("incremental_mail_load", path)
+    run_available(parsed, table, checkpoint, output_mode="append", processing_time=processing_time)
     return table.read(spark).select(
         "path", "owner", "message_id", "mail_date", "month", "sender_address", "send_to", "body"
     )

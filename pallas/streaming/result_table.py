@@ -62,22 +62,41 @@ class ResultTable:
         return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("r")[v].alias(v) for v in values])
 
 
-def run_available(stream: DataFrame, table: ResultTable, checkpoint: str, output_mode: str = "update",
-                  prepare=None) -> None:
-    """Run a streaming query over everything available now, then stop.
+def start_stream(stream: DataFrame, table: ResultTable, checkpoint: str, output_mode: str = "update",
+                 prepare=None, processing_time: str | None = None):
+    """Start a streaming query that records each micro-batch in ``table``.
 
     ``prepare`` optionally turns each micro-batch into the rows to record.
-    Progress and operator state live under ``checkpoint``; running again with
-    the same folders continues where the last run stopped.
+    Progress and operator state live under ``checkpoint``; starting again with
+    the same folders continues where the last run stopped.  With
+    ``processing_time`` (for example ``"1 minute"``) the query keeps running
+    on that trigger; otherwise it processes what is available and stops.
     """
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         table.write_batch(prepare(batch) if prepare else batch, epoch_id)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(each_batch)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_available(stream: DataFrame, table: ResultTable, checkpoint: str, output_mode: str = "update",
+                  prepare=None, processing_time: str | None = None) -> None:
+    """Run the stream until everything available now is recorded.
+
+    Without ``processing_time`` the query then stops; with it the query keeps
+    running (find it in ``spark.streams.active``) and later input keeps the
+    table current.
+    """
+    query = start_stream(stream, table, checkpoint, output_mode, prepare, processing_time)
+    if processing_time:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()

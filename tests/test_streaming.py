@@ -55,3 +55,20 @@ def test_restart_resumes_without_double_counting(spark, odd_dir, tmp_path, job,
         pq.write_table(chunks[0], os.path.join(folder, "part-3.parquet"))
     result = job(spark, data_dir, state_dir=state, max_files_per_trigger=1)
     assert_same_rows(result, duck(odd_dir), sql)
+
+
+def test_long_running_query_keeps_table_current(spark, odd_dir, tmp_path):
+    data_dir = str(tmp_path / "data")
+    state = str(tmp_path / "state")
+    folder, chunks = _split_table(odd_dir, "payments", data_dir, 2)
+    pq.write_table(chunks[0], os.path.join(folder, "part-0.parquet"))
+    jobs.streaming_out_degree(spark, data_dir, state_dir=state, processing_time="1 second")
+    try:
+        assert len(spark.streams.active) == 1
+        pq.write_table(chunks[1], os.path.join(folder, "part-1.parquet"))
+        spark.streams.active[0].processAllAvailable()
+        assert_same_rows(jobs.read_result(spark, "streaming_out_degree", state), duck(odd_dir),
+                         payments.OUT_DEGREE_SQL)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
