@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pallas.sources.tables import MAX_FILE_AGE
+
 
 def _with_path(df: DataFrame) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw"))
@@ -22,7 +24,10 @@ def read_mailboxes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_mailboxes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same as :func:`read_mailboxes`, as a stream of newly added files."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_path(reader.text(root, wholetext=True))

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# How old (by modification time, relative to the newest file seen) a newly
+# listed file may be and still be read by a stream: effectively unlimited.
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,13 +30,15 @@ def stream_table(
     New files that appear in the table's folder are picked up by later
     micro-batches.  A table stored as a single file is streamed from its
     parent folder with a file-name filter, since the file source watches
-    folders.
+    folders.  The file source normally skips files whose modification time
+    is more than a week older than the newest file it has seen; a delivery
+    of old exports must still count, so that age limit is set far out.
     """
     path = table_path(data_dir, name)
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(batch.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if single_file:

@@ -72,3 +72,16 @@ def test_long_running_query_keeps_table_current(spark, odd_dir, tmp_path):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_old_files_delivered_late_still_count(spark, odd_dir, tmp_path):
+    data_dir = str(tmp_path / "data")
+    state = str(tmp_path / "state")
+    folder, chunks = _split_table(odd_dir, "rating_lines", data_dir, 2)
+    pq.write_table(chunks[0], os.path.join(folder, "part-0.parquet"))
+    jobs.streaming_movie_rating_stats(spark, data_dir, state_dir=state)
+    late = os.path.join(folder, "part-1.parquet")
+    pq.write_table(chunks[1], late)
+    os.utime(late, (86400 * 365, 86400 * 365))  # an export written long ago
+    result = jobs.streaming_movie_rating_stats(spark, data_dir, state_dir=state)
+    assert_same_rows(result, duck(odd_dir), ratings.MOVIE_RATING_STATS_SQL)
