@@ -62,6 +62,12 @@ def read_result(spark: SparkSession, job: str, state_dir: str) -> DataFrame:
     return table
 
 
+def compact_result(spark: SparkSession, job: str, state_dir: str) -> int | None:
+    """Snapshot a streaming job's result table so later reads start from it
+    (safe while the query runs; returns the last batch id included)."""
+    return _result_table(job, f"{state_dir.rstrip('/')}/table").compact(spark)
+
+
 def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                       max_files_per_trigger: int | None = None,
                                       processing_time: str | None = None) -> DataFrame:

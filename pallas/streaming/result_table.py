@@ -11,6 +11,11 @@ derive the current table from the log:
   rows are the new values of aggregates or records);
 * ``add`` tables sum a ``delta`` column per key and drop keys whose sum is 0
   (the batch rows are signed changes of counts).
+
+So that reads do not grow with a long stream's history, :meth:`compact`
+writes the current table as a snapshot, ``<path>/_snapshots/upto=<batch
+id>/attempt=<id>``; readers start from the newest snapshot and add only the
+batches after it.  Compaction also only adds folders.
 """
 
 from __future__ import annotations
@@ -42,16 +47,46 @@ class ResultTable:
         attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         batch.write.parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table."""
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/_snapshots"
+
+    @staticmethod
+    def _one_attempt(df: DataFrame, part: str) -> DataFrame:
+        """Keep, for every value of ``part``, the rows of its smallest attempt."""
+        first = df.groupBy(part).agg(F.min("attempt").alias("attempt"))
+        return df.join(first, on=[part, "attempt"], how="left_semi").drop("attempt")
+
+    def _changes(self, spark: SparkSession, upto=None):
+        """Snapshot rows (as one batch) plus later batch rows, or None."""
+        try:
+            log = self._one_attempt(spark.read.parquet(self.path), "epoch")
+        except AnalysisException:
+            log = None
         try:
-            log = spark.read.parquet(self.path)
+            snaps = spark.read.parquet(self.snapshots)
         except AnalysisException:
+            snaps = None
+        if upto is not None and log is not None:
+            log = log.filter(F.col("epoch") <= upto)
+        if snaps is None:
+            return log
+        if upto is not None:
+            snaps = snaps.filter(F.col("upto") <= upto)
+        newest = snaps.agg(F.max("upto")).scalar()
+        base = self._one_attempt(snaps.filter(F.col("upto") == newest), "upto").withColumnRenamed("upto", "epoch")
+        if log is None:
+            return base
+        return base.unionByName(log.filter(F.col("epoch") > newest))
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table (or the table as of batch ``upto``)."""
+        log = self._changes(spark, upto)
+        if log is None:
             if self.schema is None:
-                raise
-            return spark.createDataFrame([], self.schema)
-        one_attempt = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-        log = log.join(one_attempt, on=["epoch", "attempt"], how="left_semi").drop("attempt")
+                raise ValueError(f"no result table at {self.path}")
+            empty = spark.createDataFrame([], self.schema)
+            return empty.withColumnRenamed("delta", "n") if self.mode == "add" else empty
         values = [c for c in log.columns if c not in self.keys and c != "epoch"]
         if self.mode == "add":
             return (
@@ -61,6 +96,20 @@ class ResultTable:
         latest = F.max_by(F.struct(*values), F.col("epoch")).alias("r")
         return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("r")[v].alias(v) for v in values])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the table as of the latest recorded batch as a snapshot and
+        return that batch id (None when nothing is recorded yet)."""
+        try:
+            upto = spark.read.parquet(self.path).agg(F.max("epoch")).first()[0]
+        except AnalysisException:
+            return None
+        current = self.read(spark, upto)
+        if self.mode == "add":
+            current = current.withColumnRenamed("n", "delta")
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        current.write.parquet(f"{self.snapshots}/upto={int(upto)}/attempt={attempt}")
+        return int(upto)
+
 
 def start_stream(stream: DataFrame, table: ResultTable, checkpoint: str, output_mode: str = "update",
                  prepare=None, processing_time: str | None = None):

@@ -149,3 +149,26 @@ def test_command_line_runner(spark, small_dir, tmp_path):
     out = str(tmp_path / "result")
     main(["records.max_temperature_by_year", small_dir, "--save", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_compacted_result_table_reads_the_same(spark, tmp_path):
+    from pallas.streaming.result_table import ResultTable
+    adds = ResultTable(str(tmp_path / "adds"), ["k"], "add", "k string, delta bigint")
+    sets = ResultTable(str(tmp_path / "sets"), ["k"], "replace", "k string, v bigint")
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", -2)], [("a", -4), ("d", 5)]]
+    want_add, want_set = {}, {}
+    for epoch, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, delta bigint")
+        adds.write_batch(df, epoch)
+        sets.write_batch(df.withColumnRenamed("delta", "v"), epoch)
+        for k, d in rows:
+            want_add[k] = want_add.get(k, 0) + d
+            want_set[k] = d
+        if epoch in (1, 2):
+            assert adds.compact(spark) == epoch
+            assert sets.compact(spark) == epoch
+        if epoch == 2:
+            adds.write_batch(df, epoch)  # a replayed batch after compaction
+    assert {r.k: r.n for r in adds.read(spark).collect()} == {k: v for k, v in want_add.items() if v}
+    assert {r.k: r.v for r in sets.read(spark).collect()} == want_set
+    assert {r.k: r.n for r in adds.read(spark, upto=1).collect()} == {"a": 4, "b": 2}

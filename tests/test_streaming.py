@@ -67,6 +67,7 @@ def test_long_running_query_keeps_table_current(spark, odd_dir, tmp_path):
         assert len(spark.streams.active) == 1
         pq.write_table(chunks[1], os.path.join(folder, "part-1.parquet"))
         spark.streams.active[0].processAllAvailable()
+        assert jobs.compact_result(spark, "streaming_out_degree", state) is not None
         assert_same_rows(jobs.read_result(spark, "streaming_out_degree", state), duck(odd_dir),
                          payments.OUT_DEGREE_SQL)
     finally:
