@@ -17,14 +17,24 @@ from pallas.sources import sinks
 from pallas.sources.tables import read_table
 
 
-def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Current version of every report, with the requested columns."""
+def current(spark: SparkSession, data_dir: str, columns=None, current_dir: str | None = None) -> DataFrame:
+    """Current version of every report, with the requested columns.
+
+    By default it is derived from the raw exports (one shuffle on ``id``).
+    A pipeline that runs many incident jobs writes the current table once
+    with :func:`current_incident_reports` and passes its folder as
+    ``current_dir``; the jobs then read only the columns they need from it.
+    """
+    if current_dir is not None:
+        table = sinks.read_latest_version(spark, current_dir)
+        cols = [c for c in (columns or [c for c in ops.INCIDENT_COLUMNS if c != "id"]) if c != "id"]
+        return table.select("id", *cols)
     return ops.current_reports(read_table(spark, data_dir, "incidents"), columns)
 
 
-def current_with_ts(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
+def current_with_ts(spark: SparkSession, data_dir: str, columns=(), current_dir: str | None = None) -> DataFrame:
     """Current reports with the parsed occurrence time ``ts``."""
-    df = current(spark, data_dir, ["date", *columns])
+    df = current(spark, data_dir, ["date", *columns], current_dir)
     return ops.with_timestamp(df).drop("date")
 
 
@@ -78,37 +88,37 @@ FROM ({CURRENT_WITH_TS}) t WHERE arrest AND ts IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def incident_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_calendar_features(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Parsed occurrence time and its calendar parts, one row per report."""
-    return ops.calendar_features(current(spark, data_dir, ["date"])).select(
+    return ops.calendar_features(current(spark, data_dir, ["date"], current_dir)).select(
         "id", "ts", "year", "month", "day", "hour", "week", "week_year", "day_of_week", "day_name"
     )
 
 
-def incidents_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_monthly_average(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Average reports per calendar month over the years that month occurs."""
-    return ops.monthly_average(current_with_ts(spark, data_dir))
+    return ops.monthly_average(current_with_ts(spark, data_dir, current_dir=current_dir))
 
 
-def _arrests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _arrests(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     # The arrest flag is read from each report's current version: a later
     # export may flip it, so the filter comes after the de-duplication.
-    return flagged_rows(current_with_ts(spark, data_dir, ["arrest"]), "arrest", True)
+    return flagged_rows(current_with_ts(spark, data_dir, ["arrest"], current_dir), "arrest", True)
 
 
-def arrests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrests_by_hour(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Hourly profile of arrests, hours labelled 1-24."""
-    return ops.counts_by_hour(_arrests(spark, data_dir))
+    return ops.counts_by_hour(_arrests(spark, data_dir, current_dir))
 
 
-def arrests_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrests_by_weekday(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Weekday profile of arrests, Sunday first."""
-    return ops.counts_by_weekday(_arrests(spark, data_dir))
+    return ops.counts_by_weekday(_arrests(spark, data_dir, current_dir))
 
 
-def arrests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrests_by_month(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Monthly profile of arrests, all years together."""
-    return ops.counts_by_month(_arrests(spark, data_dir))
+    return ops.counts_by_month(_arrests(spark, data_dir, current_dir))
 
 
 # ------------------------------------------------------ latest years, blocks
@@ -126,18 +136,19 @@ GROUP BY block ORDER BY n DESC, block ASC LIMIT 10
 """
 
 
-def latest_years_incidents(spark: SparkSession, data_dir: str, n_years: int = 3) -> DataFrame:
+def latest_years_incidents(spark: SparkSession, data_dir: str, n_years: int = 3,
+                           current_dir: str | None = None) -> DataFrame:
     """Current reports from the ``n_years`` latest distinct years present."""
-    return ops.latest_periods(current(spark, data_dir, ["year", "block"]), "year", n_years).select(
+    return ops.latest_periods(current(spark, data_dir, ["year", "block"], current_dir), "year", n_years).select(
         "id", "year", "block"
     )
 
 
 def top_blocks_latest_years(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            years: int = 3, k: int = 10) -> DataFrame:
+                            years: int = 3, k: int = 10, current_dir: str | None = None) -> DataFrame:
     """Ten blocks with the most reports in the latest three years, written
     as CSV and returned in rank order."""
-    result = ops.top_blocks(current(spark, data_dir, ["year", "block"]), years=years, k=k)
+    result = ops.top_blocks(current(spark, data_dir, ["year", "block"], current_dir), years=years, k=k)
     out = output_folder(spark, "top_blocks_latest_years", out_dir)
     sinks.write_delimited(result.coalesce(1), out)
     return sinks.read_delimited(spark, out, "block string, n bigint").orderBy(F.desc("n"), "block")
@@ -180,14 +191,14 @@ WHERE r.value IS NOT NULL AND lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag3 IS
 """
 
 
-def weekly_beat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_beat_counts(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Reports per beat and ISO week."""
-    return ops.weekly_counts(current_with_ts(spark, data_dir, ["beat"]))
+    return ops.weekly_counts(current_with_ts(spark, data_dir, ["beat"], current_dir))
 
 
-def weekly_beat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_beat_lags(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Weekly beat counts with the counts 1-5 and 10 rows earlier."""
-    return ops.lag_features(weekly_beat_counts(spark, data_dir))
+    return ops.lag_features(weekly_beat_counts(spark, data_dir, current_dir))
 
 
 def monthly_rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,10 +206,10 @@ def monthly_rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unpivot_months(read_table(spark, data_dir, "monthly_rates"))
 
 
-def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_feature_table(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Model rows for weekly beat forecasts: lags plus the monthly indicator
     of the month holding the week's Thursday."""
-    joined = ops.join_monthly_rate(weekly_beat_lags(spark, data_dir), monthly_rates_long(spark, data_dir))
+    joined = ops.join_monthly_rate(weekly_beat_lags(spark, data_dir, current_dir), monthly_rates_long(spark, data_dir))
     return ops.forecast_features(joined)
 
 
@@ -236,20 +247,21 @@ ORDER BY corr DESC NULLS LAST, a, b
 """
 
 
-def beat_year_panel(spark: SparkSession, data_dir: str, n_years: int = 5) -> DataFrame:
+def beat_year_panel(spark: SparkSession, data_dir: str, n_years: int = 5,
+                    current_dir: str | None = None) -> DataFrame:
     """Zero-filled beat x year counts over the latest ``n_years`` years."""
-    return ops.count_panel(current(spark, data_dir, ["beat", "year"]), "beat", "year", n_years)
+    return ops.count_panel(current(spark, data_dir, ["beat", "year"], current_dir), "beat", "year", n_years)
 
 
-def beat_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def beat_pair_correlations(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Pearson correlation of yearly counts for every pair of beats."""
-    return ops.pairwise_correlation(beat_year_panel(spark, data_dir))
+    return ops.pairwise_correlation(beat_year_panel(spark, data_dir, current_dir=current_dir))
 
 
 def beat_correlation_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             exclude=("13..", "23..", "21..")) -> DataFrame:
+                             exclude=("13..", "23..", "21.."), current_dir: str | None = None) -> DataFrame:
     """Beat pairs ranked by correlation without excluded beats, written as CSV."""
-    ranked = ops.ranked_pairs(beat_pair_correlations(spark, data_dir), exclude)
+    ranked = ops.ranked_pairs(beat_pair_correlations(spark, data_dir, current_dir), exclude)
     out = output_folder(spark, "beat_correlation_ranking", out_dir)
     sinks.write_delimited(ranked, out)
     back = sinks.read_delimited(spark, out, "a string, b string, corr double")
@@ -292,18 +304,19 @@ FROM (SELECT avg(total) FILTER (WHERE era = 'before') AS mb,
 INCIDENT_ERA_Z_TEST_SQL = _era_z_sql()
 
 
-def incident_eras(spark: SparkSession, data_dir: str, cutover: str = "2011-05-16") -> DataFrame:
+def incident_eras(spark: SparkSession, data_dir: str, cutover: str = "2011-05-16",
+                  current_dir: str | None = None) -> DataFrame:
     """Each report labelled 'before' or 'after' the cutover date."""
-    return ops.label_eras(current_with_ts(spark, data_dir), cutover=cutover).select("id", "era", "year")
+    return ops.label_eras(current_with_ts(spark, data_dir, current_dir=current_dir), cutover=cutover).select("id", "era", "year")
 
 
 def era_yearly_totals(spark: SparkSession, data_dir: str, cutover: str = "2011-05-16",
-                      weights: dict | None = None) -> DataFrame:
+                      weights: dict | None = None, current_dir: str | None = None) -> DataFrame:
     """Weighted yearly totals per era."""
-    return ops.weighted_yearly_totals(incident_eras(spark, data_dir, cutover), weights)
+    return ops.weighted_yearly_totals(incident_eras(spark, data_dir, cutover, current_dir), weights)
 
 
 def incident_era_z_test(spark: SparkSession, data_dir: str, cutover: str = "2011-05-16",
-                        weights: dict | None = None) -> DataFrame:
+                        weights: dict | None = None, current_dir: str | None = None) -> DataFrame:
     """z statistic of yearly totals before vs after the cutover, and its CDF."""
-    return ops.era_z_test(era_yearly_totals(spark, data_dir, cutover, weights))
+    return ops.era_z_test(era_yearly_totals(spark, data_dir, cutover, weights, current_dir))

@@ -68,10 +68,11 @@ def memo_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 # ------------------------------------------------------------- approximate
 
 
-def approx_top_blocks(spark: SparkSession, data_dir: str, k: int = 10, counters: int = 1000) -> DataFrame:
+def approx_top_blocks(spark: SparkSession, data_dir: str, k: int = 10, counters: int = 1000,
+                      current_dir: str | None = None) -> DataFrame:
     """About the ten most frequent blocks over all years; every estimate is
     within ``1/(counters+1)`` of the number of current reports."""
-    blocks = incident_plans.current(spark, data_dir, ["block"])
+    blocks = incident_plans.current(spark, data_dir, ["block"], current_dir)
     return heavy_hitters.approx_top_k(blocks, "block", k, counters).select("block", "n_est")
 
 

@@ -51,3 +51,20 @@ def test_ranking_matches_sql_row_for_row(spark, request, which):
     want = duck(data_dir).execute(plan.BEAT_CORRELATION_RANKING_SQL).fetchall()
     assert rows == [tuple(r) for r in want]
     assert not any(("13" in r[0][:2]) or ("13" in r[1][:2]) for r in rows)
+
+
+def test_jobs_read_a_precomputed_current_table(spark, odd_dir, tmp_path):
+    # Write the current table once, then every job can read it instead of
+    # de-duplicating the raw exports again; the answers must not change.
+    current_dir = str(tmp_path / "current")
+    plan.current_incident_reports(spark, odd_dir, current_dir)
+    con = duck(odd_dir)
+    for job, sql in [(plan.incident_calendar_features, plan.INCIDENT_CALENDAR_FEATURES_SQL),
+                     (plan.arrests_by_hour, plan.ARRESTS_BY_HOUR_SQL),
+                     (plan.latest_years_incidents, plan.LATEST_YEARS_INCIDENTS_SQL),
+                     (plan.weekly_beat_lags, plan.WEEKLY_BEAT_LAGS_SQL),
+                     (plan.beat_pair_correlations, plan.BEAT_PAIR_CORRELATIONS_SQL),
+                     (plan.incident_era_z_test, plan.INCIDENT_ERA_Z_TEST_SQL)]:
+        assert_same_rows(job(spark, odd_dir, current_dir=current_dir), con, sql)
+    files = plan.weekly_beat_counts(spark, odd_dir, current_dir=current_dir).inputFiles()
+    assert files and not any("incidents.parquet" in f for f in files)
