@@ -50,8 +50,7 @@ def current_incident_reports(spark: SparkSession, data_dir: str, out_dir: str |
     which is what readers of the table see."""
     result = current(spark, data_dir).select(*ops.INCIDENT_COLUMNS)
     table = out_dir or output_folder(spark, "current_incident_reports", None)
-    sinks.write_table_version(result, table)
-    return sinks.read_latest_version(spark, table)
+    return spark.read.parquet(sinks.write_table_version(result, table))
 
 
 # ------------------------------------------------------- calendar profiles

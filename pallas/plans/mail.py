@@ -85,8 +85,7 @@ def load_mail_table(spark: SparkSession, data_dir: str, table_dir: str | None =
     version, so a rerun after a stop leaves the same keys and no duplicates,
     and nothing already written is removed."""
     table = table_dir or output_folder(spark, "mail_table", None)
-    write_mail_table(mail_table(spark, data_dir), table)
-    return read_latest_version(spark, table)
+    return spark.read.parquet(write_mail_table(mail_table(spark, data_dir), table))
 
 
 def _stored_table(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
