@@ -289,3 +289,41 @@ def test_half_year_cutoffs():
     assert len(cuts) == 13 and cuts[0] == "2010-07-01" and cuts[-2] == "2016-01-01" and cuts[-1] == "2016-06-01"
     assert graph.half_year_cutoffs("2010-08-31", "2011-01-01", 6) == ["2011-01-01"]
     assert graph.half_year_cutoffs("2010-08-31", "2011-03-01", 6) == ["2011-02-28", "2011-03-01"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from conftest import assert_same_rows, duck
+
+    from pallas.plans import incidents as inc
+    from pallas.plans import payments as pay
+    from pallas.plans import ratings as rat
+
+    con = duck(small_dir)
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same_rows(inc.incident_calendar_features(spark, small_dir), con, inc.INCIDENT_CALENDAR_FEATURES_SQL)
+        assert_same_rows(inc.arrests_by_hour(spark, small_dir), con, inc.ARRESTS_BY_HOUR_SQL, ordered=True)
+        assert_same_rows(pay.reciprocity_over_time(spark, small_dir), con, pay.RECIPROCITY_OVER_TIME_SQL,
+                         ordered=True)
+        assert_same_rows(pay.top_emoji_by_weekday(spark, small_dir), con, pay.TOP_EMOJI_BY_WEEKDAY_SQL)
+        assert_same_rows(rat.ratings(spark, small_dir), con, rat.RATINGS_TABLE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    from conftest import assert_same_rows, duck
+
+    from pallas.plans import incidents as inc
+    from pallas.plans import ratings as rat
+    from pallas.plans import records as rec
+
+    con = duck(odd_dir)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(rec.weather_records(spark, odd_dir), con, rec.WEATHER_RECORDS_SQL)
+        assert_same_rows(rec.song_records(spark, odd_dir), con, rec.SONG_RECORDS_SQL)
+        assert_same_rows(rat.ratings(spark, odd_dir), con, rat.RATINGS_TABLE_SQL)
+        assert_same_rows(inc.incident_calendar_features(spark, odd_dir), con, inc.INCIDENT_CALENDAR_FEATURES_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
