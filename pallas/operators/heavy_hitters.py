@@ -18,24 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut(counts: pd.Series, counters: int) -> pd.Series:
-    """Subtract the (counters+1)-th largest count and keep what stays positive."""
-    if len(counts) <= counters:
-        return counts
-    threshold = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts - threshold
-    return kept[kept > 0]
+def _partition_summary(key: str, counters: int):
+    """The per-partition summarizer run by ``mapInPandas``.
 
+    Everything it calls is defined inside it, so the function is shipped to
+    the Python workers by value and needs only pandas there, not this
+    package.
+    """
+    def cut(counts: pd.Series) -> pd.Series:
+        # Subtract the (counters+1)-th largest count; keep what stays positive.
+        if len(counts) <= counters:
+            return counts
+        threshold = counts.nlargest(counters + 1).iloc[-1]
+        kept = counts - threshold
+        return kept[kept > 0]
 
-def _partition_summary(key: str, counters: int):
     def summarize(batches):
         acc = pd.Series(dtype="int64")
         for pdf in batches:
             vc = pdf[key].value_counts(dropna=True)
             acc = acc.add(vc, fill_value=0).astype("int64")
             if len(acc) > 4 * counters:
-                acc = _cut(acc, counters)
-        acc = _cut(acc, counters)
+                acc = cut(acc)
+        acc = cut(acc)
         yield pd.DataFrame({key: acc.index.astype(object), "c": acc.values.astype("int64")})
     return summarize
 
