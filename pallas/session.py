@@ -35,18 +35,18 @@ def build_session(
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables, stream checkpoints and job outputs.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    one set with ``SparkContext.setCheckpointDir``).  When neither is set the
-    session's warehouse folder is used, which on a cluster is shared storage
-    as well.  The job never picks a machine-local temporary folder itself.
+    This is the folder the cluster names in ``spark.checkpoint.dir``; failing
+    that, the parent of the folder set with ``SparkContext.setCheckpointDir``;
+    failing that, the session's warehouse folder, which on a cluster is
+    shared storage as well.  The job never picks a machine-local temporary
+    folder itself.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        # getCheckpointDir returns a per-application sub-folder; use its parent
-        # so that reruns of a job can find each other's tables.
-        root = root.rstrip("/").rsplit("/", 1)[0]
-    else:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        # getCheckpointDir returns a per-application sub-folder of the folder
+        # that was set; its parent is stable across applications.
+        context_dir = spark.sparkContext.getCheckpointDir()
+        root = context_dir.rstrip("/").rsplit("/", 1)[0] if context_dir else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -59,9 +59,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (cutting its lineage) in the session's
-    checkpoint folder.  Only when the session has none is one set, under
-    :func:`storage_root`."""
+    checkpoint folder.  Only when the session has none is one set: the
+    storage root itself, so that the root stays the same afterwards."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+        sc.setCheckpointDir(storage_root(df.sparkSession))
     return df.checkpoint(eager=True)

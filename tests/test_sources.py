@@ -172,3 +172,10 @@ def test_compacted_result_table_reads_the_same(spark, tmp_path):
     assert {r.k: r.n for r in adds.read(spark).collect()} == {k: v for k, v in want_add.items() if v}
     assert {r.k: r.v for r in sets.read(spark).collect()} == want_set
     assert {r.k: r.n for r in adds.read(spark, upto=1).collect()} == {"a": 4, "b": 2}
+
+
+def test_storage_root_is_stable(spark):
+    from pallas.session import checkpoint, storage_root
+    before = storage_root(spark)
+    checkpoint(spark.range(3))
+    assert storage_root(spark) == before
