@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pallas.operators import incidents as ops
 from pallas.operators.records import flagged_rows
@@ -53,6 +54,26 @@ def current_incident_reports(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(sinks.write_table_version(result, table))
 
 
+def upsert_incident_reports(spark: SparkSession, exports: DataFrame, current_dir: str) -> DataFrame:
+    """Merge newly exported report versions into the current table.
+
+    The newest version of the table at ``current_dir`` (if any) and the new
+    exports are reduced together to the latest version per id, and the
+    result is written as the table's next version; rows of ids that did not
+    change are carried over.  Each run costs one shuffle of the current table
+    plus the new rows, not of the whole export history, and applying the
+    same exports twice changes nothing.
+    """
+    columns = list(ops.INCIDENT_COLUMNS)
+    rows = exports.select(*columns)
+    try:
+        rows = sinks.read_latest_version(spark, current_dir).select(*columns).unionByName(rows)
+    except AnalysisException:
+        pass
+    merged = ops.current_reports(rows).select(*columns)
+    return spark.read.parquet(sinks.write_table_version(merged, current_dir))
+
+
 # ------------------------------------------------------- calendar profiles
 
 INCIDENT_CALENDAR_FEATURES_SQL = f"""

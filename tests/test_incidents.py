@@ -68,3 +68,16 @@ def test_jobs_read_a_precomputed_current_table(spark, odd_dir, tmp_path):
         assert_same_rows(job(spark, odd_dir, current_dir=current_dir), con, sql)
     files = plan.weekly_beat_counts(spark, odd_dir, current_dir=current_dir).inputFiles()
     assert files and not any("incidents.parquet" in f for f in files)
+
+
+def test_upserting_exports_in_parts_equals_the_whole(spark, odd_dir, tmp_path):
+    from pallas.sources.tables import read_table
+    exports = read_table(spark, odd_dir, "incidents")
+    # Deliver the exports in two parts split by the update month, so many
+    # reports get their versions in both parts and in either order.
+    first, second = exports.filter("updated_on >= '07'"), exports.filter("updated_on < '07'")
+    current_dir = str(tmp_path / "current")
+    plan.upsert_incident_reports(spark, first, current_dir)
+    plan.upsert_incident_reports(spark, second, current_dir)
+    result = plan.upsert_incident_reports(spark, second, current_dir)  # applied again: no change
+    assert_same_rows(result, duck(odd_dir), plan.CURRENT_INCIDENT_REPORTS_SQL)
