@@ -55,6 +55,14 @@ def memo_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return clustering.cluster_memos(_standardized(spark, data_dir), _Z, k, keep=["story_id"])
 
 
+def memo_cluster_sizes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Number of memos in each k-means cluster and its share of all memos."""
+    clusters = memo_clusters(spark, data_dir, k)
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_memos"))
+    total = sizes.agg(F.sum("n_memos")).scalar()
+    return sizes.select("cluster", "n_memos", (F.col("n_memos") / total).alias("share")).orderBy("cluster")
+
+
 def memo_elbow_curve(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5, 6)) -> DataFrame:
     """Clustering cost of the memo features for each candidate k."""
     return clustering.elbow_curve(_standardized(spark, data_dir), _Z, ks)

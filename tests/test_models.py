@@ -109,3 +109,6 @@ def test_memo_clustering_jobs_run(spark, small_dir):
     assert models.memo_clusters(spark, small_dir).select("cluster").distinct().count() <= 5
     assert models.memo_elbow_curve(spark, small_dir).count() == 5
     assert models.memo_cluster_profiles(spark, small_dir).count() == 30
+    sizes = models.memo_cluster_sizes(spark, small_dir).collect()
+    assert sum(r.n_memos for r in sizes) == payments.memo_features(spark, small_dir).count()
+    assert sum(r.share for r in sizes) == pytest.approx(1.0)
