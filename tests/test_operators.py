@@ -299,7 +299,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
     from pallas.plans import ratings as rat
 
     con = duck(small_dir)
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
         assert_same_rows(inc.incident_calendar_features(spark, small_dir), con, inc.INCIDENT_CALENDAR_FEATURES_SQL)
         assert_same_rows(inc.arrests_by_hour(spark, small_dir), con, inc.ARRESTS_BY_HOUR_SQL, ordered=True)
