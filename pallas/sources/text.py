@@ -21,6 +21,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving in a folder as a stream of ``line`` strings.
+
+    Files are picked up whatever their modification time (the file source's
+    age limit is set far out), so a late delivery of old files still counts.
+    """
+    from pallas.sources.tables import MAX_FILE_AGE
+
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).withColumnRenamed("value", "line")
+
+
 # --------------------------------------------------------------------------
 # Fixed width
 # --------------------------------------------------------------------------

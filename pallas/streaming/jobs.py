@@ -9,7 +9,11 @@ are not read again, and new ones update the table.  By default each call
 processes what is available and returns the current table; with
 ``processing_time`` the query keeps running on that trigger after the
 available input is processed (find it in ``spark.streams.active``), and
-:func:`read_result` reads the table as it is at any later moment.
+:func:`read_result` reads the table as it is at any later moment.  Instead
+of a table folder, ``source`` may be any stream with the table's columns,
+for example raw text files arriving in a folder via
+:func:`pallas.sources.text.stream_lines` (a ``line`` column) or mail files
+via :func:`pallas.sources.mail.stream_mailboxes`.
 """
 
 from __future__ import annotations
@@ -70,7 +74,8 @@ def compact_result(spark: SparkSession, job: str, state_dir: str) -> int | None:
 
 def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                       max_files_per_trigger: int | None = None,
-                                      processing_time: str | None = None) -> DataFrame:
+                                      processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Per-year maximum of valid temperatures over a stream of weather lines.
 
     A streaming aggregation in update mode: each batch records the new
@@ -78,7 +83,7 @@ def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_
     store restores them exactly after a restart.
     """
     checkpoint, path = _folders(spark, "streaming_max_temperature_by_year", state_dir)
-    lines = stream_table(spark, data_dir, "weather_lines", max_files_per_trigger)
+    lines = source if source is not None else stream_table(spark, data_dir, "weather_lines", max_files_per_trigger)
     agg = rec_ops.max_temperature_by_year(rec_ops.valid_readings(parse_fixed_width(lines, WEATHER_LAYOUT)))
     table = _result_table("streaming_max_temperature_by_year", path)
     run_available(agg, table, checkpoint, processing_time=processing_time)
@@ -87,14 +92,15 @@ def streaming_max_temperature_by_year(spark: SparkSession, data_dir: str, state_
 
 def streaming_movie_rating_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 processing_time: str | None = None) -> DataFrame:
+                                 processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Per-movie rating count and mean over a stream of rating lines.
 
     Every line counts (as a load would append it); the state store keeps the
     running count, sum and non-null count per movie.
     """
     checkpoint, path = _folders(spark, "streaming_movie_rating_stats", state_dir)
-    lines = stream_table(spark, data_dir, "rating_lines", max_files_per_trigger)
+    lines = source if source is not None else stream_table(spark, data_dir, "rating_lines", max_files_per_trigger)
     agg = (
         parse_rating_lines(lines).filter(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
@@ -107,7 +113,8 @@ def streaming_movie_rating_stats(spark: SparkSession, data_dir: str, state_dir:
 
 def streaming_out_degree(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         processing_time: str | None = None) -> DataFrame:
+                         processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Distinct payees per payer over a stream of payments.
 
     The stream keeps the set of seen (payer, payee) pairs as de-duplication
@@ -115,7 +122,7 @@ def streaming_out_degree(spark: SparkSession, data_dir: str, state_dir: str | No
     degree itself is a count of new pairs per payer.
     """
     checkpoint, path = _folders(spark, "streaming_out_degree", state_dir)
-    payments = stream_table(spark, data_dir, "payments", max_files_per_trigger)
+    payments = source if source is not None else stream_table(spark, data_dir, "payments", max_files_per_trigger)
     pairs = g.payment_edges(payments).select("src", "dst").dropDuplicates(["src", "dst"])
     agg = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     table = _result_table("streaming_out_degree", path)
@@ -125,11 +132,12 @@ def streaming_out_degree(spark: SparkSession, data_dir: str, state_dir: str | No
 
 def streaming_emoji_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None) -> DataFrame:
+                           processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Total emoji occurrences over a stream of payments, each transaction
     (story id) counted once across all batches and restarts."""
     checkpoint, path = _folders(spark, "streaming_emoji_counts", state_dir)
-    payments = stream_table(spark, data_dir, "payments", max_files_per_trigger)
+    payments = source if source is not None else stream_table(spark, data_dir, "payments", max_files_per_trigger)
     once = payments.select("story_id", "description").dropDuplicates(["story_id"])
     agg = memo_ops.emoji_counts(memo_ops.extract_emoji(once))
     table = _result_table("streaming_emoji_counts", path)
@@ -174,7 +182,8 @@ def _cell_changes(batch: DataFrame) -> DataFrame:
 
 def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 processing_time: str | None = None) -> DataFrame:
+                                 processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Weekly per-beat counts of current reports over a stream of exports.
 
     A streaming aggregation keyed by report id keeps the set of distinct
@@ -186,7 +195,7 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
     the counts.  Everything runs in built-in operators.
     """
     checkpoint, path = _folders(spark, "streaming_weekly_beat_counts", state_dir)
-    incidents = stream_table(spark, data_dir, "incidents", max_files_per_trigger)
+    incidents = source if source is not None else stream_table(spark, data_dir, "incidents", max_files_per_trigger)
     ts = parse_12h_timestamp(F.col("date"))
     updated = parse_12h_timestamp(F.col("updated_on"))
     version = F.struct(
@@ -213,14 +222,15 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
 
 def incremental_mail_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Parse newly arriving mail files into the mail table, one row per path.
 
     Parsing is stateless; the table is keyed by path, so a re-delivered file
     replaces its own row and a restart resumes from the last committed batch.
     """
     checkpoint, path = _folders(spark, "incremental_mail_load", state_dir)
-    files = stream_table(spark, data_dir, "mail_files", max_files_per_trigger)
+    files = source if source is not None else stream_table(spark, data_dir, "mail_files", max_files_per_trigger)
     parsed = mail_ops.parse_mail_fields(files)
     table = _result_table("incremental_mail_load", path)
     run_available(parsed, table, checkpoint, output_mode="append", processing_time=processing_time)

@@ -86,3 +86,21 @@ def test_old_files_delivered_late_still_count(spark, odd_dir, tmp_path):
     os.utime(late, (86400 * 365, 86400 * 365))  # an export written long ago
     result = jobs.streaming_movie_rating_stats(spark, data_dir, state_dir=state)
     assert_same_rows(result, duck(odd_dir), ratings.MOVIE_RATING_STATS_SQL)
+
+
+@pytest.mark.parametrize("job,table,sql", [
+    (jobs.streaming_max_temperature_by_year, "weather_lines", records.MAX_TEMPERATURE_BY_YEAR_SQL),
+    (jobs.streaming_movie_rating_stats, "rating_lines", ratings.MOVIE_RATING_STATS_SQL),
+], ids=["weather", "ratings"])
+def test_streams_of_raw_text_files(spark, odd_dir, tmp_path, job, table, sql):
+    from pallas.sources.text import stream_lines
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    lines = pq.read_table(os.path.join(odd_dir, f"{table}.parquet")).column("line").to_pylist()
+    half = len(lines) // 2
+    (folder / "part-0.txt").write_text("\n".join(lines[:half]) + "\n")
+    state = str(tmp_path / "state")
+    job(spark, str(tmp_path), state_dir=state, source=stream_lines(spark, str(folder)))
+    (folder / "part-1.txt").write_text("\n".join(lines[half:]) + "\n")
+    result = job(spark, str(tmp_path), state_dir=state, source=stream_lines(spark, str(folder)))
+    assert_same_rows(result, duck(odd_dir), sql)
