@@ -104,3 +104,22 @@ def test_streams_of_raw_text_files(spark, odd_dir, tmp_path, job, table, sql):
     (folder / "part-1.txt").write_text("\n".join(lines[half:]) + "\n")
     result = job(spark, str(tmp_path), state_dir=state, source=stream_lines(spark, str(folder)))
     assert_same_rows(result, duck(odd_dir), sql)
+
+
+def test_incremental_mail_load_from_a_mail_folder(spark, odd_dir, tmp_path):
+    from pallas.sources.mail import stream_mailboxes
+    root = tmp_path / "landing"
+    files = pq.read_table(os.path.join(odd_dir, "mail_files.parquet")).to_pylist()
+    for f in files:
+        target = root / f["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(f["raw"].encode("utf-8"))
+    result = jobs.incremental_mail_load(spark, str(tmp_path), state_dir=str(tmp_path / "state"),
+                                        source=stream_mailboxes(spark, str(root)))
+    def key(row):
+        return tuple((v is None, v or "") for v in row)
+
+    got = sorted((tuple(r)[1:] for r in result.collect()), key=key)
+    sql = f"SELECT * EXCLUDE (path) FROM ({mail.PARSE_MAIL_FIELDS_SQL}) p"
+    want = sorted((tuple(r) for r in duck(odd_dir).execute(sql).fetchall()), key=key)
+    assert len(got) == len(files) and got == want
