@@ -14,6 +14,13 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import sys
+from pathlib import Path
+
+if __package__ in (None, ""):
+    # Started as a script (for example by spark-submit): make the package
+    # importable from the folder that holds it.
+    sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
 from pyspark.sql import SparkSession
 
