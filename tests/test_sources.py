@@ -179,3 +179,11 @@ def test_storage_root_is_stable(spark):
     before = storage_root(spark)
     checkpoint(spark.range(3))
     assert storage_root(spark) == before
+
+
+def test_newest_table_version_wins(spark, tmp_path):
+    from pallas.sources.sinks import read_latest_version, write_table_version
+    table = str(tmp_path / "t")
+    write_table_version(spark.createDataFrame([(1, "old")], "k int, v string"), table)
+    write_table_version(spark.createDataFrame([(1, "new"), (2, "new")], "k int, v string"), table)
+    assert sorted(tuple(r) for r in read_latest_version(spark, table).collect()) == [(1, "new"), (2, "new")]
