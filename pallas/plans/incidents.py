@@ -42,6 +42,7 @@ def current_with_ts(spark: SparkSession, data_dir: str, columns=(), current_dir:
 # ------------------------------------------------------------ current table
 
 CURRENT_INCIDENT_REPORTS_SQL = CURRENT_REPORTS
+MERGED_INCIDENT_REPORTS_SQL = CURRENT_REPORTS
 
 
 def current_incident_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,6 +75,14 @@ def upsert_incident_reports(spark: SparkSession, exports: DataFrame, current_dir
     return spark.read.parquet(sinks.write_table_version(merged, current_dir))
 
 
+def merge_incident_exports(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+    """Merge the export table of ``data_dir`` into the current table at
+    ``current_dir`` (default: a new, empty one) with
+    :func:`upsert_incident_reports`, and return the merged table."""
+    table = current_dir or output_folder(spark, "merged_incident_reports", None)
+    return upsert_incident_reports(spark, read_table(spark, data_dir, "incidents"), table)
+
+
 # ------------------------------------------------------- calendar profiles
 
 INCIDENT_CALENDAR_FEATURES_SQL = f"""

@@ -7,6 +7,7 @@ from pallas.plans import incidents as plan
 
 UNORDERED = [
     (plan.current_incident_reports, plan.CURRENT_INCIDENT_REPORTS_SQL),
+    (plan.merge_incident_exports, plan.MERGED_INCIDENT_REPORTS_SQL),
     (plan.incident_calendar_features, plan.INCIDENT_CALENDAR_FEATURES_SQL),
     (plan.latest_years_incidents, plan.LATEST_YEARS_INCIDENTS_SQL),
     (plan.weekly_beat_counts, plan.WEEKLY_BEAT_COUNTS_SQL),
