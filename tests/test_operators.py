@@ -327,3 +327,23 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
         assert_same_rows(inc.incident_calendar_features(spark, odd_dir), con, inc.INCIDENT_CALENDAR_FEATURES_SQL)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def _plan_text(df):
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_bounded_sides_are_broadcast_and_top_k_is_limited_early(spark, small_dir):
+    from pallas.operators import incidents as inc_ops
+    from pallas.plans import incidents as inc
+    from pallas.plans import payments as pay
+    latest = inc_ops.latest_periods(inc.current(spark, small_dir, ["year", "block"]), "year", 3)
+    assert "BroadcastHashJoin" in _plan_text(latest)
+    assert "WindowGroupLimit" in _plan_text(pay.top_emoji_by_weekday(spark, small_dir))
+    top = inc_ops.top_counts(inc.current(spark, small_dir, ["block"]), "block")
+    assert "TakeOrderedAndProject" in _plan_text(top)
