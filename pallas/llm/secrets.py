@@ -99,6 +99,7 @@ def fit_token_model(samples: DataFrame) -> TokenModel:
         own = slice(first * _CLASSES, (first + 1) * _CLASSES)
         random, ordinary = counts[True][own], counts[False][own]
         steps += [log(r / sum(random)) - log(o / sum(ordinary)) for r, o in zip(random, ordinary)]
+    steps[-1] = 0.0  # rows of signs are rulers, not text
     return TokenModel(steps)
 
 
