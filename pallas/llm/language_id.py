@@ -54,12 +54,17 @@ def features_of(text: str) -> np.ndarray | None:
     return (grams >> np.uint32(17)).astype(np.int32)
 
 
-def _weighted(grams: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of one text and their TF-IDF weights, scaled to length one."""
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of one text, and how often it has each."""
     counts = np.bincount(grams, minlength=FEATURES)
     at = np.flatnonzero(counts)
-    values = counts[at] * idf[at]
-    return at, values / max(float(np.sqrt(values @ values)), 1e-12)
+    return at.astype(np.int32), counts[at].astype(np.int32)
+
+
+def _weighted(at: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights, scaled to length one."""
+    values = counts * idf[at]
+    return (values / max(float(np.sqrt(values @ values)), 1e-12)).astype(np.float32)
 
 
 @dataclass
@@ -73,8 +78,8 @@ class LanguageModel:
         grams = features_of(text) if text else None
         if grams is None or not self.languages:
             return UNKNOWN, 0.0
-        at, values = _weighted(grams, self.idf)
-        chances = _softmax(values @ self.weights[at] / self.temperature)
+        at, counts = _counted(grams)
+        chances = _softmax(_weighted(at, counts, self.idf) @ self.weights[at] / self.temperature)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -98,9 +103,14 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.r_[seen, held[at]])], names=["feature", "texts"])
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _grams(texts: pa.Array) -> pa.Array:
-    return pa.array([None if (g := features_of(t)) is None else g for t in texts.to_pylist()], pa.list_(pa.int32()))
+_COUNTS = StructType([StructField("at", ArrayType(IntegerType())), StructField("counts", ArrayType(IntegerType()))])
+
+
+@F.arrow_udf(_COUNTS)
+def _feature_counts(texts: pa.Array) -> pa.Array:
+    found = [None if (g := features_of(t)) is None else _counted(g) for t in texts.to_pylist()]
+    columns = [pa.array([f and f[k] for f in found], pa.list_(pa.int32())) for k in (0, 1)]
+    return pa.StructArray.from_arrays(columns, names=_COUNTS.names)
 
 
 def _fit_weights(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: int) -> np.ndarray:
@@ -162,12 +172,13 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     share = F.create_map(
         *[F.lit(x) for lang in languages for x in (lang, sample_rows / len(languages) / sizes[lang])]
     )
-    sample = labelled.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), _grams("text").alias("grams"))
+    sample = labelled.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), _feature_counts("text").alias("f"))
+    table = sample.where("f.at is not null").select("lang", "draw", "f.at", "f.counts").toArrow()
     number = {lang: i for i, lang in enumerate(languages)}
     rows = []
-    for lang, _, grams in sorted(zip(*[c.to_pylist() if i < 2 else c for i, c in enumerate(sample.toArrow().columns)]), key=lambda r: r[:2]):
-        if grams.is_valid:
-            rows.append((*_weighted(grams.values.to_numpy(), idf), number[lang]))
+    for k in np.lexsort([table["draw"].to_numpy(), [number[x] for x in table["lang"].to_pylist()]]).tolist():
+        at, counts = (table[c][k].values.to_numpy() for c in ("at", "counts"))
+        rows.append((at, _weighted(at, counts, idf), number[table["lang"][k].as_py()]))
     weights = _fit_weights([r for i, r in enumerate(rows) if i % 5], len(languages))
     aside = rows[::5]
     logits = np.array([values @ weights[at] for at, values, _ in aside]).reshape(-1, len(languages))
