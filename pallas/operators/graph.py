@@ -10,7 +10,7 @@ from __future__ import annotations
 import calendar
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,9 +34,21 @@ def symmetrize_edges(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(pairs)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    """Unordered pairs (low, high) as rows (src, dst) in both orders; a
+    self-loop stays one row."""
+    there = F.struct(F.col("low").alias("src"), F.col("high").alias("dst"))
+    back = F.struct(F.col("high").alias("src"), F.col("low").alias("dst"))
+    return pairs.select(F.inline(F.when(F.col("low") == F.col("high"), F.array(there)).otherwise(F.array(there, back))))
+
+
 def distinct_relationships(edges: DataFrame) -> DataFrame:
-    """Set of ordered pairs related by an edge in either direction."""
-    return symmetrize_edges(edges).distinct()
+    """Set of ordered pairs related by an edge in either direction.
+
+    Only the unordered pairs are shuffled; each is doubled afterwards.
+    """
+    pairs = edges.select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+    return _both_directions(pairs.distinct())
 
 
 def first_contact(edges: DataFrame) -> DataFrame:
@@ -44,37 +56,48 @@ def first_contact(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.min("ts").alias("first_ts"))
 
 
-def reciprocal_edges(first: DataFrame) -> DataFrame:
-    """Pairs whose reverse also occurs, with both first-contact times.
+def pair_contacts(edges: DataFrame) -> DataFrame:
+    """One row per unordered pair: low, high, whether edges lead up (from low
+    to high) and down, and the earliest of each.  One shuffle of the edges
+    serves all questions about reciprocity."""
+    up = F.col("src") <= F.col("dst")
+    return edges.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        F.bool_or(up).alias("up"),
+        F.bool_or(~up).alias("down"),
+        F.min(F.when(up, F.col("ts"))).alias("up_ts"),
+        F.min(F.when(~up, F.col("ts"))).alias("down_ts"),
+    )
+
 
-    A self-loop is its own reverse.  The join is on ``(src, dst) =
-    (dst, src)`` of the de-duplicated pair table.
+def reciprocal_edges(edges: DataFrame) -> DataFrame:
+    """Directed pairs whose reverse also occurs, with both first-contact times.
+
+    A self-loop is its own reverse.
     """
-    rev = first.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("first_ts").alias("reverse_first_ts")
-    )
-    return first.join(rev, on=["src", "dst"])
+    loop = F.col("low") == F.col("high")
+
+    def edge(src: str, dst: str, first: str, reverse: str) -> Column:
+        names = {"src": src, "dst": dst, "first_ts": first, "reverse_first_ts": reverse}
+        return F.struct(*[F.col(c).alias(name) for name, c in names.items()])
+
+    there, back = edge("low", "high", "up_ts", "down_ts"), edge("high", "low", "down_ts", "up_ts")
+    alone = edge("low", "high", "up_ts", "up_ts")
+    mutual = pair_contacts(edges).filter(loop | (F.col("up") & F.col("down")))
+    return mutual.select(F.inline(F.when(loop, F.array(alone)).otherwise(F.array(there, back))))
 
 
 def _pair_summary(edges: DataFrame) -> DataFrame:
-    """One row per unordered pair {u, v}: the time it was first related
-    (``born``), the time it first became mutual (``mutual``, null if never)
-    and its weight (1, or 1/2 for a self-loop).
+    """One row per unordered pair: the time it was first related (``born``), the
+    time it first became mutual (``mutual``, null if never) and its weight (1,
+    or 1/2 for a self-loop).
 
     A pair is mutual once both directions have occurred; a self-loop is
     mutual from its first edge.
     """
-    first = first_contact(edges)
-    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
-    per_pair = first.groupBy(lo.alias("u"), hi.alias("v")).agg(
-        F.min("first_ts").alias("born"),
-        F.max("first_ts").alias("latest_direction"),
-        F.count(F.lit(1)).alias("directions"),
-    )
-    self_loop = F.col("u") == F.col("v")
-    mutual = F.when(self_loop | (F.col("directions") == 2), F.col("latest_direction"))
-    weight = F.when(self_loop, F.lit(0.5)).otherwise(F.lit(1.0))
-    return per_pair.select("born", mutual.alias("mutual"), weight.alias("w"))
+    loop = F.col("low") == F.col("high")
+    mutual = F.when(loop | (F.col("up") & F.col("down")), F.greatest("up_ts", "down_ts"))
+    weight = F.when(loop, F.lit(0.5)).otherwise(F.lit(1.0))
+    return pair_contacts(edges).select(F.least("up_ts", "down_ts").alias("born"), mutual.alias("mutual"), weight.alias("w"))
 
 
 def reciprocity(edges: DataFrame) -> DataFrame:
@@ -82,7 +105,7 @@ def reciprocity(edges: DataFrame) -> DataFrame:
     rows over half the distinct relationship rows (a self-loop counts 1/2 in
     each); 0 for an empty graph.
 
-    One pass: first contacts, then one row per unordered pair.
+    One pass over the edges, to one row per unordered pair.
     """
     s = _pair_summary(edges)
     row = s.agg(
@@ -164,7 +187,7 @@ def undirected_degree(edges: DataFrame) -> DataFrame:
     """Distinct counterparties per node in either direction (a self-loop
     adds the node itself once)."""
     return (
-        symmetrize_edges(edges).distinct()
+        distinct_relationships(edges)
         .groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
     )
 

@@ -100,7 +100,7 @@ def first_contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed pairs whose reverse also occurs, with both first times."""
-    return g.reciprocal_edges(first_contact_edges(spark, data_dir))
+    return g.reciprocal_edges(edges(spark, data_dir))
 
 
 def reciprocity_overall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,8 +141,7 @@ def undirected_degree_distribution(spark: SparkSession, data_dir: str, out_dir:
     """Trimmed histogram of undirected degrees, written as CSV."""
     result = g.trim_distribution(g.degree_distribution(undirected_degree(spark, data_dir)))
     out = output_folder(spark, "undirected_degree_distribution", out_dir)
-    sinks.write_delimited(result.coalesce(1), out)
-    return sinks.read_delimited(spark, out, "degree bigint, n_nodes bigint, cumulative bigint").orderBy("degree")
+    return sinks.save_with_text(result.coalesce(1), out, sinks.write_delimited).orderBy("degree")
 
 
 def out_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
