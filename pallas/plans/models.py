@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.operators import clustering, forecast, heavy_hitters
+from pallas.operators import clustering, forecast
 from pallas.operators import graph as g
 from pallas.plans import incidents as incident_plans
 from pallas.plans import payments as payment_plans
@@ -76,18 +76,28 @@ def memo_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 # ------------------------------------------------------------- approximate
 
 
-def approx_top_blocks(spark: SparkSession, data_dir: str, k: int = 10, counters: int = 1000,
-                      current_dir: str | None = None) -> DataFrame:
-    """About the ten most frequent blocks over all years; every estimate is
-    within ``1/(counters+1)`` of the number of current reports."""
+#: Items that the sketch of frequent items tracks.  An estimate is off by at most
+#: 3.5 / 16384 of all rows, 16384 being the next power of two.
+TRACKED_ITEMS = 10_000
+
+
+def approx_top_items(df: DataFrame, key: str, k: int = 10, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """(key, n_est) of about the ``k`` most frequent values; nulls don't count."""
+    top = df.filter(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("n_est"))
+    return found.orderBy(F.desc("n_est"), key)
+
+
+def approx_top_blocks(spark: SparkSession, data_dir: str, k: int = 10, current_dir: str | None = None) -> DataFrame:
+    """About the ten most frequent blocks over all years."""
     blocks = incident_plans.current(spark, data_dir, ["block"], current_dir)
-    return heavy_hitters.approx_top_k(blocks, "block", k, counters).select("block", "n_est")
+    return approx_top_items(blocks, "block", k)
 
 
-def approx_top_emoji(spark: SparkSession, data_dir: str, k: int = 10, counters: int = 1000) -> DataFrame:
-    """About the ten most frequent emoji, with the same error bound."""
+def approx_top_emoji(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """About the ten most frequent emoji."""
     emoji = payment_plans.memo_emoji(spark, data_dir).select(F.explode("emoji").alias("emoji"))
-    return heavy_hitters.approx_top_k(emoji, "emoji", k, counters).select("emoji", "n_est")
+    return approx_top_items(emoji, "emoji", k)
 
 
 def approx_undirected_degree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from conftest import duck
 from pyspark.sql import functions as F
 
-from pallas.operators import clustering, heavy_hitters
+from pallas.operators import clustering
 from pallas.plans import incidents, models, payments
 
 
@@ -70,17 +70,15 @@ def test_approx_top_emoji_bound(spark, small_dir):
     _check_heavy_hitters(got, exact, sum(exact.values()))
 
 
-def test_misra_gries_with_few_counters_keeps_its_bound(spark):
+def test_few_tracked_items_keep_their_bound(spark):
     # Skewed made-up stream: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)]
+    values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "key string").repartition(6)
-    counters = 20
-    est = {r.key: r.n_est for r in heavy_hitters.misra_gries(df, "key", counters).collect()}
-    exact = {}
-    for v in values:
-        exact[v] = exact.get(v, 0) + 1
+    est = {r.key: r.n_est for r in models.approx_top_items(df, "key", k=5, tracked=20).collect()}
+    exact = {v: values.count(v) for v in est}
+    assert None not in est and len(est) <= 5
     for key, n in est.items():
-        assert exact[key] - len(values) / (counters + 1) <= n <= exact[key]
+        assert abs(n - exact[key]) <= 3.5 / 32 * len(values)
     assert "hot" in est
 
 

@@ -2,6 +2,7 @@
 same rules, on generated inputs (each example list is one DataFrame)."""
 
 import datetime as dt
+import math
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pallas.functions.calendar import parse_12h_timestamp
 from pallas.functions.text import field, java_trim, plain_int, split_fields
-from pallas.operators import heavy_hitters
+from pallas.plans import models
 
 SETTINGS = dict(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -79,15 +80,9 @@ def test_twelve_hour_timestamps(spark, parts):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.integers(0, 40), min_size=50, max_size=400), st.integers(2, 12), st.integers(1, 5))
-def test_misra_gries_bound(spark, values, counters, parts):
+def test_frequent_items_bound(spark, values, tracked, parts):
     df = spark.createDataFrame([(v,) for v in values], "k int").repartition(parts)
-    est = {r.k: r.n_est for r in heavy_hitters.misra_gries(df, "k", counters).collect()}
-    exact = {}
-    for v in values:
-        exact[v] = exact.get(v, 0) + 1
-    bound = len(values) / (counters + 1)
+    est = {r.k: r.n_est for r in models.approx_top_items(df, "k", k=2, tracked=tracked).collect()}
+    slots = 1 << (math.ceil(tracked / 0.75) - 1).bit_length()
     for k, n in est.items():
-        assert exact[k] - bound <= n <= exact[k]
-    for k, n in exact.items():
-        if n > bound:
-            assert k in est
+        assert abs(n - values.count(k)) <= 3.5 / slots * len(values)
