@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # MM/dd/yyyy hh:mm:ss AM|PM, the 12-hour export format of the incident data.
-_TWELVE_HOUR = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP]M)$"
+_TWELVE_HOUR = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP]M)\z"
 
 
 def parse_12h_timestamp(col: Column) -> Column:

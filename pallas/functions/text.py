@@ -2,7 +2,8 @@
 
 Everything here compiles to JVM-side expressions (regular expressions run
 with java.util.regex), so the operators that use them stay inside
-whole-stage code generation.
+whole-stage code generation.  Patterns end in ``\\z``: in Java ``$`` also
+matches before a final line break.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Java's String.trim removes: every code point up to U+0020.
-_TRIM_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_TRIM_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Whitespace: Unicode separators (Z*) plus the ASCII and C1 control ranges
 # that Python's str.isspace also treats as space.
@@ -27,11 +28,11 @@ EMOJI_PATTERN = (
 )
 
 # Utility emoji: light bulb, plug, high voltage, oncoming car, car.
-UTILITY_EMOJI = "\U0001F4A1\U0001F50C⚡\U0001F698\U0001F697"
+UTILITY_EMOJI = "💡🔌⚡🚘🚗"
 # Food emoji: fork and knife, plate, cooking, pizza, cake, taco.
-FOOD_EMOJI = "\U0001F374\U0001F37D\U0001F373\U0001F355\U0001F382\U0001F32E"
+FOOD_EMOJI = "🍴🍽🍳🍕🎂🌮"
 
-_PLAIN_INT = r"^-?[0-9]+$"
+_PLAIN_INT = r"^-?[0-9]+\z"
 
 
 def java_trim(col: Column) -> Column:
@@ -47,7 +48,7 @@ def plain_int(col: Column, dtype: str = "int") -> Column:
 
 def plain_double(col: Column) -> Column:
     """The text as a double, null when it is empty or not a number."""
-    return F.when(col.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"),
+    return F.when(col.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"),
                   col.try_cast("double"))
 
 
@@ -56,7 +57,7 @@ def split_fields(col: Column, sep: str = ",") -> Column:
     fields first (as Java's ``String.split`` does).  A line made only of
     separators gives an empty array."""
     sep_re = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(col, f"(?:{sep_re})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{sep_re})+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, sep_re, -1)
     )

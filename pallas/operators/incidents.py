@@ -40,15 +40,16 @@ def current_reports(incidents: DataFrame, columns=None) -> DataFrame:
 
     ``columns`` limits the carried columns (``id`` is always kept), so a job
     that needs three columns shuffles three columns.  Versions whose update
-    time cannot be parsed rank below every parseable one.  One shuffle on
-    ``id``; exact repeats collapse in the map-side partial aggregate.
+    time cannot be parsed rank below every parseable one.  Few reports have
+    more than one version, so a partial aggregate before the shuffle would sort
+    every row for little; the rows are dealt by ``id`` first.
     """
     cols = list(columns) if columns else [c for c in incidents.columns if c != "id"]
     cols = [c for c in cols if c != "id"]
     versions = incidents.select("id", *cols, parse_12h_timestamp(F.col("updated_on")).alias("_u"))
     rank_key = F.struct(F.col("_u").isNotNull().alias("ok"), F.col("_u").alias("u"))
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), rank_key).alias("r")
-    return versions.groupBy("id").agg(latest).select("id", *[F.col("r")[c].alias(c) for c in cols])
+    return versions.repartition("id").groupBy("id").agg(latest).select("id", *[F.col("r")[c].alias(c) for c in cols])
 
 
 def with_timestamp(df: DataFrame, source: str = "date", ts: str = "ts") -> DataFrame:

@@ -12,8 +12,9 @@ from pallas.session import checkpoint
 def _header(header_block: Column, name: str) -> Column:
     """Value of the first ``name:`` header at a line start, with continuation
     lines unfolded (line break plus following blanks become one space) and
-    trimmed; null when absent.  Names are case-sensitive."""
-    pattern = rf"(?m)^{name}:(.*(?:\n[ \t].*)*)"
+    trimmed; null when absent.  Names are case-sensitive, and only LF ends a
+    line.  The quantifiers are possessive, so very long lists need no stack."""
+    pattern = rf"(?md)^{name}:(.*+(?:\n[ \t].*+)*+)"
     raw = F.regexp_extract(header_block, pattern, 1)
     value = java_trim(F.regexp_replace(raw, r"\n[ \t]*", " "))
     return F.when(header_block.rlike(pattern), value)
@@ -32,13 +33,13 @@ def parse_mail_fields(files: DataFrame, path: str = "path", raw: str = "raw") ->
     sep_at = F.locate("\n\n", text)
     header_block = F.when(has_blank, F.substring(text, F.lit(1), sep_at - 1)).otherwise(text)
     body = F.when(has_blank, F.substring(text, sep_at + 2, F.lit(2147483647))).otherwise(F.lit(""))
-    message_id = F.regexp_replace(_header(F.col("_h"), "Message-ID"), r"^<|>$", "")
+    message_id = F.regexp_replace(_header(F.col("_h"), "Message-ID"), r"^<|>\z", "")
     mail_date = F.regexp_replace(_header(F.col("_h"), "Date"), r"^[^,\s]+,\s*", "")
     return (
         files.select(F.col(path).alias("path"), header_block.alias("_h"), body.alias("body"))
         .select(
             "path",
-            F.regexp_extract("path", r"([^/]+)/[^/]*$", 1).alias("owner"),
+            F.regexp_extract("path", r"([^/]+)/[^/]*\z", 1).alias("owner"),
             message_id.alias("message_id"),
             mail_date.alias("mail_date"),
             _header(F.col("_h"), "From").alias("sender_address"),
@@ -57,7 +58,7 @@ def assign_row_keys(df: DataFrame, order=("owner", "path"), key: str = "row_key"
     boundaries, so one large owner is spread over several tasks), sorted
     within partitions, numbered inside each partition, and checkpointed so
     the numbering is fixed.  Each partition then adds the count of rows in
-    the partitions before it, taken from a map with one entry per partition.
+    the partitions before it, taken from an array indexed by partition.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,9 +72,11 @@ def assign_row_keys(df: DataFrame, order=("owner", "path"), key: str = "row_key"
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid", (F.sum("_c").over(Window.orderBy("_pid")) - F.col("_c")).alias("_off")
-    ).agg(F.map_from_entries(F.collect_list(F.struct("_pid", "_off"))).alias("m")).select("m").scalar()
+    ).agg(F.map_from_entries(F.collect_list(F.struct("_pid", "_off"))).alias("m"))
+    # Partitions without rows have no entry; nothing looks them up.
+    offsets = offsets.select(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.col("m")[i])).scalar()
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ordered.withColumn(key, (offsets[F.col("_pid")] + within + 1).cast("bigint")).drop("_pid", "_mid")
+    return ordered.withColumn(key, (F.get(offsets, F.col("_pid")) + within + 1).cast("bigint")).drop("_pid", "_mid")
 
 
 def mail_table(keyed: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def tag_substrings(ngrams: DataFrame, needles=DEFAULT_NEEDLES) -> DataFrame:
         )
     )
     return (
-        ngrams.filter(F.col("year").rlike(r"^[0-9]{4}$"))
+        ngrams.filter(F.col("year").rlike(r"^[0-9]{4}\z"))
         .select("year", F.explode(matches).alias("needle"), "occurrences", "volumes")
     )
 

@@ -54,7 +54,7 @@ def songs_in_years(songs: DataFrame, lo: int = 2000, hi: int = 2010) -> DataFram
 
     Map-only: no shuffle.  Duration is passed through as written.
     """
-    year_ok = F.col("year_text").rlike(r"^[0-9]{4}$")
+    year_ok = F.col("year_text").rlike(r"^[0-9]{4}\z")
     return songs.filter(
         year_ok & F.col("year_text").try_cast("int").between(lo, hi)
     ).select("title", "artist", F.col("duration_text").alias("duration"))

@@ -179,8 +179,7 @@ def top_blocks_latest_years(spark: SparkSession, data_dir: str, out_dir: str | N
     as CSV and returned in rank order."""
     result = ops.top_blocks(current(spark, data_dir, ["year", "block"], current_dir), years=years, k=k)
     out = output_folder(spark, "top_blocks_latest_years", out_dir)
-    sinks.write_delimited(result.coalesce(1), out)
-    return sinks.read_delimited(spark, out, "block string, n bigint").orderBy(F.desc("n"), "block")
+    return sinks.save_with_text(result.coalesce(1), out, sinks.write_delimited).orderBy(F.desc("n"), "block")
 
 
 # ---------------------------------------------------------- weekly panels
@@ -290,11 +289,12 @@ def beat_pair_correlations(spark: SparkSession, data_dir: str, current_dir: str
 def beat_correlation_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              exclude=("13..", "23..", "21.."), current_dir: str | None = None) -> DataFrame:
     """Beat pairs ranked by correlation without excluded beats, written as CSV."""
-    ranked = ops.ranked_pairs(beat_pair_correlations(spark, data_dir, current_dir), exclude)
+    panel = beat_year_panel(spark, data_dir, current_dir=current_dir)
+    for pattern in exclude:  # before pairing, not after
+        panel = panel.filter(~F.col("beat").rlike(pattern))
+    ranked = ops.ranked_pairs(ops.pairwise_correlation(panel), ())
     out = output_folder(spark, "beat_correlation_ranking", out_dir)
-    sinks.write_delimited(ranked, out)
-    back = sinks.read_delimited(spark, out, "a string, b string, corr double")
-    return back.orderBy(F.desc_nulls_last("corr"), "a", "b")
+    return sinks.save_with_text(ranked, out, sinks.write_delimited).orderBy(F.desc_nulls_last("corr"), "a", "b")
 
 
 # ------------------------------------------------------ before/after test

@@ -10,13 +10,21 @@ from pallas.operators import ratings as ops
 from pallas.plans._io import output_folder
 from pallas.plans.sql_snippets import JAVA_TRIM
 from pallas.sources.tables import read_table
-from pallas.sources.text import parse_rating_lines
+from pallas.sources.text import parse_delimited, parse_rating_lines
 
 RATINGS_SCHEMA = "user_id int, movie_id int, rating int, rated_at timestamp_ntz"
 
 
+def _parser(schema: str, parser):
+    """The given parser, or the one for the schema: tab-separated fields, typed
+    as declared; ratings keep their time as epoch seconds."""
+    if parser or schema == RATINGS_SCHEMA:
+        return parser or parse_rating_lines
+    return lambda lines: parse_delimited(lines, schema)
+
+
 def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str,
-                         schema: str = RATINGS_SCHEMA, parser=parse_rating_lines) -> DataFrame:
+                         schema: str = RATINGS_SCHEMA, parser=None) -> DataFrame:
     """Create a typed table at ``table_dir`` if absent, then append the
     parsed lines to it.  Every load appends: loading the same file twice
     doubles its rows.  Returns the table as it is after the load."""
@@ -24,16 +32,16 @@ def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str,
         spark.read.parquet(table_dir).schema
     except AnalysisException:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
-    parser(lines).write.mode("append").parquet(table_dir)
+    _parser(schema, parser)(lines).write.mode("append").parquet(table_dir)
     return spark.read.schema(schema).parquet(table_dir)
 
 
 def load_catalog_table(spark: SparkSession, lines: DataFrame, table: str,
-                       schema: str = RATINGS_SCHEMA, parser=parse_rating_lines) -> DataFrame:
+                       schema: str = RATINGS_SCHEMA, parser=None) -> DataFrame:
     """The same load into a table of the session catalog: ``CREATE TABLE IF
     NOT EXISTS`` with the declared schema, then an appending insert."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet")
-    parser(lines).write.insertInto(table)
+    _parser(schema, parser)(lines).write.insertInto(table)
     return spark.table(table)
 
 
@@ -92,7 +100,10 @@ def unseen_ratings(spark: SparkSession, data_dir: str, user: int = 220) -> DataF
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str, user: int = 220, k: int = 10,
                             table_dir: str | None = None) -> DataFrame:
-    """Load the ratings table, then rank the ten best-rated movies the user
-    has not rated."""
-    table = load_ratings_table(spark, data_dir, table_dir)
+    """Rank the ten best-rated movies the user has not rated, from the ratings
+    table at ``table_dir``; it is loaded first where there is none yet."""
+    try:
+        table = spark.read.parquet(table_dir) if table_dir else load_ratings_table(spark, data_dir)
+    except AnalysisException:
+        table = load_ratings_table(spark, data_dir, table_dir)
     return ops.recommend_unseen(table, user, k)

@@ -3,7 +3,7 @@
 Each job reads a table of raw lines from ``data_dir`` and returns a
 DataFrame.  Jobs whose product is a file also write it, by default to a
 fresh folder under the session's shared storage root, and return the
-result as read back from that file.
+result as written.
 """
 
 from __future__ import annotations
@@ -61,8 +61,7 @@ def max_temperature_by_year(spark: SparkSession, data_dir: str, out_dir: str | N
     """Highest valid temperature per year, written as ``year<TAB>max_temp``."""
     result = ops.max_temperature_by_year(valid_weather_readings(spark, data_dir))
     out = output_folder(spark, "max_temperature_by_year", out_dir)
-    sinks.write_key_value_text(result, ["year"], "max_temp", out)
-    return sinks.read_key_value_text(spark, out, [("year", "int")], ("max_temp", "int"))
+    return sinks.save_with_text(result, out, lambda df, path: sinks.write_key_value_text(df, ["year"], "max_temp", path))
 
 
 # ----------------------------------------------------------- measurements
@@ -105,9 +104,8 @@ def mean_measure_by_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     """Mean measure per four-field key, written as ``k1,k2,k3,k4<TAB>mean``."""
     result = ops.mean_by_keys(unflagged_measurements(spark, data_dir))
     out = output_folder(spark, "mean_measure_by_keys", out_dir)
-    sinks.write_key_value_text(result, ["k1", "k2", "k3", "k4"], "mean", out)
-    keys = [("k1", "string"), ("k2", "string"), ("k3", "string"), ("k4", "string")]
-    return sinks.read_key_value_text(spark, out, keys, ("mean", "double"))
+    keys = ["k1", "k2", "k3", "k4"]
+    return sinks.save_with_text(result, out, lambda df, path: sinks.write_key_value_text(df, keys, "mean", path))
 
 
 # ------------------------------------------------------------------ songs
@@ -152,8 +150,7 @@ def songs_2000_to_2010(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Songs released 2000-2010, written as CSV (a map-only job)."""
     result = ops.songs_in_years(song_records(spark, data_dir))
     out = output_folder(spark, "songs_2000_to_2010", out_dir)
-    sinks.write_delimited(result, out)
-    return sinks.read_delimited(spark, out, "title string, artist string, duration string")
+    return sinks.save_with_text(result, out, sinks.write_delimited)
 
 
 def longest_song_per_artist_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,4 +159,5 @@ def longest_song_per_artist_ranges(spark: SparkSession, data_dir: str, out_dir:
     result = ops.max_duration_by_artist(song_records(spark, data_dir))
     out = output_folder(spark, "longest_song_per_artist_ranges", out_dir)
     sinks.write_alpha_ranges(result, "artist", out)
-    return spark.read.parquet(out).select("artist", "max_duration", F.col("bucket").cast("int"))
+    saved = spark.read.schema("artist string, max_duration double, bucket int").parquet(out)
+    return saved.select("artist", "max_duration", "bucket")

@@ -9,7 +9,9 @@ from pallas.sources.tables import MAX_FILE_AGE
 
 
 def _with_path(df: DataFrame) -> DataFrame:
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw"))
+    # Spark reports paths with %-escapes, in which a plus sign stands for itself.
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return df.select(F.url_decode(escaped).alias("path"), F.col("value").alias("raw"))
 
 
 def read_mailboxes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Writers for job results, and readers that load those outputs back.
 
-Writers never delete: each writes a folder that must not exist yet, and
-Spark's commit protocol makes the folder appear complete or not at all.  A
-table that a rerun should replace is kept as versions, ``<table>/version=<v>``
-folders with increasing names, and readers take the newest one, so a rerun
-after a stop yields one complete copy without removing the old one.
+Writers never delete: each writes a folder that must not exist yet.  A table
+that a rerun should replace is kept as versions, ``<table>/version=<v>`` folders
+with increasing names.  A stopped job can leave part of a version behind, so
+each version is recorded, in a row of its own, once it is complete; readers take
+the newest recorded one.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,35 @@ def write_table_version(df: DataFrame, table_dir: str) -> str:
     ``table_dir`` and return the version's folder."""
     path = new_version_folder(table_dir)
     df.write.parquet(path)
+    record_complete(df.sparkSession, table_dir, "versions", version=path.rsplit("=", 1)[1])
     return path
 
 
+def record_complete(spark: SparkSession, table_dir: str, log: str, **values) -> None:
+    """Append one row to a log of complete writes, as a single file."""
+    row = spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+    row.write.mode("append").parquet(complete_writes(table_dir, log))
+
+
+def complete_writes(table_dir: str, log: str) -> str:
+    return f"{table_dir.rstrip('/')}/_complete/{log}"
+
+
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a table written by :func:`write_table_version`.
-    The version filter is a partition filter, so older versions' data files
-    are not read."""
-    versions = spark.read.parquet(table_dir)
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.filter(F.col("version") == latest).drop("version")
+    """The newest complete version of a table written by
+    :func:`write_table_version`; only that version's files are opened."""
+    latest = spark.read.parquet(complete_writes(table_dir, "versions")).agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={latest}")
+
+
+def save_with_text(df: DataFrame, path: str, write_text: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Write a job's result to ``path/table`` (Parquet) and, from there, to
+    ``path/text`` with ``write_text``.  Returns the Parquet copy: text can't tell
+    every value apart from another."""
+    df.write.parquet(f"{path}/table")
+    saved = df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+    write_text(saved, f"{path}/text")
+    return saved
 
 
 # Null marker in delimited output, so that nulls and empty strings survive
@@ -50,6 +70,9 @@ def _csv_options(sep: str, header: bool) -> dict[str, str]:
         "escape": '"',
         "nullValue": NULL_MARKER,
         "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "lineSep": "\n",
     }
 
 

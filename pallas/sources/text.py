@@ -69,7 +69,7 @@ def _fixed_value(line: Column, f: FixedField) -> Column:
     present = F.length(line) >= f.end
     if f.kind == "str":
         return F.when(present, raw)
-    value = F.when(present & raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
+    value = F.when(present & raw.rlike(r"^[0-9]+\z"), raw.try_cast("int"))
     if f.sign_at is not None:
         sign = F.substring(line, f.sign_at + 1, 1)
         value = F.when(sign == "-", -value).otherwise(value)

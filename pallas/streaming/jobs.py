@@ -44,8 +44,7 @@ RESULT_TABLES = {
     "streaming_movie_rating_stats": (["movie_id"], "replace", "movie_id int, frequency bigint, score double"),
     "streaming_out_degree": (["node"], "replace", "node bigint, degree bigint"),
     "streaming_emoji_counts": (["emoji"], "replace", "emoji string, n bigint"),
-    "streaming_weekly_beat_counts": (["beat", "week_year", "week"], "add",
-                                     "beat string, week_year int, week int, delta bigint"),
+    "streaming_weekly_beat_counts": (["id"], "replace", "id bigint, beat string, week_year int, week int"),
     "incremental_mail_load": (["path"], "replace",
                               "path string, owner string, message_id string, mail_date string, month string, "
                               "sender_address string, send_to string, body string"),
@@ -62,7 +61,7 @@ def read_result(spark: SparkSession, job: str, state_dir: str) -> DataFrame:
     long-running query started with ``processing_time`` keeps it current)."""
     table = _result_table(job, f"{state_dir.rstrip('/')}/table").read(spark)
     if job == "streaming_weekly_beat_counts":
-        return table.select("beat", "week_year", "week", F.col("n").cast("bigint").alias("n"))
+        return _count_cells(table)
     return table
 
 
@@ -148,36 +147,10 @@ def streaming_emoji_counts(spark: SparkSession, data_dir: str, state_dir: str |
 # ------------------------------------------------------------------ upserts
 
 
-
-def _cell_changes(batch: DataFrame) -> DataFrame:
-    """Turn the version sets of the report ids touched by one micro-batch into
-    signed changes of weekly cell counts.
-
-    Each version carries the time of the micro-batch it arrived in; all rows
-    of this batch carry the largest.  The current version before the batch
-    is the greatest (by update time) among earlier arrivals, the current one
-    after it the greatest of all; when their cells differ the old cell loses
-    one report and the new cell gains one.
-    """
-    def best(arr):
-        return F.array_max(arr)
-
-    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    before = best(F.filter("versions", lambda v: v["arrived"] < now))
-    after = best(F.col("versions"))
-
-    def cell(v):
-        return F.when(v["has_cell"], F.struct(v["beat"].alias("beat"), v["week_year"].alias("week_year"),
-                                             v["week"].alias("week")))
-
-    changed = batch.select(cell(before).alias("old"), cell(after).alias("new")).filter(
-        ~F.col("old").eqNullSafe(F.col("new"))
-    )
-    changes = changed.select(F.explode(F.array(
-        F.struct(F.col("old").alias("c"), F.lit(-1).cast("bigint").alias("delta")),
-        F.struct(F.col("new").alias("c"), F.lit(1).cast("bigint").alias("delta")),
-    )).alias("e")).filter(F.col("e.c").isNotNull())
-    return changes.select("e.c.beat", "e.c.week_year", "e.c.week", "e.delta")
+def _count_cells(reports: DataFrame) -> DataFrame:
+    """Reports per beat and week, from rows that hold one report each."""
+    placed = reports.filter(F.col("week").isNotNull())
+    return placed.groupBy("beat", "week_year", "week").agg(F.count(F.lit(1)).alias("n"))
 
 
 def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -186,38 +159,28 @@ def streaming_weekly_beat_counts(spark: SparkSession, data_dir: str, state_dir:
         source: DataFrame | None = None) -> DataFrame:
     """Weekly per-beat counts of current reports over a stream of exports.
 
-    A streaming aggregation keyed by report id keeps the set of distinct
-    versions seen (a handful per report; exact repeats are de-duplicated
-    before it), each ranked by its update time and tagged with its arrival
-    batch, so a re-exported version moves the report
-    between cells, exact repeats change nothing and late reports still count.
-    The result table is a log of signed cell changes whose per-cell sums are
-    the counts.  Everything runs in built-in operators.
+    A streaming aggregation keyed by report id keeps the version with the
+    latest update time, and the result table holds the beat and week of each
+    report; reading the table counts them.  So a re-exported version moves its
+    report between cells, repeats change nothing, late reports still count, and
+    neither the order of arrival nor the clock matters.
     """
     checkpoint, path = _folders(spark, "streaming_weekly_beat_counts", state_dir)
     incidents = source if source is not None else stream_table(spark, data_dir, "incidents", max_files_per_trigger)
     ts = parse_12h_timestamp(F.col("date"))
     updated = parse_12h_timestamp(F.col("updated_on"))
+    usable = usable_beat(F.col("beat")) & ts.isNotNull()
     version = F.struct(
-        updated.isNotNull().alias("ok"),
-        updated.alias("u"),
-        (usable_beat(F.col("beat")) & ts.isNotNull()).alias("has_cell"),
-        F.col("beat").alias("beat"),
-        iso_week_year(ts).alias("week_year"),
-        iso_week(ts).alias("week"),
-        F.current_timestamp().alias("arrived"),
-    )
-    # Exact repeats (same id and update text) are dropped first, so a
-    # report's set holds one entry per distinct version however often the
-    # same export is delivered again.
-    versions = (
-        incidents.select("id", "updated_on", version.alias("v"))
-        .dropDuplicates(["id", "updated_on"])
-        .groupBy("id").agg(F.collect_set("v").alias("versions"))
+        updated.isNotNull().alias("dated"),
+        updated.alias("updated"),
+        F.when(usable, F.col("beat")).alias("beat"),
+        F.when(usable, iso_week_year(ts)).alias("week_year"),
+        F.when(usable, iso_week(ts)).alias("week"),
     )
+    reports = incidents.groupBy("id").agg(F.max(version).alias("v")).select("id", "v.beat", "v.week_year", "v.week")
     table = _result_table("streaming_weekly_beat_counts", path)
-    run_available(versions, table, checkpoint, prepare=_cell_changes, processing_time=processing_time)
-    return table.read(spark).select("beat", "week_year", "week", F.col("n").cast("bigint").alias("n"))
+    run_available(reports, table, checkpoint, processing_time=processing_time)
+    return _count_cells(table.read(spark))
 
 
 def incremental_mail_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,

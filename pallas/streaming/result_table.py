@@ -1,11 +1,12 @@
 """Result tables maintained by streaming queries.
 
 A micro-batch writes only the rows it changed, into its own folder
-``<path>/epoch=<batch id>/attempt=<id>``.  Structured Streaming replays the
-last uncommitted batch with the same id and the same input after a failure,
-so a batch may have more than one complete attempt; readers use one attempt
-per batch (the smallest attempt id), and nothing is ever deleted.  Readers
-derive the current table from the log:
+``<path>/epoch=<batch id>/attempt=<id>``, and then records the attempt as
+complete.  Structured Streaming replays the last uncommitted batch with the same
+id and the same input after a failure, so a batch may have a partial attempt and
+more than one complete one; readers use the first complete attempt of each
+batch, and nothing is ever deleted.  Readers derive the current table from the
+log:
 
 * ``replace`` tables keep, per key, the row of the latest epoch (the batch
   rows are the new values of aggregates or records);
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pallas.sources.sinks import complete_writes, record_complete
+
 
 class ResultTable:
     def __init__(self, path: str, keys, mode: str = "replace", schema: str | None = None):
@@ -46,15 +49,16 @@ class ResultTable:
             batch = batch.dropDuplicates(self.keys)
         attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         batch.write.parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
+        record_complete(batch.sparkSession, self.path, "epochs", epoch=int(epoch_id), attempt=attempt)
 
     @property
     def snapshots(self) -> str:
         return f"{self.path}/_snapshots"
 
-    @staticmethod
-    def _one_attempt(df: DataFrame, part: str) -> DataFrame:
-        """Keep, for every value of ``part``, the rows of its smallest attempt."""
-        first = df.groupBy(part).agg(F.min("attempt").alias("attempt"))
+    def _one_attempt(self, df: DataFrame, part: str) -> DataFrame:
+        """Keep, for every value of ``part``, the rows of its first complete attempt."""
+        complete = df.sparkSession.read.parquet(complete_writes(self.path, f"{part}s"))
+        first = complete.groupBy(part).agg(F.min("attempt").alias("attempt"))
         return df.join(first, on=[part, "attempt"], how="left_semi").drop("attempt")
 
     def _changes(self, spark: SparkSession, upto=None):
@@ -64,7 +68,7 @@ class ResultTable:
         except AnalysisException:
             log = None
         try:
-            snaps = spark.read.parquet(self.snapshots)
+            snaps = self._one_attempt(spark.read.parquet(self.snapshots), "upto")
         except AnalysisException:
             snaps = None
         if upto is not None and log is not None:
@@ -74,7 +78,7 @@ class ResultTable:
         if upto is not None:
             snaps = snaps.filter(F.col("upto") <= upto)
         newest = snaps.agg(F.max("upto")).scalar()
-        base = self._one_attempt(snaps.filter(F.col("upto") == newest), "upto").withColumnRenamed("upto", "epoch")
+        base = snaps.filter(F.col("upto") == newest).withColumnRenamed("upto", "epoch")
         if log is None:
             return base
         return base.unionByName(log.filter(F.col("epoch") > newest))
@@ -100,7 +104,7 @@ class ResultTable:
         """Write the table as of the latest recorded batch as a snapshot and
         return that batch id (None when nothing is recorded yet)."""
         try:
-            upto = spark.read.parquet(self.path).agg(F.max("epoch")).first()[0]
+            upto = spark.read.parquet(complete_writes(self.path, "epochs")).agg(F.max("epoch")).first()[0]
         except AnalysisException:
             return None
         current = self.read(spark, upto)
@@ -108,6 +112,7 @@ class ResultTable:
             current = current.withColumnRenamed("n", "delta")
         attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         current.write.parquet(f"{self.snapshots}/upto={int(upto)}/attempt={attempt}")
+        record_complete(spark, self.path, "uptos", upto=int(upto), attempt=attempt)
         return int(upto)
 
 

@@ -143,7 +143,7 @@ def test_normal_cdf_against_erf(spark):
     df = spark.createDataFrame([(z,) for z in zs], "z double")
     got = [r.p for r in df.select(normal_cdf(F.col("z")).alias("p")).collect()]
     for z, p in zip(zs, got):
-        assert p == pytest.approx(0.5 * (1 + math.erf(z / math.sqrt(2))), abs=2e-7)
+        assert p == pytest.approx(0.5 * (1 + math.erf(z / math.sqrt(2))), abs=1e-12)
 
 
 def test_lags_count_rows_not_weeks(spark):
