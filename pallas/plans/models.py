@@ -37,8 +37,9 @@ def weekly_beat_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def weekly_beat_forecast_r2(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Test R-squared of the rounded weekly beat forecast, with the test size."""
-    return forecast.forecast_r2(_forecast(spark, data_dir, seed))
+    """Test R-squared of the rounded weekly beat forecast, with the test size,
+    from the predictions that the forecast saves."""
+    return forecast.forecast_r2(weekly_beat_forecast(spark, data_dir, seed=seed))
 
 
 # -------------------------------------------------------------- clustering

@@ -19,13 +19,20 @@ DEFAULT_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "pallas",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    Without ``shuffle_partitions`` a local session gets 8, and a cluster keeps
+    its own setting.
+    """
+    if shuffle_partitions is None and master.startswith("local["):
+        shuffle_partitions = 8
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,9 +44,9 @@ def storage_root(spark: SparkSession) -> str:
 
     This is the folder the cluster names in ``spark.checkpoint.dir``; failing
     that, the parent of the folder set with ``SparkContext.setCheckpointDir``;
-    failing that, the session's warehouse folder, which on a cluster is
-    shared storage as well.  The job never picks a machine-local temporary
-    folder itself.
+    failing that, the session's warehouse folder.  On a cluster that must have
+    been set as well: the default one lies on the driver's own disk, where
+    executors can't write, and is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,6 +56,9 @@ def storage_root(spark: SparkSession) -> str:
         root = context_dir.rstrip("/").rsplit("/", 1)[0] if context_dir else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_own_disk = root.startswith(("file:", "/")) and root.rstrip("/").endswith("/spark-warehouse")
+        if on_own_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 

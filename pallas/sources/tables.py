@@ -36,8 +36,9 @@ def stream_table(
     """
     path = table_path(data_dir, name)
     batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    single_file = file_system.getFileStatus(location).isFile()
     reader = spark.readStream.schema(batch.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -228,3 +228,20 @@ def test_months_as_rows(spark):
 def test_emoji_of_a_memo(spark):
     got = memos.extract_emoji(spark.createDataFrame([("a", "x🍕🍕 y♥")], "story_id string, description string")).first()
     assert got["emoji"] == ["🍕", "🍕", "♥"]
+
+
+def test_cluster_needs_shared_storage():
+    """A stand-in for a cluster session that has no storage folder set."""
+    from types import SimpleNamespace
+
+    from pallas.session import storage_root
+
+    def session(master, **conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"} | {k.replace("_", "."): v for k, v in conf.items()}
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda k, default=None: settings.get(k, default)))
+
+    assert storage_root(session("local[4]")) == "file:/home/me/spark-warehouse"
+    assert storage_root(session("yarn", spark_checkpoint_dir="hdfs:///shared/")) == "hdfs:///shared"
+    with pytest.raises(ValueError):
+        storage_root(session("yarn"))
