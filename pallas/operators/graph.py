@@ -13,6 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pallas.operators.components import connected_components
+from pallas.session import materialize
+
 
 def payment_edges(payments: DataFrame, src: str = "user1", dst: str = "user2", ts: str = "datetime") -> DataFrame:
     """Directed edges ``(src, dst, ts)`` of payments with both endpoints."""
@@ -86,6 +89,51 @@ def reciprocal_edges(edges: DataFrame) -> DataFrame:
     return mutual.select(F.inline(F.when(loop, F.array(alone)).otherwise(F.array(there, back))))
 
 
+def reciprocal_groups(edges: DataFrame) -> DataFrame:
+    """Groups of nodes that mutual pairs join, directly or through others.
+
+    One row (node, group_id, n_members) for each node with a reciprocal edge;
+    ``group_id`` is the smallest node of the group.  A node that is only its
+    own partner is a group of one.
+    """
+    loop = F.col("low") == F.col("high")
+    mutual = pair_contacts(edges).filter(loop | (F.col("up") & F.col("down"))).select("low", "high")
+    mutual = materialize(mutual, "reciprocal_pairs")
+    roots = connected_components(mutual.select(F.col("low").alias("a"), F.col("high").alias("b")))
+    nodes = mutual.select(F.explode(F.array("low", "high")).alias("node")).distinct()
+    grouped = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return grouped.join(sizes, "group_id").select("node", "group_id", "n_members")
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """PageRank of every node with an edge: rows (node, score), which add up to 1.
+
+    Repeated edges count once.  A node without leaving edges passes its score to
+    all nodes alike.  That part and the base score are the same for every node,
+    so up to a factor the scores solve ``score = 1 + damping * (what links
+    pass on)``; the factor follows from the total.  Starting at 1 the scores only
+    grow, and less with every step.  Five steps are planned at a time; when they
+    raise no score by more than ``tolerance`` of its value, what is still missing
+    is about as small.
+    """
+    links = materialize(edges.select("src", "dst").na.drop().distinct(), "influence_links")
+    shares = links.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    links = materialize(links.join(shares, "src"), "influence_links")
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    scores = base = materialize(nodes.withColumn("score", F.lit(1.0)), "influence_nodes")
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(5):
+            passed = links.join(scores, F.col("src") == F.col("node"))
+            passed = passed.select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("score"))
+            scores = base.unionByName(passed).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = materialize(scores, "influence_scores")
+        growth = scores.join(before, "node").agg(F.max(F.col("score") / F.col("before") - 1)).first()[0]
+        if (growth or 0.0) <= tolerance:
+            return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+
+
 def _pair_summary(edges: DataFrame) -> DataFrame:
     """One row per unordered pair: the time it was first related (``born``), the
     time it first became mutual (``mutual``, null if never) and its weight (1,

@@ -52,6 +52,25 @@ def current_reports(incidents: DataFrame, columns=None) -> DataFrame:
     return versions.repartition("id").groupBy("id").agg(latest).select("id", *[F.col("r")[c].alias(c) for c in cols])
 
 
+def report_history(incidents: DataFrame) -> DataFrame:
+    """Every version of each report with the period in which it was current.
+
+    Adds ``valid_from`` (the update time) and ``valid_to`` (that of the next
+    version, null for the latest).  Copies of a version are one row; versions
+    without a readable update time are left out (see :func:`undated_versions`).
+    """
+    dated = incidents.withColumn("valid_from", parse_12h_timestamp(F.col("updated_on"))).filter("valid_from is not null")
+    versions = dated.repartition("id").dropDuplicates(["id", "valid_from"])
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    rest = [c for c in incidents.columns if c != "id"]
+    return versions.select("id", "valid_from", following.alias("valid_to"), *rest)
+
+
+def undated_versions(incidents: DataFrame) -> DataFrame:
+    """Report versions whose update time can't be read."""
+    return incidents.filter(parse_12h_timestamp(F.col("updated_on")).isNull())
+
+
 def with_timestamp(df: DataFrame, source: str = "date", ts: str = "ts") -> DataFrame:
     """Add the parsed 12-hour occurrence time as ``timestamp_ntz``."""
     return df.withColumn(ts, parse_12h_timestamp(F.col(source)))
@@ -188,6 +207,13 @@ def weekly_counts(df: DataFrame, entity: str = "beat", ts: str = "ts") -> DataFr
     )
 
 
+def weekly_profile(weekly: DataFrame, entity: str = "beat") -> DataFrame:
+    """Active weeks, reports and reports per active week of each entity, from
+    the rows of :func:`weekly_counts`; weeks without reports don't count."""
+    totals = weekly.groupBy(entity).agg(F.count(F.lit(1)).alias("n_weeks"), F.sum("n").alias("n_reports"))
+    return totals.withColumn("avg_reports", F.col("n_reports") / F.col("n_weeks"))
+
+
 DEFAULT_LAGS = (1, 2, 3, 4, 5, 10)
 
 

@@ -51,6 +51,24 @@ def parse_mail_fields(files: DataFrame, path: str = "path", raw: str = "raw") ->
     )
 
 
+def mail_contacts(parsed: DataFrame) -> DataFrame:
+    """Number of distinct messages from each sender to each recipient.
+
+    Takes the rows of :func:`parse_mail_fields`.  Files with one message id are
+    one message, and a file without an id is a message of its own.  Addresses are
+    compared without case; a recipient listed twice counts once.
+    """
+    has_id = F.coalesce(F.col("message_id"), F.lit("")) != ""
+    message = F.struct(has_id.alias("has_id"), F.when(has_id, F.col("message_id")).otherwise(F.col("path")).alias("name"))
+    named = parsed.select(
+        message.alias("message"),
+        F.lower(java_trim(F.col("sender_address"))).alias("sender"),
+        F.explode(F.split("send_to", ",")).alias("recipient"),
+    ).withColumn("recipient", F.lower(java_trim(F.col("recipient"))))
+    named = named.filter((F.col("sender") != "") & (F.col("recipient") != "")).distinct()
+    return named.groupBy("sender", "recipient").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
 def assign_row_keys(df: DataFrame, order=("owner", "path"), key: str = "row_key", partitions: int | None = None) -> DataFrame:
     """Gap-free keys ``1..N`` in ``order``.
 

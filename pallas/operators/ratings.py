@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pallas.session import materialize
+
 
 def item_rating_stats(ratings: DataFrame, item: str = "movie_id", rating: str = "rating") -> DataFrame:
     """Rows and mean rating per non-null item.  Rows with a null rating count
@@ -66,3 +69,40 @@ def recommend_unseen(ratings: DataFrame, user: int = 220, k: int = 10) -> DataFr
     both descending, then item ascending.  No minimum support."""
     stats = unseen_item_stats(ratings, user)
     return stats.orderBy(F.desc_nulls_last("score"), F.desc("frequency"), F.asc("movie_id")).limit(k)
+
+
+def personal_recommendations(ratings: DataFrame, k: int = 10, rank: int = 8, seed: int = 42) -> DataFrame:
+    """For every user the ``k`` unrated movies with the highest predicted rating.
+
+    Needs user_id, movie_id and rating; rows with a null in them are ignored, and
+    several ratings of one movie by one user count as their mean.  Matrix
+    factorisation (ALS) learns how far each user departs from their own mean, so a
+    movie with few ratings is predicted close to it.  Returns user_id, rank,
+    movie_id and score (the predicted rating), ties by movie_id; a user who has
+    rated all but n < k movies gets n rows.
+    """
+    known = ratings.select("user_id", "movie_id", "rating").na.drop()
+    known = known.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    known = materialize(known, "recommend_ratings")
+    n_items = known.select("movie_id").distinct().count()
+    if not n_items:
+        return ratings.sparkSession.createDataFrame([], "user_id int, rank int, movie_id int, score double")
+    # A user with n ratings has k unrated movies among the best n + k.  Users
+    # ask for that many, rounded up to a power of four, so that all requests
+    # together stay in proportion to the ratings.
+    tier = F.ceil(F.log(4.0, F.count(F.lit(1)) + k)).cast("int")
+    users = materialize(known.groupBy("user_id").agg(F.avg("rating").alias("mean"), tier.alias("tier")), "recommend_users")
+    departures = known.join(users, "user_id").select("user_id", "movie_id", (F.col("rating") - F.col("mean")).alias("rating"))
+    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, seed=seed).fit(departures)
+    best = None
+    for row in users.select("tier").distinct().orderBy("tier").collect():  # one row per power of four
+        asked = users.filter(F.col("tier") == row["tier"])
+        found = model.recommendForUserSubset(asked, min(4 ** row["tier"], n_items))
+        best = found if best is None else best.unionByName(found)
+    unrated = best.select("user_id", F.inline("recommendations")).withColumnRenamed("rating", "departure")
+    unrated = unrated.join(known, ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("departure"), "movie_id")
+    top = unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return top.join(users, "user_id").select(
+        "user_id", "rank", "movie_id", (F.col("mean") + F.col("departure")).alias("score")
+    )

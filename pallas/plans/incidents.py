@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from pallas.operators import incidents as ops
 from pallas.operators.records import flagged_rows
 from pallas.plans._io import output_folder
-from pallas.plans.sql_snippets import CURRENT_REPORTS, CURRENT_WITH_TS, JAVA_TRIM
+from pallas.plans.sql_snippets import CURRENT_REPORTS, CURRENT_WITH_TS, JAVA_TRIM, TWELVE_HOUR
 from pallas.sources import sinks
 from pallas.sources.tables import read_table
 
@@ -83,6 +83,33 @@ def merge_incident_exports(spark: SparkSession, data_dir: str, current_dir: str
     return upsert_incident_reports(spark, read_table(spark, data_dir, "incidents"), table)
 
 
+# ----------------------------------------------------------- report history
+
+INCIDENT_REPORT_HISTORY_SQL = f"""
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, * EXCLUDE (id, valid_from)
+FROM (SELECT DISTINCT *, CAST({TWELVE_HOUR.format(x='updated_on')} AS TIMESTAMP) AS valid_from FROM incidents) v
+WHERE valid_from IS NOT NULL
+"""
+
+
+def incident_report_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every version of each report with the period in which it was current.
+
+    The exports are added to the history at ``history_dir`` (default: a new one),
+    which closes the previous version of the reports they update, and the
+    whole is written as the table's next version.  Versions without a readable
+    update time go to the table ``undated`` inside that folder.
+    """
+    exports = read_table(spark, data_dir, "incidents").select(*ops.INCIDENT_COLUMNS)
+    table = history_dir or output_folder(spark, "incident_report_history", None)
+    sinks.write_table_version(ops.undated_versions(exports), f"{table}/undated")
+    try:
+        exports = sinks.read_latest_version(spark, table).select(*ops.INCIDENT_COLUMNS).unionByName(exports)
+    except AnalysisException:
+        pass
+    return spark.read.parquet(sinks.write_table_version(ops.report_history(exports), table))
+
+
 # ------------------------------------------------------- calendar profiles
 
 INCIDENT_CALENDAR_FEATURES_SQL = f"""
@@ -199,6 +226,11 @@ FROM ({WEEKLY_BEAT_COUNTS_SQL}) c
 WINDOW w AS (PARTITION BY beat ORDER BY week_year, week)
 """
 
+BEAT_WEEKLY_PROFILE_SQL = f"""
+SELECT beat, count(*) AS n_weeks, CAST(sum(n) AS BIGINT) AS n_reports, sum(n) / count(*) AS avg_reports
+FROM ({WEEKLY_BEAT_COUNTS_SQL}) w GROUP BY beat
+"""
+
 MONTHLY_RATES_LONG_SQL = """
 SELECT year, m.month, CAST(CASE m.month
   WHEN 1 THEN jan WHEN 2 THEN feb WHEN 3 THEN mar WHEN 4 THEN apr WHEN 5 THEN may WHEN 6 THEN jun
@@ -224,6 +256,11 @@ def weekly_beat_counts(spark: SparkSession, data_dir: str, current_dir: str | No
     return ops.weekly_counts(current_with_ts(spark, data_dir, ["beat"], current_dir))
 
 
+def beat_weekly_profile(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+    """Average weekly reports of each beat over the weeks in which it has any."""
+    return ops.weekly_profile(weekly_beat_counts(spark, data_dir, current_dir))
+
+
 def weekly_beat_lags(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
     """Weekly beat counts with the counts 1-5 and 10 rows earlier."""
     return ops.lag_features(weekly_beat_counts(spark, data_dir, current_dir))

@@ -69,6 +69,20 @@ def parse_mail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_mail_fields(read_table(spark, data_dir, "mail_files"))
 
 
+MAIL_CONTACTS_SQL = f"""
+SELECT sender, recipient, count(DISTINCT message) AS n_messages
+FROM (SELECT CASE WHEN coalesce(message_id, '') = '' THEN 'file ' || path ELSE 'id ' || message_id END AS message,
+             lower(trim(sender_address)) AS sender, lower(trim(unnest(string_split(send_to, ',')))) AS recipient
+      FROM ({PARSE_MAIL_FIELDS_SQL}) m) r
+WHERE sender <> '' AND recipient <> '' GROUP BY sender, recipient
+"""
+
+
+def mail_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct messages from each sender to each recipient."""
+    return ops.mail_contacts(parse_mail_fields(spark, data_dir))
+
+
 def assign_mail_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free numeric row keys ordered by owner, then path."""
     return ops.assign_row_keys(parse_mail_fields(spark, data_dir).select("path", "owner"))

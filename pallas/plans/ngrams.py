@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pallas.operators import ngrams as ops
 from pallas.plans._io import output_folder
+from pallas.plans.ratings import load_delimited_table
+from pallas.plans.sql_snippets import JAVA_TRIM
 from pallas.sources import sinks
 from pallas.sources.tables import read_table
 from pallas.sources.text import parse_ngram_lines
@@ -38,6 +40,29 @@ FROM ({TAGGED_NGRAMS_SQL}) t GROUP BY year, needle
 VOLUME_STDDEV_SQL = f"SELECT stddev_pop(volumes) AS stddev FROM ({NGRAM_RECORDS_SQL}) r"
 
 
+NGRAM_SCHEMA = "ngram string, year int, occurrences bigint, volumes bigint"
+
+_NUMBERS = [JAVA_TRIM.format(x=f"f[{i}]") for i in (2, 3, 4)]
+
+NGRAM_TABLE_SQL = f"""
+SELECT f[1] AS ngram,
+       CASE WHEN regexp_full_match({_NUMBERS[0]}, '-?[0-9]+') THEN TRY_CAST({_NUMBERS[0]} AS INTEGER) END AS year,
+       {_INT.format(x=_NUMBERS[1])} AS occurrences, {_INT.format(x=_NUMBERS[2])} AS volumes
+FROM (SELECT string_split(line, chr(9)) AS f
+      FROM (SELECT line FROM unigram_lines UNION ALL SELECT line FROM bigram_lines) l) s
+"""
+
+
+def load_ngram_table(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                     schema: str = NGRAM_SCHEMA, sep: str = "\t") -> DataFrame:
+    """Append the lines of both corpora to one typed table, created if absent.
+
+    Fields are split at every ``sep`` and typed by ``schema``; a field that
+    doesn't fit its type is null.  Loading again repeats the rows."""
+    lines = read_table(spark, data_dir, "unigram_lines").unionByName(read_table(spark, data_dir, "bigram_lines"))
+    return load_delimited_table(spark, lines, table_dir or output_folder(spark, "ngram_table", None), schema, sep=sep)
+
+
 def ngram_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both corpora as one table of ``corpus, tokens, year, occurrences, volumes``."""
     return ops.union_ngrams(

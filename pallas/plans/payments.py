@@ -39,6 +39,13 @@ SELECT f.src, f.dst, f.first_ts, r.first_ts AS reverse_first_ts
 FROM f JOIN f r ON f.src = r.dst AND f.dst = r.src
 """
 
+RECIPROCAL_PAYMENT_GROUPS_SQL = f"""
+WITH RECURSIVE pairs AS (SELECT src, dst FROM ({RECIPROCAL_EDGES_SQL}) e),
+reached AS (SELECT src AS node, src AS other FROM pairs
+            UNION SELECT r.node, p.dst FROM reached r JOIN pairs p ON p.src = r.other)
+SELECT node, min(other) AS group_id, count(*) AS n_members FROM reached GROUP BY node
+"""
+
 RECIPROCITY_OVERALL_SQL = f"""
 SELECT rc / 2.0 AS reciprocal, tot / 2.0 AS total,
        CASE WHEN tot = 0 THEN 0.0 ELSE (rc / 2.0) / (tot / 2.0) END AS ratio,
@@ -103,6 +110,16 @@ def reciprocal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.reciprocal_edges(edges(spark, data_dir))
 
 
+def reciprocal_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of users linked, directly or through others, by payments both ways."""
+    return g.reciprocal_groups(edges(spark, data_dir))
+
+
+def payment_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Importance of every user: users paid by important users score high."""
+    return g.influence(edges(spark, data_dir), damping)
+
+
 def reciprocity_overall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Share of reciprocal relationships over all payments; the percentage
     is also written as a one-line text report."""

@@ -15,16 +15,16 @@ from pallas.sources.text import parse_delimited, parse_rating_lines
 RATINGS_SCHEMA = "user_id int, movie_id int, rating int, rated_at timestamp_ntz"
 
 
-def _parser(schema: str, parser):
-    """The given parser, or the one for the schema: tab-separated fields, typed
-    as declared; ratings keep their time as epoch seconds."""
+def _parser(schema: str, parser, sep: str = "\t"):
+    """The given parser, or the one for the schema: fields between separators,
+    typed as declared; ratings keep their time as epoch seconds."""
     if parser or schema == RATINGS_SCHEMA:
         return parser or parse_rating_lines
-    return lambda lines: parse_delimited(lines, schema)
+    return lambda lines: parse_delimited(lines, schema, sep)
 
 
 def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str,
-                         schema: str = RATINGS_SCHEMA, parser=None) -> DataFrame:
+                         schema: str = RATINGS_SCHEMA, parser=None, sep: str = "\t") -> DataFrame:
     """Create a typed table at ``table_dir`` if absent, then append the
     parsed lines to it.  Every load appends: loading the same file twice
     doubles its rows.  Returns the table as it is after the load."""
@@ -32,7 +32,7 @@ def load_delimited_table(spark: SparkSession, lines: DataFrame, table_dir: str,
         spark.read.parquet(table_dir).schema
     except AnalysisException:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
-    _parser(schema, parser)(lines).write.mode("append").parquet(table_dir)
+    _parser(schema, parser, sep)(lines).write.mode("append").parquet(table_dir)
     return spark.read.schema(schema).parquet(table_dir)
 
 
@@ -107,3 +107,9 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str, user: int = 220,
     except AnalysisException:
         table = load_ratings_table(spark, data_dir, table_dir)
     return ops.recommend_unseen(table, user, k)
+
+
+def personal_movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten unseen movies for every user, ranked by the rating this user is
+    predicted to give."""
+    return ops.personal_recommendations(ratings(spark, data_dir), k)

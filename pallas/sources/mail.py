@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.sources.tables import MAX_FILE_AGE
+from pallas.sources.text import MAX_FILE_AGE
 
 
 def _with_path(df: DataFrame) -> DataFrame:

@@ -1,13 +1,23 @@
-"""Parquet tables in a data folder, read as batches or as streams."""
+"""Tables in a data folder, read as batches or as streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
+from pallas.sources.csv import read_csv
+from pallas.sources.mail import read_mailboxes
+from pallas.sources.text import MAX_FILE_AGE, read_lines
 
-# How old (by modification time, relative to the newest file seen) a newly
-# listed file may be and still be read by a stream: effectively unlimited.
-MAX_FILE_AGE = "36500d"
+#: Columns of the tables that may also arrive as CSV files with a header row.
+CSV_SCHEMAS = {
+    "incidents": "id bigint, case_number string, date string, block string, iucr string, primary_type string, "
+    "description string, location_description string, arrest boolean, domestic boolean, beat string, district int, "
+    "ward int, community_area int, fbi_code string, x_coordinate double, y_coordinate double, year int, "
+    "updated_on string, latitude double, longitude double, location string",
+    "monthly_rates": "year int, jan double, feb double, mar double, apr double, may double, jun double, "
+    "jul double, aug double, sep double, oct double, nov double, dec double",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,8 +25,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` as a DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table ``<data_dir>/<name>.parquet`` as a DataFrame.
+
+    Where there is none, raw files are read instead: CSV files at ``<name>.csv``
+    for the tables in :data:`CSV_SCHEMAS`, one message per file below the folder
+    ``mail_files``, and for tables of lines the text files at ``<name>.txt``.
+    Each path can be a file or a folder of files.
+    """
+    raw = f"{data_dir.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if name in CSV_SCHEMAS:
+            return read_csv(spark, f"{raw}.csv", CSV_SCHEMAS[name])
+        if name == "mail_files":
+            return read_mailboxes(spark, raw)
+        if name.endswith("_lines"):
+            return read_lines(spark, f"{raw}.txt")
+        raise
 
 
 def stream_table(

@@ -3,7 +3,8 @@
 Each parser takes a DataFrame with one text record per row (column ``line``),
 so it works the same on ``spark.read.text`` output, on a Parquet table of
 lines and on a stream of lines.  Malformed fields become null; no parser
-drops or fails on a row.
+drops or fails on a row.  ``keep`` names input columns that stay beside the
+parsed ones.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ from pyspark.sql import functions as F
 
 from pallas.functions.text import field, java_trim, plain_double, plain_int, split_fields
 
+# How old (by modification time, relative to the newest file seen) a newly
+# listed file may be and still be read by a stream: effectively unlimited.
+MAX_FILE_AGE = "36500d"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a DataFrame of ``line`` strings (one row per line)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Text files as a DataFrame of ``line`` strings (one row per line).
+
+    Only LF ends a line; a carriage return before it stays in the text."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,9 +34,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     Files are picked up whatever their modification time (the file source's
     age limit is set far out), so a late delivery of old files still counts.
     """
-    from pallas.sources.tables import MAX_FILE_AGE
-
-    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).withColumnRenamed("value", "line")
@@ -76,10 +81,10 @@ def _fixed_value(line: Column, f: FixedField) -> Column:
     return value
 
 
-def parse_fixed_width(lines: DataFrame, layout=WEATHER_LAYOUT, line_col: str = "line") -> DataFrame:
+def parse_fixed_width(lines: DataFrame, layout=WEATHER_LAYOUT, line_col: str = "line", keep=()) -> DataFrame:
     """One typed row per line, by an explicit (name, position, type) layout."""
     line = F.col(line_col)
-    return lines.select(*[_fixed_value(line, f).alias(f.name) for f in layout])
+    return lines.select(*keep, *[_fixed_value(line, f).alias(f.name) for f in layout])
 
 
 # --------------------------------------------------------------------------
@@ -128,7 +133,7 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
-def parse_positional(lines: DataFrame, layout, sep: str = ",", line_col: str = "line") -> DataFrame:
+def parse_positional(lines: DataFrame, layout, sep: str = ",", line_col: str = "line", keep=()) -> DataFrame:
     """One row per line with the named fields of a positional layout."""
     parts = split_fields(F.col(line_col), sep)
     cols = []
@@ -137,18 +142,19 @@ def parse_positional(lines: DataFrame, layout, sep: str = ",", line_col: str = "
         if f.trim:
             value = java_trim(value)
         cols.append(_typed(value, f.kind).alias(f.name))
-    return lines.select(*cols)
+    return lines.select(*keep, *cols)
 
 
 # --------------------------------------------------------------------------
 # N-gram counts
 # --------------------------------------------------------------------------
 
-def parse_ngram_lines(lines: DataFrame, n: int, corpus: str, line_col: str = "line") -> DataFrame:
+def parse_ngram_lines(lines: DataFrame, n: int, corpus: str, line_col: str = "line", keep=()) -> DataFrame:
     """Whitespace-separated n-gram counts: ``n`` tokens, then year (kept as
     text), occurrences and volumes (null unless a plain integer)."""
     parts = F.split(F.col(line_col), r"\s+", -1)
     return lines.select(
+        *keep,
         F.lit(corpus).alias("corpus"),
         F.slice(parts, 1, n).alias("tokens"),
         F.get(parts, n).alias("year"),
@@ -161,7 +167,7 @@ def parse_ngram_lines(lines: DataFrame, n: int, corpus: str, line_col: str = "li
 # Tab-separated ratings
 # --------------------------------------------------------------------------
 
-def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_rating_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
     """``user<TAB>movie<TAB>rating<TAB>epoch-seconds`` into a typed row.
 
     Fields are trimmed (a trailing carriage return goes); a missing or
@@ -174,6 +180,7 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         return plain_int(java_trim(F.get(parts, i)), dtype)
 
     return lines.select(
+        *keep,
         f(0, "int").alias("user_id"),
         f(1, "int").alias("movie_id"),
         f(2, "int").alias("rating"),
@@ -193,19 +200,21 @@ def _epoch_to_ntz(seconds: Column) -> Column:
 
 def parse_delimited(lines: DataFrame, schema: str, sep: str = "\t", line_col: str = "line") -> DataFrame:
     """Split each line on ``sep`` and type the fields by a declared schema
-    (DDL such as ``"a int, b string"``).  Fields are trimmed; integers must
-    be plain integers and other types must cast cleanly, else the field is
-    null.  Missing fields are null and extra fields are ignored."""
+    (DDL such as ``"a int, b string"``).  Text stays as it is.  Other fields are
+    trimmed; integers must be plain integers in the range of their type and
+    other types must cast cleanly, else the field is null.  Missing fields are
+    null and extra fields are ignored."""
     struct = lines.sparkSession.createDataFrame([], schema).schema
     parts = F.split(F.col(line_col), "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep, -1)
     cols = []
     for i, f in enumerate(struct.fields):
-        raw = java_trim(F.get(parts, i))
+        text = F.get(parts, i)
+        raw = java_trim(text)
         dtype = f.dataType.simpleString()
         if dtype in ("int", "bigint", "smallint", "tinyint"):
             value = plain_int(raw, dtype)
         elif dtype == "string":
-            value = raw
+            value = text
         else:
             value = raw.try_cast(dtype)
         cols.append(value.alias(f.name))

@@ -97,7 +97,7 @@ def test_typed_delimited_lines(spark):
     # Made-up rows: a good one, a short one, one with a non-numeric field.
     lines = spark.createDataFrame([("1\t2.5\tx\r",), ("7",), ("a\tb\tc\td",)], "line string")
     rows = parse_delimited(lines, "n int, v double, s string").collect()
-    assert tuple(rows[0]) == (1, 2.5, "x")
+    assert tuple(rows[0]) == (1, 2.5, "x\r")
     assert tuple(rows[1]) == (7, None, None)
     assert tuple(rows[2]) == (None, None, "c")
 
