@@ -106,7 +106,7 @@ def reciprocal_groups(edges: DataFrame) -> DataFrame:
     return grouped.join(sizes, "group_id").select("node", "group_id", "n_members")
 
 
-def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.003) -> DataFrame:
     """PageRank of every node with an edge: rows (node, score), which add up to 1.
 
     Repeated edges count once.  A node without leaving edges passes its score to

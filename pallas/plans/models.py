@@ -3,6 +3,7 @@ and approximate frequent items and degrees."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +52,23 @@ def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(payment_plans.memo_features_standardized(spark, data_dir))
 
 
-def memo_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def save_memo_model(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> str:
+    """Fit the memo clusters once and save the model; returns its folder.  The
+    jobs below take it as ``model_dir``, so that they speak of the same clusters."""
+    out = output_folder(spark, "memo_model", out_dir)
+    clustering.fit_kmeans(_standardized(spark, data_dir), _Z, k).save(out)
+    return out
+
+
+def memo_clusters(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Cluster number (1..k) of every memo by its standardized style features."""
-    return clustering.cluster_memos(_standardized(spark, data_dir), _Z, k, keep=["story_id"])
+    model = KMeansModel.load(model_dir) if model_dir else None
+    return clustering.cluster_memos(_standardized(spark, data_dir), _Z, k, keep=["story_id"], model=model)
 
 
-def memo_cluster_sizes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def memo_cluster_sizes(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Number of memos in each k-means cluster and its share of all memos."""
-    clusters = memo_clusters(spark, data_dir, k)
+    clusters = memo_clusters(spark, data_dir, k, model_dir)
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_memos"))
     total = sizes.agg(F.sum("n_memos")).scalar()
     return sizes.select("cluster", "n_memos", (F.col("n_memos") / total).alias("share")).orderBy("cluster")
@@ -69,9 +79,10 @@ def memo_elbow_curve(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5, 6)) ->
     return clustering.elbow_curve(_standardized(spark, data_dir), _Z, ks)
 
 
-def memo_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def memo_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Cluster centres of the memo features in standardized units."""
-    return clustering.cluster_profiles(_standardized(spark, data_dir), _Z, k)
+    model = KMeansModel.load(model_dir) if model_dir else None
+    return clustering.cluster_profiles(_standardized(spark, data_dir), _Z, k, model=model)
 
 
 # ------------------------------------------------------------- approximate

@@ -110,3 +110,13 @@ def test_memo_clustering_jobs_run(spark, small_dir):
     sizes = models.memo_cluster_sizes(spark, small_dir).collect()
     assert sum(r.n_memos for r in sizes) == payments.memo_features(spark, small_dir).count()
     assert sum(r.share for r in sizes) == pytest.approx(1.0)
+
+
+def test_saved_model_gives_the_same_clusters_everywhere(spark, small_dir):
+    saved = models.save_memo_model(spark, small_dir, k=3)
+    centres = {(r.cluster, r.feature): r.center for r in models.memo_cluster_profiles(spark, small_dir, 3, saved).collect()}
+    names = sorted({f for _, f in centres})
+    rows = models.memo_clusters(spark, small_dir, 3, saved).join(payments.memo_features_standardized(spark, small_dir), "story_id")
+    for r in rows.orderBy("story_id").limit(200).collect():
+        far = {c: sum((r[f] - centres[c, f]) ** 2 for f in names) for c in (1, 2, 3)}
+        assert far[r.cluster] == min(far.values())
