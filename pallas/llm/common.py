@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pallas.session import run_folder
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder on shared storage and read it back.
-
-    Cuts the lineage and lets several consumers share one computation; the
-    copy survives lost executors.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, or the first of ``base_2``, ``base_3``... that ``df`` lacks

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pallas.llm.common import free_name, materialize, row_key
+from pallas.llm.common import free_name, row_key
+from pallas.session import materialize
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from pallas.llm.common import free_name, materialize, row_key
-from pallas.llm.components import connected_components
+from pallas.llm.common import free_name, row_key
+from pallas.operators.components import connected_components
+from pallas.session import materialize
 
 SEED = 42
 SHINGLE_WORDS = 3

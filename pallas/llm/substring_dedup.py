@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from pallas.llm.common import materialize, row_key
+from pallas.llm.common import row_key
 from pallas.llm.words import Sequence, bounds, hashes
+from pallas.session import materialize
 
 WINDOW = 50
 PHRASE = 10
