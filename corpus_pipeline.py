@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pallas.llm.common import share_package
 from pallas.llm.decontamination import drop_contaminated
 from pallas.llm.language_id import keep_known_languages
 from pallas.llm.secrets import redact_secrets
@@ -55,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; returns the mix."""
+    share_package(spark)
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), f"corpus_{name}")

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import pallas
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session found it,
+    whatever folder the program was started in.  Machines that can't see that
+    folder need the package installed or sent with ``--py-files``."""
+    folder = str(Path(pallas.__file__).resolve().parent.parent)
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if folder not in paths.split(":"):
+        spark.sparkContext.environment["PYTHONPATH"] = f"{folder}:{paths}".rstrip(":")
+
 
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, or the first of ``base_2``, ``base_3``... that ``df`` lacks

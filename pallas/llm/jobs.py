@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from pallas.llm import decontamination, html_extraction, language_id, license_scan, quality_model, quality_rules
 from pallas.llm import secrets, simhash, source_mix, substring_dedup
-from pallas.sources.tables import read_table
+from pallas.llm.common import share_package
+from pallas.sources import tables
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session whose Python workers know this package."""
+    share_package(spark)
+    return tables.read_table(spark, data_dir, name)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

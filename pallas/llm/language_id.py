@@ -206,7 +206,10 @@ def language_predictor(model: LanguageModel, df: DataFrame) -> Callable[[Column]
 
 def identify_languages(documents: DataFrame, folds: int = 4, held_fold: int = 2) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) of every document, learning the
-    languages from the ``lang`` of all folds but ``held_fold``."""
+    languages from the ``lang`` of all folds but ``held_fold``.
+
+    Null texts and texts without a letter are ``und`` with score 0; repeated rows
+    each keep their row."""
     held_out = fold_of(F.col("doc_id"), folds) == held_fold
     model = fit_language_model(documents.where(~held_out))
     predict = language_predictor(model, documents)

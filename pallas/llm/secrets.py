@@ -168,7 +168,9 @@ def span_list(spans: Column) -> Column:
 def secret_report(documents: DataFrame) -> DataFrame:
     """Number and places of the secrets of every document, one row for each:
     doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the list of known
-    secrets), spans (the list of all), n_random."""
+    secrets), spans (the list of all), n_random.
+
+    Null and empty texts hold no secret; repeated rows each keep their row."""
     model = fit_token_model(labelled_tokens(documents))
     found = find_secrets(documents.select("doc_id", "text"), model, "secrets")
 

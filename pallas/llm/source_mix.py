@@ -159,7 +159,10 @@ def choose_copies(documents: DataFrame) -> DataFrame:
 
 def mix_report(documents: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every row of ``documents``:
-    its words, those of its source, its source's target, and the words taken."""
+    its words, those of its source, its source's target, and the words taken.
+
+    Null and empty texts have no words, a null source is a source of its own, and
+    repeated rows each keep their row."""
     rows = choose_copies(documents).select("*", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("nth"))
     whole, rest = F.floor(F.col("copies") / F.col("n_rows")), F.col("copies") % F.col("n_rows")
     own = whole + (F.col("nth") <= rest).cast("bigint")
