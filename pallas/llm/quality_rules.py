@@ -19,12 +19,15 @@ MAX_REPEATED_PERCENT = 50
 #: Rows that a sketch needs before its own quantiles are trusted.
 MIN_GROUP = 200
 SKETCH_SIZE = 800
-#: A value this many quartile distances above the upper quartile is far out.
+#: The limit is this quantile of a group's ordinary documents, plus a margin.
+TAIL = 0.99
+#: A value this many quartile distances above the upper quartile is far out, and
+#: its document not an ordinary one.
 FENCE = 4.0
 
-#: Shares judged by adaptive limits, and the least quartile distance assumed
-#: for each, so that a group of near-equal documents does not drop harmless ones.
-SHARES = {"symbols": 0.02, "duplicate_lines": 0.1, "repeated_words": 0.1, "capitals": 0.04}
+#: Shares judged by adaptive limits: the margin of each, and the least quartile
+#: distance assumed when far-out documents are set aside.
+SHARES = {"symbols": (0.01, 0.02), "duplicate_lines": (0.02, 0.1), "repeated_words": (0.02, 0.1), "capitals": (0.01, 0.04)}
 
 
 def _share(part: str, whole: str) -> Column:
@@ -40,6 +43,21 @@ def _shares() -> dict[str, Column]:
     }
 
 
+def _tail_limit(sketch: Column, margin: float, least_distance: float) -> Column:
+    """The upper tail of what a sketch holds, without the documents far out: where
+    many are spoilt, they would otherwise set the limit that is to catch them."""
+    percentiles = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q / 100) for q in range(101)]))
+
+    def tail(values: Column) -> Column:
+        low, high = F.get(values, F.lit(25)), F.get(values, F.lit(75))
+        fence = high + FENCE * F.greatest(high - low, F.lit(least_distance))
+        ordinary = F.filter(values, lambda v: v <= fence)
+        return F.get(ordinary, F.floor(TAIL * (F.size(ordinary) - 1)).cast("int")) + margin
+
+    # As the one element of an array, the percentiles are read once.
+    return F.get(F.transform(F.array(percentiles), tail), F.lit(0))
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """(lang, source, max_<share>...) from rows with lang, source and the shares."""
     sketches = materialize(
@@ -58,8 +76,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     def limit(share: str) -> Column:
         own = F.when(F.col("n") >= MIN_GROUP, F.col(share))
         sketch = F.coalesce(own, F.when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{share}")), F.col(f"all_{share}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + FENCE * F.greatest(high - low, F.lit(SHARES[share]))
+        return _tail_limit(sketch, *SHARES[share])
 
     return (
         sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("any_lang")))
