@@ -2,8 +2,8 @@
 
 A fixed cutoff that suits English news drops good German tables.  Here every
 language and source gets its own limits, taken from quantile sketches of its
-documents.  Sketches merge, so a source with few documents borrows from the
-sketch of its language, and a small language from that of the whole corpus.
+documents.  Sketches merge, so a source with few documents leans on the sketch
+of its language, and a small language on that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pallas.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Rows that a sketch needs before its own quantiles are trusted.
-MIN_GROUP = 200
+#: A group of so many documents has half a say in its limits; larger ones have more.
+HALF_TRUST = 200
 SKETCH_SIZE = 800
 #: The limit is this quantile of a group's ordinary documents, plus a margin.
 TAIL = 0.99
@@ -74,9 +74,11 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     overall = sketches.agg(*merged("all"))
 
     def limit(share: str) -> Column:
-        own = F.when(F.col("n") >= MIN_GROUP, F.col(share))
-        sketch = F.coalesce(own, F.when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{share}")), F.col(f"all_{share}"))
-        return _tail_limit(sketch, *SHARES[share])
+        blend = _tail_limit(F.col(f"all_{share}"), *SHARES[share])
+        for size, sketch in (("lang_n", f"lang_{share}"), ("n", share)):
+            trust = F.col(size) / (F.col(size) + HALF_TRUST)
+            blend = trust * _tail_limit(F.col(sketch), *SHARES[share]) + (1 - trust) * blend
+        return blend
 
     return (
         sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("any_lang")))
