@@ -39,6 +39,15 @@ BESIDE_WORDS = set(
     "sharing social widget toolbar pagination pager tags copyright legal disclaimer complementary contentinfo search hidden".split()
 )
 MAIN_WORDS = set("article post entry story content main body text".split())
+#: Names with these words tell of a page's layout: has-sidebar, content-sidebar-wrap.
+STATE_WORDS, WRAP_WORDS = set("has with without no".split()), set("wrap wrapper container layout".split())
+
+
+def _speaks_against(name: str) -> bool:
+    """Whether a whole class name, id or role stands for something beside an article."""
+    words = set(re.findall(r"[a-z]+", name))
+    layout = words & STATE_WORDS or words & WRAP_WORDS and words & MAIN_WORDS
+    return bool(words & BESIDE_WORDS) and not layout
 
 
 @dataclass
@@ -50,6 +59,8 @@ class Block:
     inside: bool
     heading: bool
     main: bool  # marked as main text in a labelled page
+    names: int  # elements around it whose names speak against an article
+    article: bool  # in an article or main element, and in nothing that can't hold the page's own
 
 
 @dataclass
@@ -58,6 +69,9 @@ class _Open:
     beside: bool
     inside: bool
     main: bool
+    names: int = 0
+    article: bool = False
+    apart: bool = False  # by element or hidden, not by name
 
 
 @dataclass
@@ -95,14 +109,18 @@ class _Blocks(HTMLParser):
 
     def open(self, tag: str, attrs: dict[str, str | None]) -> None:
         around = self.stack[-1] if self.stack else _Open("", False, False, False)
-        named = set(re.findall(r"[a-z]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()))
+        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
+        named = set(re.findall(r"[a-z]+", names))
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        beside = tag in BESIDE_TAGS or hidden or tag not in ("body", "article", "main") and bool(named & BESIDE_WORDS)
+        apart = tag in BESIDE_TAGS - {"form"} or hidden  # some sites put the whole page into a form
+        beside = apart or tag == "form" or tag not in ("body", "article", "main") and any(map(_speaks_against, names.split()))
         if tag == "header":  # that of an article holds its title
-            beside = not around.inside
+            beside = apart = not around.inside
         inside = tag in ("article", "main") or bool(named & MAIN_WORDS) and tag != "body"
         main = "data-main" in attrs or around.main and "data-beside" not in attrs
-        self.stack.append(_Open(tag, around.beside or beside, around.inside or inside, main))
+        apart = around.apart or apart
+        article = (around.article or tag in ("article", "main")) and not apart
+        self.stack.append(_Open(tag, around.beside or beside, around.inside or inside, main, around.names + beside, article, apart))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in UNSEEN:
@@ -133,7 +151,10 @@ class _Blocks(HTMLParser):
             around = self.stack[-1] if self.stack else _Open("", False, False, False)
             words = text.count(" ") + 1
             self.blocks.append(
-                Block(text, words, min(self.linked, words), around.beside, around.inside, self.heading, around.main)
+                Block(
+                    text, words, min(self.linked, words), around.beside, around.inside, self.heading, around.main,
+                    around.names, around.article,
+                )
             )
         self.parts, self.linked, self.heading = [], 0, False
 
@@ -143,9 +164,24 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    _free_wrapped_article(parser.blocks)
     return parser.blocks
 
 
+def _free_wrapped_article(blocks: list[Block]) -> None:
+    """Where the only article of a page lies in an element named for something
+    beside it, that name is wrong.  Comments and teasers are often article
+    elements too, so the outermost count, and only if they outweigh the rest."""
+    held = [b for b in blocks if b.article]
+    if not held or any(b.inside and not b.beside for b in blocks):
+        return
+    outermost = min(b.names for b in held)
+    own = [b for b in held if b.names == outermost]
+    if sum(b.words - b.linked for b in own) > sum(b.words - b.linked for b in blocks if not b.beside):
+        for b in own:
+            b.beside = False
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row for each block: words and link density of the block, the one
     before and the one after, then what markup and position say."""
@@ -204,6 +240,10 @@ LABELLED_PAGES = (
     "<div class=cookie-notice>{35}</div><nav>{5*}</nav><article data-main><h1>{5}</h1><p>{2}</article><section class=comments><p>{45}<p>{12}<p>{60}"
     "</section><form><p>{8}</form><footer>{15}</footer>",
     "<article data-main><h1>{4}</h1><p>{25}<div class=share data-beside>{3*}</div><p>{33}<section id=comments data-beside><h2>{2}</h2><p>{28}</section></article>",
+    # in wrappers whose names speak of what else they hold
+    "<div class=content-sidebar-wrap><main data-main><h1>{5}</h1><p>{42}<p>{8}<p>{66}</main><aside><p>{24}<p>{5*}</aside></div><footer>{9}</footer>",
+    "<div class='page has-sidebar'><article data-main><h1>{6}</h1><p>{38}<p>{71}</article><div class=sidebar><p>{19}<p>{6*}</div></div>",
+    "<div class=sidebar-right><article data-main><h1>{7}</h1><p>{52}<p>{11}</article><div id=comments><article><p>{33}</article></div></div>",
     # marked up by class names
     "<div id=header>{4}</div><div class=menu>{6*}</div><div class=content data-main><h1>{7}</h1><p>{48}<p>{5}<p>{80}</div><div class=sidebar><p>{22}<p>{9*}"
     "</div><div id=footer>{14}</div>",
