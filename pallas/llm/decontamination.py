@@ -6,11 +6,14 @@ longer than items, so the search is for containment.  Items are partitioned by
 size, and each is represented by its smallest shingle hashes, as many as the
 upper size of its partition calls for: a document that holds 80 % of the
 shingles can't miss all of them.  Documents that hold one are candidates and are
-checked against the whole item.  All of it is column expressions and joins.
+checked against the whole item.  Items of fewer than five words are searched by
+their whole word sequence.  All of it is column expressions and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,27 @@ LEAST_PERCENT = 80
 BROADCAST_ROWS = 1_000_000
 
 
-def word_shingles(text: Column) -> Column:
-    """Hashes of all five-word shingles; words are runs of letters and digits, in
-    lower case.  Texts with fewer words have none, null texts too."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+#: Scripts written without spaces; each of their letters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[\p{{L}}\p{{N}}&&[{UNSPACED}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+
+
+def split_words(text: Column) -> Column:
+    """Runs of letters and digits in lower case; none for null texts."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+
+
+def word_shingles(text: Column, lengths: Iterable[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of all shingles of the given numbers of words.  Texts with fewer
+    words have none, null texts too."""
 
-    def hashed(w: Column) -> Column:
-        last = F.size(w) - SHINGLE_WORDS
+    def of_length(w: Column, n: int) -> Column:
+        last = F.size(w) - n
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
 
     # As the one element of an array, the words are split once, not for every shingle.
-    return F.get(F.transform(F.array(words), hashed), F.lit(0))
+    return F.get(F.transform(F.array(split_words(text)), lambda w: F.concat(*[of_length(w, n) for n in lengths])), F.lit(0))
 
 
 def _signatures(items: DataFrame) -> DataFrame:
@@ -55,22 +67,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.  ``row``
     is :func:`pallas.llm.common.row_key` of the document.  Items under five
-    words say too little and match nothing.  Repeated rows give one result.
+    words match where all their words follow each other; items without a word
+    match nothing.  Repeated rows give one result.
     """
-    shingles = F.array_distinct(word_shingles(F.col("text")))
-    items = benchmark.select("item_id", row_key(F.col("item_id"), F.col("text")).alias("item"), shingles.alias("shingles"))
-    items = materialize(items.where(F.size("shingles") > 0), "benchmark_items")
+    n_words = F.least(F.size(split_words(F.col("text"))), F.lit(SHINGLE_WORDS))
+    shingles = F.lit(None)
+    for n in range(1, SHINGLE_WORDS + 1):
+        shingles = F.when(F.col("length") == n, F.array_distinct(word_shingles(F.col("text"), [n]))).otherwise(shingles)
+    items = benchmark.select("item_id", "text", n_words.alias("length")).where("length > 0")
+    items = items.select("item_id", "length", row_key(F.col("item_id"), F.col("text")).alias("item"), shingles.alias("shingles"))
+    items = materialize(items, "benchmark_items")
+    # Five at most; documents are cut only into shingles as long as some item's.
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [SHINGLE_WORDS]
     signatures = materialize(_signatures(items), "benchmark_signatures")
     small = signatures.count() <= BROADCAST_ROWS
     documents = documents.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("row"))
-    hashed = documents.select("row", F.explode(word_shingles(F.col("text"))).alias("hash"))
+    hashed = documents.select("row", F.explode(word_shingles(F.col("text"), lengths)).alias("hash"))
     candidates = hashed.join(F.broadcast(signatures) if small else signatures, "hash").select("row", "item")
     candidates = materialize(candidates.distinct(), "benchmark_candidates")
 
     held, whole = F.size(F.array_intersect("shingles", "own")), F.size("shingles")
     return (
         documents.join(candidates, "row")
-        .select("row", "doc_id", "item", word_shingles(F.col("text")).alias("own"))
+        .select("row", "doc_id", "item", word_shingles(F.col("text"), lengths).alias("own"))
         .join(items, "item")
         .select("row", "doc_id", "item_id", held.alias("held"), whole.alias("whole"))
         .where(F.col("held") * 100 >= F.col("whole") * LEAST_PERCENT)
