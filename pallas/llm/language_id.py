@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from pallas.llm.common import fold_of
 
@@ -29,6 +29,9 @@ UNKNOWN = "und"
 # One step size, its decay, and the two penalties of FTRL-proximal.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.02
 EPOCHS = 3
+#: A text is in none of the languages if its evidence for the best one is below
+#: this share of the least that a rightly identified text set aside has.
+LEAST_EVIDENCE = 0.5
 
 
 @cache
@@ -73,6 +76,7 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    least_evidence: float = -np.inf
 
     def predict(self, text: str | None) -> tuple[str, float]:
         grams = features_of(text) if text else None
@@ -83,6 +87,22 @@ class LanguageModel:
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
+    def knows(self, text: str | None) -> bool:
+        """Whether a text is in one of the languages.  Scores can't tell, as they
+        only weigh the languages against each other.  A model without languages
+        takes every text with a letter."""
+        grams = features_of(text) if text else None
+        if grams is None or not self.languages:
+            return grams is not None
+        at, counts = _counted(grams)
+        return _evidence(_weighted(at, counts, self.idf) @ self.weights[at], len(at)) >= self.least_evidence
+
+
+def _evidence(logits: np.ndarray, features: int) -> float:
+    """What speaks for the best language, whatever the length of the text: with
+    weights scaled to length one, logits grow with the root of the features."""
+    return float(logits.max() / np.sqrt(features))
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -182,7 +202,10 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     weights = _fit_weights([r for i, r in enumerate(rows) if i % 5], len(languages))
     aside = rows[::5]
     logits = np.array([values @ weights[at] for at, values, _ in aside]).reshape(-1, len(languages))
-    return LanguageModel(languages, idf, weights, _fit_temperature(logits, np.array([r[2] for r in aside], int)))
+    labels = np.array([r[2] for r in aside], int)
+    right = [_evidence(x, len(r[0])) for x, r in zip(logits, aside) if x.argmax() == r[2]]
+    least = LEAST_EVIDENCE * min(right) if right else -np.inf
+    return LanguageModel(languages, idf, weights, _fit_temperature(logits, labels), least)
 
 
 _PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
@@ -218,9 +241,14 @@ def identify_languages(documents: DataFrame, folds: int = 4, held_fold: int = 2)
     )
 
 
-def keep_known_languages(documents: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter, and
-    those whose best language scores below ``min_score``.  Columns stay as they are."""
-    predict = language_predictor(fit_language_model(documents), documents)
-    found = predict(documents["text"])
-    return documents.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """Drop documents without a letter and those in none of the languages that the
+    ``lang`` column names, such as random letters.  Where it names none, all
+    documents with a letter stay.  Columns stay as they are."""
+    shared = documents.sparkSession.sparkContext.broadcast(fit_language_model(documents))
+
+    @F.arrow_udf(BooleanType())
+    def known(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.knows(t) for t in texts.to_pylist()], pa.bool_())
+
+    return documents.where(known(documents["text"]))
