@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from pallas.operators import graph

@@ -1,7 +1,7 @@
 """Incident jobs against SQL over the same tables."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from pallas.plans import incidents as plan
 

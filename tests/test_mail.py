@@ -1,7 +1,7 @@
 """Mail jobs against SQL, plus header edge cases."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from pallas.operators import mail as ops
 from pallas.plans import mail as plan

@@ -1,7 +1,7 @@
 """Forecast, clustering and approximate jobs: laws and brute-force checks."""
 
 import pytest
-from conftest import duck
+from comparison import duck
 from pyspark.sql import functions as F
 
 from pallas.operators import clustering
@@ -21,7 +21,7 @@ def test_forecast_beats_the_mean_with_enough_weeks(spark):
     # At the smallest scales nearly every beat-week holds one report, so a
     # rounded forecast has nothing to explain; use the larger tables.
     import os
-    from conftest import data_root
+    from comparison import data_root
     r2 = models.weekly_beat_forecast_r2(spark, os.path.join(data_root(), "sf0.1")).first().r2
     assert r2 > 0
 

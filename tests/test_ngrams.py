@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from pallas.operators import ngrams as ops
 from pallas.plans import ngrams as plan

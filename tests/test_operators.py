@@ -292,7 +292,7 @@ def test_half_year_cutoffs():
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
-    from conftest import assert_same_rows, duck
+    from comparison import assert_same_rows, duck
 
     from pallas.plans import incidents as inc
     from pallas.plans import payments as pay
@@ -312,7 +312,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
 
 
 def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
-    from conftest import assert_same_rows, duck
+    from comparison import assert_same_rows, duck
 
     from pallas.plans import incidents as inc
     from pallas.plans import ratings as rat

@@ -1,7 +1,7 @@
 """Ratings jobs against SQL, and the not-in and load semantics."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from pallas.operators import ratings as ops
 from pallas.plans import ratings as plan

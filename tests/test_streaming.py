@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from pallas.plans import incidents, mail, payments, ratings, records
 from pallas.streaming import jobs
