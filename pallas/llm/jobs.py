@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.llm import decontamination, html_extraction, language_id, license_scan, quality_model, quality_rules
-from pallas.llm import secrets, simhash, source_mix, substring_dedup
+from pallas.llm import decontamination, fill_in_middle, html_extraction, language_id, license_scan, quality_model
+from pallas.llm import quality_rules, secrets, simhash, source_mix, substring_dedup
 from pallas.llm.common import share_package
 from pallas.sources import tables
 
@@ -79,3 +79,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *quality_rules.SHARES, *[f"max_{s}" for s in quality_rules.SHARES],
     )
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged to train filling in its middle, with
+    digests of the result and of the text restored from it."""
+    texts = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
