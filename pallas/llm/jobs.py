@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.llm import decontamination, fill_in_middle, html_extraction, language_id, license_scan, quality_model
-from pallas.llm import quality_rules, secrets, simhash, source_mix, substring_dedup
+from pallas.llm import decontamination, divergence, fill_in_middle, html_extraction, language_id, license_scan
+from pallas.llm import quality_model, quality_rules, secrets, simhash, source_mix, substring_dedup
 from pallas.llm.common import share_package
 from pallas.sources import tables
 
@@ -90,3 +90,9 @@ def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which
+    words set each source apart."""
+    return divergence.source_divergences(read_table(spark, data_dir, "documents"))
