@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pallas.llm import decontamination, divergence, fill_in_middle, html_extraction, language_id, license_scan
-from pallas.llm import quality_model, quality_rules, secrets, simhash, source_mix, substring_dedup
+from pallas.llm import quality_model, quality_rules, secrets, simhash, source_mix, substring_dedup, suffix_dedup
 from pallas.llm.common import share_package
 from pallas.sources import tables
 
@@ -96,3 +96,9 @@ def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the sources of each language differ in their words, and which
     words set each source apart."""
     return divergence.source_divergences(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that every document loses as repeats found anywhere, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -67,6 +67,11 @@ def bounds(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return buf, edges[::2], edges[1::2]
 
 
+def byte_values(raw: bytes) -> np.ndarray:
+    """One 64-bit value for each byte, as input of :class:`Sequence`."""
+    return _BYTE_VALUES[np.frombuffer(raw, np.uint8)]
+
+
 def hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each word."""
     return Sequence(_BYTE_VALUES[buf]).stretches(starts, ends)
