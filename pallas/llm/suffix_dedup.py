@@ -18,9 +18,11 @@ are the suffixes around them sorted one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -84,11 +86,41 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 _COVER = StructType([StructField("names", _LONGS), StructField("contexts", _LONGS)])
 
 
-@F.arrow_udf(_COVER)
-def _cover(texts: pa.Array) -> pa.Array:
-    places = [Places(raw) for raw in texts.cast(pa.binary()).to_pylist()]
-    columns = [_lists([p.names for p in places]), _lists([p.contexts for p in places])]
-    return pa.StructArray.from_arrays(columns, names=_COVER.names)
+def _cover(text: str, bucket: int, buckets: int) -> Column:
+    """Names and contexts of the cover places whose name falls into a bucket."""
+
+    @F.arrow_udf(_COVER)
+    def cover(texts: pa.Array) -> pa.Array:
+        names, contexts = [], []
+        for raw in texts.cast(pa.binary()).to_pylist():
+            places = Places(raw)
+            chosen = places.names % buckets == bucket
+            names.append(places.names[chosen])
+            contexts.append(places.contexts[chosen])
+        return pa.StructArray.from_arrays([_lists(names), _lists(contexts)], names=_COVER.names)
+
+    return cover(text)
+
+
+def _ties(documents: DataFrame, bucket: int, buckets: int) -> DataFrame:
+    """Cover places of one bucket that share their name: rows (row, context,
+    repeated, open).
+
+    ``repeated`` places have the same surroundings as another.  ``open`` ones are
+    next to a place with other surroundings; of places with equal surroundings, the
+    outermost stand for all.
+    """
+    cover = documents.select("row", _cover("text", bucket, buckets).alias("c"))
+    cover = cover.select("row", F.inline(F.arrays_zip("c.names", "c.contexts"))).toDF("row", "name", "context")
+    neighbours = Window.partitionBy("name").orderBy("context")
+    before, after = F.lag("context").over(neighbours), F.lead("context").over(neighbours)
+    ties = cover.select("row", "context", before.alias("before"), after.alias("after"))
+    ties = ties.where("before is not null or after is not null")
+    return ties.selectExpr(
+        "row", "context",
+        "context <=> before or context <=> after as repeated",
+        "coalesce(context != before, false) or coalesce(context != after, false) as open",
+    )
 
 
 @F.arrow_udf(_LONGS)
@@ -130,7 +162,7 @@ def _clean(texts: pa.Array, repeated_contexts: pa.Array, repeated_strings: pa.Ar
     return pa.StructArray.from_arrays(columns, names=_CLEANED.names)
 
 
-def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, buckets: int = 4) -> DataFrame:
     """What stays of each text without repeated strings, one row for each input row.
 
     A byte of the UTF-8 text goes when it lies in 200 bytes that also start at any
@@ -141,23 +173,19 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     texts are not copied) and kept_sha256.
 
     Null, empty and short texts lose nothing.  Every row is a text of its own, also
-    if rows share an id.
+    if rows share an id.  The cover places are sorted in ``buckets`` parts, one after
+    another; more of them take less disk and more time.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     documents = documents.withColumn("row", row_key(F.col("doc_id"), F.col("text")))
 
-    # One bucket of cover places after another, sorted by name and surroundings.
-    cover = documents.select("row", _cover("text").alias("c"))
-    cover = cover.select("row", F.inline(F.arrays_zip("c.names", "c.contexts"))).toDF("row", "name", "context")
-    neighbours = Window.partitionBy("name").orderBy("context")
-    before, after = F.lag("context").over(neighbours), F.lead("context").over(neighbours)
-    ties = cover.select("row", "context", before.alias("before"), after.alias("after"))
-    repeated = F.col("context").eqNullSafe(F.col("before")) | F.col("context").eqNullSafe(F.col("after"))
-    # Of places with equal surroundings, the outermost stand for all.
-    varied = (F.col("context") != F.col("before")) | (F.col("context") != F.col("after"))
-    ties = ties.where("before is not null or after is not null").groupBy("row").agg(
-        F.collect_set(F.when(repeated, F.col("context"))).alias("repeated"),
-        F.collect_set(F.when(varied, F.col("context"))).alias("open"),
+    # One bucket of cover places after another, so that the disk holds one at a time.
+    ties = reduce(
+        DataFrame.unionByName, [materialize(_ties(documents, b, buckets), "suffix_ties") for b in range(buckets)]
+    )
+    ties = ties.groupBy("row").agg(
+        F.collect_set(F.when(F.col("repeated"), F.col("context"))).alias("repeated"),
+        F.collect_set(F.when(F.col("open"), F.col("context"))).alias("open"),
     )
     texts = materialize(documents.join(ties, "row"), "suffix_texts")
 
