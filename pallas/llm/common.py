@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,3 +42,19 @@ def fold_of(doc_id: Column, folds: int) -> Column:
 def row_key(doc_id: Column, text: Column) -> Column:
     """64-bit identity of a document row; rows that agree in id and text share it."""
     return F.xxhash64(doc_id, text)
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let every query in this block drop its shuffle files when it ends, instead
+    of at some later garbage collection.  For steps that write their result."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

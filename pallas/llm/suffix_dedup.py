@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from pallas.llm.common import row_key
+from pallas.llm.common import row_key, shuffles_dropped
 from pallas.llm.words import Sequence, byte_values, mix
 from pallas.session import materialize
 
@@ -162,7 +162,7 @@ def _clean(texts: pa.Array, repeated_contexts: pa.Array, repeated_strings: pa.Ar
     return pa.StructArray.from_arrays(columns, names=_CLEANED.names)
 
 
-def remove_repeated_bytes(documents: DataFrame, buckets: int = 4) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, buckets: int = 2) -> DataFrame:
     """What stays of each text without repeated strings, one row for each input row.
 
     A byte of the UTF-8 text goes when it lies in 200 bytes that also start at any
@@ -179,21 +179,25 @@ def remove_repeated_bytes(documents: DataFrame, buckets: int = 4) -> DataFrame:
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     documents = documents.withColumn("row", row_key(F.col("doc_id"), F.col("text")))
 
-    # One bucket of cover places after another, so that the disk holds one at a time.
-    ties = reduce(
-        DataFrame.unionByName, [materialize(_ties(documents, b, buckets), "suffix_ties") for b in range(buckets)]
-    )
-    ties = ties.groupBy("row").agg(
-        F.collect_set(F.when(F.col("repeated"), F.col("context"))).alias("repeated"),
-        F.collect_set(F.when(F.col("open"), F.col("context"))).alias("open"),
-    )
-    texts = materialize(documents.join(ties, "row"), "suffix_texts")
-
-    # The suffixes at the ends of repeated passages, sorted one by one.
-    suffixes = texts.where(F.size("open") > 0).select("row", F.explode(_suffixes("text", "open")).alias("suffix"))
-    equal = Window.partitionBy("suffix").orderBy("suffix")
-    found = suffixes.select("row", "suffix", F.lag("row").over(equal).alias("before"), F.lead("row").over(equal).alias("after"))
-    found = found.where("before is not null or after is not null").groupBy("row").agg(F.collect_set("suffix").alias("strings"))
+    with shuffles_dropped(documents.sparkSession):
+        # One bucket of cover places after another, so that the disk holds one at a time.
+        ties = reduce(
+            DataFrame.unionByName, [materialize(_ties(documents, b, buckets), "suffix_ties") for b in range(buckets)]
+        )
+        ties = ties.groupBy("row").agg(
+            F.collect_set(F.when(F.col("repeated"), F.col("context"))).alias("repeated"),
+            F.collect_set(F.when(F.col("open"), F.col("context"))).alias("open"),
+        )
+        texts = materialize(documents.join(ties, "row"), "suffix_texts")
+
+        # The suffixes at the ends of repeated passages, sorted one by one.
+        suffixes = texts.where(F.size("open") > 0).select("row", F.explode(_suffixes("text", "open")).alias("suffix"))
+        equal = Window.partitionBy("suffix").orderBy("suffix")
+        found = suffixes.select(
+            "row", "suffix", F.lag("row").over(equal).alias("before"), F.lead("row").over(equal).alias("after")
+        )
+        found = found.where("before is not null or after is not null").groupBy("row")
+        found = materialize(found.agg(F.collect_set("suffix").alias("strings")), "suffix_strings")
     cleaned = (
         texts.join(found, "row", "left")
         .where((F.size("repeated") > 0) | F.col("strings").isNotNull())
