@@ -18,6 +18,7 @@ are the suffixes around them sorted one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -123,15 +124,32 @@ def _ties(documents: DataFrame, bucket: int, buckets: int) -> DataFrame:
     )
 
 
-@F.arrow_udf(_LONGS)
-def _suffixes(texts: pa.Array, open_contexts: pa.Array) -> pa.Array:
-    """Hashes of the strings of WIDTH bytes around the places with open contexts."""
-    found = []
-    for raw, wanted in zip(texts.cast(pa.binary()).to_pylist(), open_contexts):
-        places = Places(raw)
-        chosen = np.isin(places.contexts, wanted.values.to_numpy())
-        found.append(places.string_hashes()[places.strings_around(chosen)])
-    return _lists(found)
+def _suffixes(text: str, open_contexts: str, bucket: int, buckets: int) -> Column:
+    """Hashes of the strings of WIDTH bytes around the places with open contexts,
+    as far as they fall into a bucket."""
+
+    @F.arrow_udf(_LONGS)
+    def suffixes(texts: pa.Array, contexts: pa.Array) -> pa.Array:
+        found = []
+        for raw, wanted in zip(texts.cast(pa.binary()).to_pylist(), contexts):
+            places = Places(raw)
+            chosen = np.isin(places.contexts, wanted.values.to_numpy())
+            strings = places.string_hashes()[places.strings_around(chosen)]
+            found.append(strings[strings % buckets == bucket])
+        return _lists(found)
+
+    return suffixes(text, open_contexts)
+
+
+def _equal_suffixes(texts: DataFrame, bucket: int, buckets: int) -> DataFrame:
+    """Strings of one bucket that start at two places or more, for each text they
+    are in: rows (row, suffix)."""
+    found = texts.where(F.size("open") > 0)
+    found = found.select("row", F.explode(_suffixes("text", "open", bucket, buckets)).alias("suffix"))
+    equal = Window.partitionBy("suffix").orderBy("suffix")
+    before, after = F.lag("row").over(equal), F.lead("row").over(equal)
+    found = found.select("row", "suffix", before.alias("before"), after.alias("after"))
+    return found.where("before is not null or after is not null").select("row", "suffix")
 
 
 _SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
@@ -173,31 +191,25 @@ def remove_repeated_bytes(documents: DataFrame, buckets: int = 2) -> DataFrame:
     texts are not copied) and kept_sha256.
 
     Null, empty and short texts lose nothing.  Every row is a text of its own, also
-    if rows share an id.  The cover places are sorted in ``buckets`` parts, one after
-    another; more of them take less disk and more time.
+    if rows share an id.  Suffixes are sorted in ``buckets`` parts, one after another;
+    more of them take less disk and more time.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     documents = documents.withColumn("row", row_key(F.col("doc_id"), F.col("text")))
 
+    def in_buckets(step: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        """One bucket after another, so that the disk holds the shuffle of one at a time."""
+        parts = [materialize(step(rows, b, buckets), "suffix_bucket") for b in range(buckets)]
+        return reduce(DataFrame.unionByName, parts)
+
     with shuffles_dropped(documents.sparkSession):
-        # One bucket of cover places after another, so that the disk holds one at a time.
-        ties = reduce(
-            DataFrame.unionByName, [materialize(_ties(documents, b, buckets), "suffix_ties") for b in range(buckets)]
-        )
-        ties = ties.groupBy("row").agg(
+        ties = in_buckets(_ties, documents).groupBy("row").agg(
             F.collect_set(F.when(F.col("repeated"), F.col("context"))).alias("repeated"),
             F.collect_set(F.when(F.col("open"), F.col("context"))).alias("open"),
         )
         texts = materialize(documents.join(ties, "row"), "suffix_texts")
-
-        # The suffixes at the ends of repeated passages, sorted one by one.
-        suffixes = texts.where(F.size("open") > 0).select("row", F.explode(_suffixes("text", "open")).alias("suffix"))
-        equal = Window.partitionBy("suffix").orderBy("suffix")
-        found = suffixes.select(
-            "row", "suffix", F.lag("row").over(equal).alias("before"), F.lead("row").over(equal).alias("after")
-        )
-        found = found.where("before is not null or after is not null").groupBy("row")
-        found = materialize(found.agg(F.collect_set("suffix").alias("strings")), "suffix_strings")
+        # At the ends of repeated passages, the suffixes are sorted one by one.
+        found = in_buckets(_equal_suffixes, texts).groupBy("row").agg(F.collect_set("suffix").alias("strings"))
     cleaned = (
         texts.join(found, "row", "left")
         .where((F.size("repeated") > 0) | F.col("strings").isNotNull())
