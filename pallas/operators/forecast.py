@@ -33,11 +33,18 @@ def fit_forest(train: DataFrame, features=FEATURES, trees: int = 100, depth: int
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
+def number_beats(model_rows: DataFrame) -> DataFrame:
+    """Give every beat a number: for one that is none, its leading digits (-1
+    without any), which put it next to the beats of its area."""
+    leading = F.regexp_extract("beat", r"^\s*(\d+)", 1).try_cast("int")
+    return model_rows.withColumn("beat_num", F.coalesce("beat_num", leading, F.lit(-1)))
+
+
 def forecast_counts(model_rows: DataFrame, features=FEATURES, seed: int = 42, **forest_args) -> DataFrame:
     """Train on the training rows and predict the test rows; predictions are
     rounded to whole counts.  Rows with a null feature cannot be scored and
-    are left out."""
-    rows = train_test_split(model_rows.dropna(subset=list(features)), seed=seed)
+    are left out; a beat such as ``12A`` counts as number 12."""
+    rows = train_test_split(number_beats(model_rows).dropna(subset=list(features)), seed=seed)
     model = fit_forest(rows.filter(~F.col("is_test")), features, seed=seed, **forest_args)
     scored = model.transform(rows.filter(F.col("is_test")))
     return scored.select(*KEYS, "label", F.round("prediction").alias("prediction"))

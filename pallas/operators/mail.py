@@ -97,6 +97,15 @@ def assign_row_keys(df: DataFrame, order=("owner", "path"), key: str = "row_key"
     return ordered.withColumn(key, (F.get(offsets, F.col("_pid")) + within + 1).cast("bigint")).drop("_pid", "_mid")
 
 
+def in_key_order(table: DataFrame, n_rows: int, key: str = "row_key", partitions: int | None = None) -> DataFrame:
+    """Rows with keys ``1..n_rows`` in sorted partitions of equal key ranges.  As keys
+    follow the owner, a written table has each owner in few files and row groups,
+    and lookups skip the others."""
+    n = partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.floor((F.col(key) - 1) * n / max(n_rows, 1)).cast("int")
+    return table.repartitionById(n, part).sortWithinPartitions(key)
+
+
 def mail_table(keyed: DataFrame) -> DataFrame:
     """Keyed table: ``row_key``, an ``employee`` family and an ``email`` family."""
     return keyed.select(

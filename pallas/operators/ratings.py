@@ -76,8 +76,10 @@ def personal_recommendations(ratings: DataFrame, k: int = 10, rank: int = 8, see
 
     Needs user_id, movie_id and rating; rows with a null in them are ignored, and
     several ratings of one movie by one user count as their mean.  Matrix
-    factorisation (ALS) learns how far each user departs from their own mean, so a
-    movie with few ratings is predicted close to it.  Returns user_id, rank,
+    factorisation (ALS) learns from ratings that are shifted so that all users have
+    the same mean, the overall one.  As that level stays in, the factors learn how
+    good a movie is for everyone as well as whom it suits, and a user with few or
+    equal ratings gets what most people like.  Returns user_id, rank,
     movie_id and score (the predicted rating), ties by movie_id; a user who has
     rated all but n < k movies gets n rows.
     """
@@ -92,17 +94,20 @@ def personal_recommendations(ratings: DataFrame, k: int = 10, rank: int = 8, see
     # together stay in proportion to the ratings.
     tier = F.ceil(F.log(4.0, F.count(F.lit(1)) + k)).cast("int")
     users = materialize(known.groupBy("user_id").agg(F.avg("rating").alias("mean"), tier.alias("tier")), "recommend_users")
-    departures = known.join(users, "user_id").select("user_id", "movie_id", (F.col("rating") - F.col("mean")).alias("rating"))
-    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, seed=seed).fit(departures)
+    level = known.agg(F.avg("rating")).first()[0]
+    shifted = known.join(users, "user_id").select(
+        "user_id", "movie_id", (F.col("rating") - F.col("mean") + level).alias("rating")
+    )
+    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, seed=seed).fit(shifted)
     best = None
     for row in users.select("tier").distinct().orderBy("tier").collect():  # one row per power of four
         asked = users.filter(F.col("tier") == row["tier"])
         found = model.recommendForUserSubset(asked, min(4 ** row["tier"], n_items))
         best = found if best is None else best.unionByName(found)
-    unrated = best.select("user_id", F.inline("recommendations")).withColumnRenamed("rating", "departure")
+    unrated = best.select("user_id", F.inline("recommendations")).withColumnRenamed("rating", "shifted")
     unrated = unrated.join(known, ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("departure"), "movie_id")
+    order = Window.partitionBy("user_id").orderBy(F.desc("shifted"), "movie_id")
     top = unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return top.join(users, "user_id").select(
-        "user_id", "rank", "movie_id", (F.col("mean") + F.col("departure")).alias("score")
+        "user_id", "rank", "movie_id", (F.col("mean") - level + F.col("shifted")).alias("score")
     )

@@ -98,11 +98,16 @@ def incident_report_history(spark: SparkSession, data_dir: str, history_dir: str
     The exports are added to the history at ``history_dir`` (default: a new one),
     which closes the previous version of the reports they update, and the
     whole is written as the table's next version.  Versions without a readable
-    update time go to the table ``undated`` inside that folder.
+    update time are kept in the table ``undated`` inside that folder.
     """
     exports = read_table(spark, data_dir, "incidents").select(*ops.INCIDENT_COLUMNS)
     table = history_dir or output_folder(spark, "incident_report_history", None)
-    sinks.write_table_version(ops.undated_versions(exports), f"{table}/undated")
+    undated = ops.undated_versions(exports)
+    try:
+        undated = sinks.read_latest_version(spark, f"{table}/undated").unionByName(undated).distinct()
+    except AnalysisException:
+        pass
+    sinks.write_table_version(undated, f"{table}/undated")
     try:
         exports = sinks.read_latest_version(spark, table).select(*ops.INCIDENT_COLUMNS).unionByName(exports)
     except AnalysisException:

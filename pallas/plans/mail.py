@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from pallas.operators import mail as ops
-from pallas.plans._io import output_folder
+from pallas.plans._io import derived_table_folder, output_folder
 from pallas.plans.sql_snippets import JAVA_TRIM
 from pallas.sources.sinks import read_latest_version, write_mail_table
 from pallas.sources.tables import read_table
@@ -89,8 +90,14 @@ def assign_mail_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed mail table, built from the raw files (not written)."""
-    return ops.mail_table(ops.assign_row_keys(parse_mail_fields(spark, data_dir)))
+    """The keyed mail table, built from the raw files (not written), in key order.
+
+    Keys are assigned to owners and paths alone and joined to the parsed mails, so
+    that bodies are neither sorted nor kept for the numbering.
+    """
+    parsed = parse_mail_fields(spark, data_dir)
+    keys = ops.assign_row_keys(parsed.select("path", "owner")).select("path", "row_key")
+    return ops.in_key_order(ops.mail_table(parsed.join(keys, "path")), keys.count())
 
 
 def load_mail_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -103,15 +110,19 @@ def load_mail_table(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def _stored_table(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
-    if table_dir is None:
-        return load_mail_table(spark, data_dir)
-    return read_latest_version(spark, table_dir)
+    """The stored keyed table at ``table_dir`` (default: the one kept for these mail
+    files).  The corpus is only loaded where there is none yet."""
+    table = table_dir or derived_table_folder(read_table(spark, data_dir, "mail_files"), "mail_table")
+    try:
+        return read_latest_version(spark, table)
+    except AnalysisException:
+        return load_mail_table(spark, data_dir, table)
 
 
 def mail_by_owner(spark: SparkSession, data_dir: str, name: str | None = None,
                   table_dir: str | None = None) -> DataFrame:
     """Bodies of one owner's mail from the stored keyed table (loaded first
-    when no table folder is given); by default the owner with the most mail.
+    where there is none); by default the owner with the most mail.
     The owner predicate is pushed into the Parquet scan."""
     return ops.mail_by_owner(_stored_table(spark, data_dir, table_dir), name)
 

@@ -10,7 +10,19 @@ from pallas.operators import graph as g
 from pallas.operators import memos as m
 from pallas.plans._io import output_folder
 from pallas.sources import sinks
-from pallas.sources.tables import read_table
+from pallas.sources.csv import read_quoted_export
+from pallas.sources.tables import PAYMENTS_SCHEMA, read_table
+
+
+def load_payments_export(spark: SparkSession, export_path: str, table_dir: str | None = None) -> DataFrame:
+    """Load raw payment exports into the typed table that all payment jobs read.
+
+    ``export_path`` is a comma-separated file or a folder of them.  The table is
+    written as the newest version of ``table_dir`` (default: a fresh folder).
+    """
+    rows = read_quoted_export(spark, export_path, PAYMENTS_SCHEMA)
+    table = table_dir or output_folder(spark, "payments_table", None)
+    return spark.read.parquet(sinks.write_table_version(rows, table))
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:

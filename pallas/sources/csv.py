@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -34,3 +35,23 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
         cond = F.col(c) == F.lit(c)
         header_row = cond if header_row is None else header_row & cond
     return df.filter(~header_row) if header_row is not None else df
+
+
+def read_quoted_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Typed rows of comma-separated exports whose quoted fields may hold anything.
+
+    Fields in double quotes keep commas, doubled quotes, backslashes, white space
+    and line breaks as they are.  Empty fields become null, and every record that
+    equals the header is dropped, wherever it stands.  As a record can span lines,
+    a file is read by one task: exports should come as many files.
+    """
+    columns = StructType.fromDDL(schema).fields
+    text = StructType([StructField(c.name, StringType()) for c in columns])
+    rows = spark.read.schema(text).options(
+        multiLine="true", escape='"', lineSep="\n", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
+    last = columns[-1].name
+    rows = rows.withColumn(last, F.regexp_replace(last, r"\r\z", ""))  # of files with CRLF line ends
+    names = F.struct(*[F.lit(c.name) for c in columns])
+    rows = rows.filter(~F.struct(*text.names).eqNullSafe(names))
+    return rows.select(*[F.nullif(F.col(c.name), F.lit("")).try_cast(c.dataType).alias(c.name) for c in columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from pallas.sources.csv import read_csv
+from pallas.sources.csv import read_csv, read_quoted_export
 from pallas.sources.mail import read_mailboxes
 from pallas.sources.text import MAX_FILE_AGE, read_lines
 
@@ -19,6 +19,11 @@ CSV_SCHEMAS = {
     "jul double, aug double, sep double, oct double, nov double, dec double",
 }
 
+PAYMENTS_SCHEMA = (
+    "user1 bigint, user2 bigint, transaction_type string, datetime timestamp_ntz, description string, "
+    "is_business boolean, story_id string"
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` as a DataFrame.
 
     Where there is none, raw files are read instead: CSV files at ``<name>.csv``
-    for the tables in :data:`CSV_SCHEMAS`, one message per file below the folder
+    for the tables in :data:`CSV_SCHEMAS` and for ``payments``, one message per file below the folder
     ``mail_files``, and for tables of lines the text files at ``<name>.txt``.
     Each path can be a file or a folder of files.
     """
@@ -40,6 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             raise
         if name in CSV_SCHEMAS:
             return read_csv(spark, f"{raw}.csv", CSV_SCHEMAS[name])
+        if name == "payments":
+            return read_quoted_export(spark, f"{raw}.csv", PAYMENTS_SCHEMA)
         if name == "mail_files":
             return read_mailboxes(spark, raw)
         if name.endswith("_lines"):

@@ -13,6 +13,7 @@ from pallas.operators import incidents as incident_ops
 from pallas.operators import mail as mail_ops
 from pallas.operators import ratings as rating_ops
 from pallas.plans import incidents, line_checks, mail, ngrams, payments, ratings, records
+from pallas.sources import sinks
 from pallas.sources.tables import read_table
 
 WITH_SQL = [
@@ -50,6 +51,8 @@ def test_later_export_closes_the_version_before(spark, tmp_path):
         history = incidents.incident_report_history(spark, str(folder), table)
     found = [(r.id, r.block, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in history.orderBy("id", "valid_from").collect()]
     assert found == [(1, "a", 0, 1), (1, "b", 1, 12), (1, "c", 12, None), (2, "d", 1, None)]
+    # The one version without a readable time is kept beside the history.
+    assert [r.block for r in sinks.read_latest_version(spark, f"{table}/undated").collect()] == ["x"]
 
 
 # contacts
@@ -129,6 +132,18 @@ def test_everyone_gets_unrated_movies(spark, small_dir):
     assert found["movie_id"].map(known.groupby("movie_id")["rating"].mean()).mean() > known["rating"].mean()
 
 
+def test_users_with_one_rating_get_good_movies(spark, small_dir):
+    known = ratings.ratings(spark, small_dir).select("user_id", "movie_id", "rating").na.drop()
+    # Made-up users who rated a single movie, well or badly.
+    new = [(9_000_000 + i, m, r) for i, (m, r) in enumerate([(1, 5), (1, 1), (2, 3), (3, 4)])]
+    rated = known.unionByName(spark.createDataFrame(new, known.schema))
+    found = rating_ops.personal_recommendations(rated).where("user_id >= 9000000")
+    means = known.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    best = {r.user_id: r.mean for r in found.join(means, "movie_id").groupBy("user_id").agg(F.avg("mean").alias("mean")).collect()}
+    overall = known.agg(F.avg("rating")).first()[0]
+    assert len(best) == 4 and min(best.values()) > overall
+
+
 def test_recommendations_follow_taste(spark):
     # Two made-up tastes: even users like even movies, odd users odd ones.
     rows = [(u, m, 5 if (u + m) % 2 == 0 else 1) for u in range(30) for m in range(30) if (u * 7 + m * 3) % 5]
@@ -186,5 +201,22 @@ def test_jobs_read_raw_files(spark, tiny_dir, tmp_path):
     for job in (records.max_temperature_by_year, incidents.arrests_by_hour, incidents.weekly_beat_counts):
         assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, tiny_dir).collect())
     assert [tuple(r) for r in mail.mail_contacts(spark, str(tmp_path)).collect()] == [("a@x", "b@x", 1)]
-    with pytest.raises(Exception, match="payments.parquet"):
-        read_table(spark, str(tmp_path), "payments")
+    with pytest.raises(Exception, match="labels.parquet"):
+        read_table(spark, str(tmp_path), "labels")
+
+
+def test_payment_exports_keep_every_value(spark, tiny_dir, tmp_path):
+    # Made-up memos with everything that means something in such files.
+    header = "user1,user2,transaction_type,datetime,description,is_business,story_id"
+    memos = ['a, b', 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", " \tpadded ", "\u2615 ,\"\n", header, "#x", "NULL"]
+    records = [f'{i},,payment,2015-01-02 03:04:05.00000{i % 10},"{m.replace(chr(34), chr(34) * 2)}",false,s{i}' for i, m in enumerate(memos)]
+    folder = tmp_path / "payments.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes("\n".join([header, *records[:6], header, records[0]]).encode())
+    (folder / "b.csv").write_bytes("\r\n".join([header, *records[6:], ',7,,,"",,', ""]).encode())
+    rows = payments.load_payments_export(spark, str(folder), str(tmp_path / "table")).collect()
+    assert sorted(r.description for r in rows if r.description) == sorted([*memos, memos[0]])
+    assert {r.datetime.microsecond for r in rows if r.datetime} == set(range(10))
+    assert [tuple(r) for r in rows if r.user1 is None] == [(None, 7, None, None, None, None, None)]
+    assert payments.in_degree(spark, str(tmp_path)).count() == 0
+    assert payments.memo_features(spark, str(tmp_path)).count() > len(memos) - 1

@@ -2,6 +2,7 @@
 
 import pytest
 from comparison import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from pallas.operators import mail as ops
 from pallas.plans import mail as plan
@@ -47,3 +48,23 @@ def test_row_keys_are_gap_free_across_partitions(spark):
     assert keys == list(range(1, len(rows) + 1))
     ordered = [(r.owner, r.path) for r in sorted(keyed, key=lambda r: r.row_key)]
     assert ordered == sorted(ordered)
+
+
+def test_lookups_load_the_corpus_once(spark, tiny_dir, tmp_path, monkeypatch):
+    table = str(tmp_path / "mail")
+    first = sorted(plan.mail_by_month(spark, tiny_dir, table_dir=table).collect())
+    for folder in (None, table):
+        plan.mail_by_owner(spark, tiny_dir, table_dir=folder).collect()
+    # From here on there is nothing left to load from.
+    monkeypatch.setattr(plan, "load_mail_table", None)
+    assert sorted(plan.mail_by_month(spark, tiny_dir, table_dir=table).collect()) == first
+    assert sorted(plan.mail_by_month(spark, tiny_dir).collect()) == first
+
+
+def test_owners_lie_together_in_the_stored_table(spark, small_dir, tmp_path):
+    table = plan.load_mail_table(spark, small_dir, str(tmp_path / "mail"))
+    bounds = table.selectExpr("_metadata.file_path as f", "row_key", "employee.name as name").groupBy("f").agg(
+        F.min("row_key").alias("low"), F.max("row_key").alias("high"), F.min("name").alias("a"), F.max("name").alias("z")
+    ).orderBy("low").collect()
+    assert len(bounds) > 1
+    assert all(x.high + 1 == y.low and x.z <= y.a for x, y in zip(bounds, bounds[1:]))

@@ -4,7 +4,7 @@ import pytest
 from comparison import duck
 from pyspark.sql import functions as F
 
-from pallas.operators import clustering
+from pallas.operators import clustering, forecast
 from pallas.plans import incidents, models, payments
 
 
@@ -120,3 +120,13 @@ def test_saved_model_gives_the_same_clusters_everywhere(spark, small_dir):
     for r in rows.orderBy("story_id").limit(200).collect():
         far = {c: sum((r[f] - centres[c, f]) ** 2 for f in names) for c in (1, 2, 3)}
         assert far[r.cluster] == min(far.values())
+
+
+def test_beats_that_are_no_number_get_a_forecast(spark):
+    rows = [(b, 2010 + w // 50, w % 50 + 1, n, float(w % 7 + 10 * n)) for n, b in enumerate(["0113", "12A", "x"]) for w in range(150)]
+    df = spark.createDataFrame(rows, "beat string, week_year int, week int, n int, label double")
+    lags = [F.lit(1.0).alias(c) for c in forecast.FEATURES if c.startswith("lag")]
+    df = df.select("beat", "week_year", "week", "label", F.expr("try_cast(beat as int)").alias("beat_num"), F.lit(5.0).alias("rate"), *lags)
+    found = forecast.forecast_counts(df, trees=5)
+    wanted = forecast.train_test_split(df).where("is_test").groupBy("beat").count()
+    assert sorted(found.groupBy("beat").count().collect()) == sorted(wanted.collect())
