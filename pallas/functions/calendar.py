@@ -30,6 +30,18 @@ def parse_12h_timestamp(col: Column) -> Column:
     )
 
 
+def wall_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970 to a wall-clock time, in any session time zone."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, in any session time zone."""
+    fraction = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint") % 1_000_000
+    return wall_seconds(ts) * 1_000_000 + fraction
+
+
 def iso_week(ts: Column) -> Column:
     """ISO-8601 week number (1-53)."""
     return F.weekofyear(ts)

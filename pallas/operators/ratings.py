@@ -111,3 +111,36 @@ def personal_recommendations(ratings: DataFrame, k: int = 10, rank: int = 8, see
     return top.join(users, "user_id").select(
         "user_id", "rank", "movie_id", (F.col("mean") - level + F.col("shifted")).alias("score")
     )
+
+
+def liked_together(ratings: DataFrame, liked: int = 4, min_users: int = 2, one_in: int = 100) -> DataFrame:
+    """Which movies the same users like: movie_id, other_id, n_both, confidence and lift.
+
+    A user likes a movie whose latest rating (``rated_at``; at the same time the
+    highest) is ``liked`` or more.  Pairs need ``min_users`` users, and one in
+    ``one_in`` of all users who like any movie.  Only movies with that many users themselves can
+    be in a pair.  The others go first, after which a user with very many likes still
+    has no more movies than are that popular, and pairs are counted before they are
+    shuffled.
+    """
+    known = ratings.select("user_id", "movie_id", "rating", "rated_at").na.drop(subset=["user_id", "movie_id", "rating"])
+    latest = known.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("r"))
+    likes = materialize(latest.where(F.col("r.rating") >= liked).select("user_id", "movie_id"), "liked_movies")
+    n_users = likes.select("user_id").distinct().count()
+    enough = max(min_users, -(-n_users // one_in))
+    popular = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
+    mine = materialize(likes.join(popular, "movie_id"), "liked_popular")
+    other = mine.select("user_id", F.col("movie_id").alias("other_id"), F.col("n").alias("n_other"))
+    pairs = mine.join(other, "user_id").where("movie_id < other_id")
+    pairs = pairs.groupBy("movie_id", "other_id", "n", "n_other").agg(F.count(F.lit(1)).alias("n_both"))
+    pairs = pairs.where(F.col("n_both") >= enough)
+    there = F.struct("movie_id", "other_id", "n", "n_other")
+    back = F.struct(
+        F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"),
+        F.col("n_other").alias("n"), F.col("n").alias("n_other"),
+    )
+    return pairs.select("n_both", F.inline(F.array(there, back))).select(
+        "movie_id", "other_id", "n_both",
+        (F.col("n_both") / F.col("n")).alias("confidence"),
+        (F.col("n_both") * F.lit(float(n_users)) / (F.col("n") * F.col("n_other"))).alias("lift"),
+    )

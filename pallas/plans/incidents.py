@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pallas.operators import incident_links
 from pallas.operators import incidents as ops
+from pallas.operators.change_points import change_points
 from pallas.operators.records import flagged_rows
 from pallas.plans._io import output_folder
 from pallas.plans.sql_snippets import CURRENT_REPORTS, CURRENT_WITH_TS, JAVA_TRIM, TWELVE_HOUR
+from pallas.session import materialize
 from pallas.sources import sinks
 from pallas.sources.tables import read_table
 
@@ -391,3 +394,46 @@ def incident_era_z_test(spark: SparkSession, data_dir: str, cutover: str = "2011
                         weights: dict | None = None, current_dir: str | None = None) -> DataFrame:
     """z statistic of yearly totals before vs after the cutover, and its CDF."""
     return ops.era_z_test(era_yearly_totals(spark, data_dir, cutover, weights, current_dir))
+
+
+# --------------------------------------------------------- linked reports
+
+NEAR_REPEAT_INCIDENTS_SQL = f"""
+WITH r AS (SELECT id, primary_type, x_coordinate * 0.3048 AS x, y_coordinate * 0.3048 AS y,
+                  CAST(epoch(ts) AS BIGINT) AS t
+           FROM ({CURRENT_WITH_TS}) c WHERE ts IS NOT NULL AND isfinite(x_coordinate) AND isfinite(y_coordinate)),
+pairs AS (SELECT a.primary_type, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS distance, abs(a.t - b.t) AS delay
+          FROM r a JOIN r b ON a.primary_type = b.primary_type AND a.id < b.id
+          WHERE abs(a.t - b.t) < 14 * 86400)
+SELECT primary_type, CAST(floor(distance / 50) * 50 AS INTEGER) AS distance_m,
+       CAST(delay // 86400 AS INTEGER) AS delay_days, count(*) AS n_pairs
+FROM pairs WHERE distance < 200 GROUP BY ALL
+"""
+
+ARREST_PRIOR_REPORT_SQL = f"""
+WITH r AS (SELECT id, block, ts, primary_type, arrest FROM ({CURRENT_WITH_TS}) c),
+latest AS (SELECT block, ts, max(id) AS id, arg_max(primary_type, id) AS primary_type
+           FROM r WHERE ts IS NOT NULL GROUP BY block, ts)
+SELECT a.id, a.block, a.ts, p.id AS prior_id, p.ts AS prior_ts, p.primary_type AS prior_type
+FROM (SELECT * FROM r WHERE arrest) a ASOF LEFT JOIN latest p ON a.block = p.block AND a.ts > p.ts
+"""
+
+
+def near_repeat_incidents(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+    """How often a like offence follows within 200 metres and 14 days, by distance
+    and delay."""
+    columns = ["primary_type", "x_coordinate", "y_coordinate"]
+    reports = materialize(current_with_ts(spark, data_dir, columns, current_dir), "near_repeat_reports")
+    return incident_links.near_repeats(reports)
+
+
+def arrest_prior_report(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+    """The last earlier report on the same block before each report with an arrest."""
+    reports = current_with_ts(spark, data_dir, ["block", "primary_type", "arrest"], current_dir)
+    return incident_links.prior_reports(materialize(reports, "prior_reports"))
+
+
+def beat_change_points(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+    """Weeks in which a beat's usual number of weekly reports changed, with its level
+    from there on."""
+    return change_points(materialize(weekly_beat_counts(spark, data_dir, current_dir), "change_point_weeks"))

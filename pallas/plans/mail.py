@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from pallas.operators import mail as ops
+from pallas.operators.search import search
 from pallas.plans._io import derived_table_folder, output_folder
 from pallas.plans.sql_snippets import JAVA_TRIM
 from pallas.sources.sinks import read_latest_version, write_mail_table
@@ -137,3 +138,31 @@ def mail_by_owner_month(spark: SparkSession, data_dir: str, name: str | None = N
                         month: str = "Feb", table_dir: str | None = None) -> DataFrame:
     """Bodies of one owner's mail in one month name, from the stored table."""
     return ops.mail_by_owner_month(_stored_table(spark, data_dir, table_dir), name, month)
+
+
+MAIL_SEARCH_SQL = f"""
+WITH mail AS (SELECT path, owner, regexp_extract_all(lower(body), '[\\p{{L}}\\p{{N}}]+') AS words
+              FROM ({PARSE_MAIL_FIELDS_SQL}) p),
+total AS (SELECT count(*) AS n, avg(len(words)) AS avg FROM mail),
+asked AS (SELECT query, unnest(list_distinct(regexp_extract_all(lower(query), '[\\p{{L}}\\p{{N}}]+'))) AS word
+          FROM (SELECT DISTINCT owner AS query FROM mail) o),
+f AS (SELECT path, len(any_value(words)) AS len, word, count(*) AS f
+      FROM (SELECT path, words, unnest(words) AS word FROM mail) u WHERE word IN (SELECT word FROM asked) GROUP BY path, word),
+d AS (SELECT word, count(*) AS d FROM f GROUP BY word),
+scored AS (SELECT query, path, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f
+                                         / (f + 1.2 * (0.25 + 0.75 * len / avg))), 6) AS score
+           FROM asked JOIN f USING (word) JOIN d USING (word), total GROUP BY query, path)
+SELECT query, CAST(rank AS INTEGER) AS rank, path, score
+FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, path) AS rank FROM scored) r WHERE rank <= 10
+"""
+
+
+def mail_search(spark: SparkSession, data_dir: str, queries: list[str] | None = None, k: int = 10) -> DataFrame:
+    """The best-fitting mails for each of many queries, by the words of their bodies.
+    By default the queries are the mailbox owners: which mails mention them?"""
+    parsed = parse_mail_fields(spark, data_dir)
+    if queries is None:
+        asked = parsed.select(parsed["owner"].alias("query"))
+    else:
+        asked = spark.createDataFrame([(q,) for q in queries], "query string")
+    return search(parsed.select("path", "body"), asked, k)

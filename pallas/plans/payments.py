@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pallas.functions.text import EMOJI_PATTERN, WHITESPACE_CLASS
 from pallas.operators import graph as g
 from pallas.operators import memos as m
+from pallas.operators import network, payment_times
 from pallas.plans._io import output_folder
 from pallas.sources import sinks
 from pallas.sources.csv import read_quoted_export
@@ -275,3 +276,55 @@ def memo_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six memo features standardized to zero mean, unit sample deviation."""
     names = ["z_emoji", "z_utility", "z_food", "z_chars", "z_words", "z_word_len"]
     return m.standardize(memo_features(spark, data_dir), list(m.FEATURES), names, keep=["story_id"])
+
+
+# ------------------------------------------------- partner network and bursts
+
+PAYMENT_TRIANGLES_SQL = f"""
+WITH l AS (SELECT src AS node, dst AS partner FROM ({DISTINCT_RELATIONSHIPS_SQL}) r WHERE src <> dst),
+t AS (SELECT a.node, count(*) // 2 AS n FROM l a JOIN l b ON a.partner = b.node JOIN l c ON b.partner = c.node
+      WHERE c.partner = a.node GROUP BY a.node)
+SELECT node, n_partners, coalesce(n, 0) AS n_triangles,
+       CASE WHEN n_partners > 1 THEN coalesce(n, 0) / (n_partners * (n_partners - 1) / 2) END AS clustering
+FROM (SELECT node, count(*) AS n_partners FROM l GROUP BY node) d LEFT JOIN t USING (node)
+"""
+
+PAYMENT_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (story_id) user1, user2, datetime FROM payments),
+marked AS (SELECT *, coalesce(datetime - lag(datetime) OVER w >= INTERVAL 6 HOUR, true) AS starts
+           FROM p WINDOW w AS (PARTITION BY user1 ORDER BY datetime)),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user1 ORDER BY datetime) AS session FROM marked)
+SELECT user1 AS node, min(datetime) AS started_at, max(datetime) AS ended_at, count(*) AS n_payments,
+       count(DISTINCT user2) AS n_payees
+FROM numbered GROUP BY user1, session
+"""
+
+QUICK_RETURNS_SQL = """
+WITH p AS (SELECT DISTINCT ON (story_id) story_id, user1, user2, datetime FROM payments WHERE user1 <> user2)
+SELECT a.story_id, a.user1, a.user2, a.datetime, min(b.datetime) AS returned_at,
+       arg_min(b.story_id, (b.datetime, b.story_id)) AS return_story_id
+FROM p a JOIN p b ON a.user1 = b.user2 AND a.user2 = b.user1
+WHERE b.datetime > a.datetime AND b.datetime <= a.datetime + INTERVAL 24 HOUR GROUP BY ALL
+"""
+
+
+def payment_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each user's payment partners are linked to each other."""
+    return network.triangles(edges(spark, data_dir))
+
+
+def payment_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep inside closely linked groups of the payment network each user sits."""
+    return network.cores(edges(spark, data_dir))
+
+
+def payment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many users each user reaches through one to six payment partners."""
+    return network.reach(edges(spark, data_dir))
+
+
+def payment_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Bursts of payments of each payer; see ``streaming_payment_sessions`` for the
+    same over a stream."""
+    payments = read_table(spark, data_dir, "payments").select("story_id", "user1", "user2", "datetime")
+    return payment_times.payment_sessions(payments.dropDuplicates(["story_id"]), gap_seconds)

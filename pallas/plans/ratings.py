@@ -113,3 +113,24 @@ def personal_movie_recommendations(spark: SparkSession, data_dir: str, k: int =
     """Ten unseen movies for every user, ranked by the rating this user is
     predicted to give."""
     return ops.personal_recommendations(ratings(spark, data_dir), k)
+
+
+MOVIES_RATED_TOGETHER_SQL = f"""
+WITH t AS (SELECT * FROM ({RATINGS_TABLE_SQL}) r WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL),
+likes AS (SELECT user_id, movie_id FROM (
+            SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS k
+            FROM t) v WHERE k = 1 AND rating >= 4),
+one AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+users AS (SELECT count(DISTINCT user_id) AS n FROM likes),
+both_ AS (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS n_both
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL)
+SELECT movie_id, other_id, n_both, n_both / a.n AS confidence, n_both / a.n / (b.n / users.n) AS lift
+FROM both_ JOIN one a USING (movie_id) JOIN one b ON other_id = b.movie_id, users
+WHERE n_both >= 2 AND n_both * 100 >= users.n
+"""
+
+
+def movies_rated_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie which others the same users like, and how much more often than
+    chance."""
+    return ops.liked_together(ratings(spark, data_dir))

@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.functions.calendar import iso_week, iso_week_year, parse_12h_timestamp
+from pallas.functions.calendar import iso_week, iso_week_year, parse_12h_timestamp, wall_micros
 from pallas.operators import graph as g
 from pallas.operators import mail as mail_ops
 from pallas.operators import memos as memo_ops
 from pallas.operators import records as rec_ops
 from pallas.operators.incidents import usable_beat
+from pallas.operators.payment_times import payment_sessions
 from pallas.session import run_folder
 from pallas.sources.tables import stream_table
 from pallas.sources.text import WEATHER_LAYOUT, parse_fixed_width, parse_rating_lines
@@ -48,6 +49,11 @@ RESULT_TABLES = {
     "incremental_mail_load": (["path"], "replace",
                               "path string, owner string, message_id string, mail_date string, month string, "
                               "sender_address string, send_to string, body string"),
+    "streaming_payment_sessions": (["story_id"], "replace",
+                                   "story_id string, user1 bigint, user2 bigint, datetime timestamp_ntz"),
+    "streaming_quick_returns": (["story_id", "return_story_id"], "replace",
+                                "story_id string, user1 bigint, user2 bigint, datetime timestamp_ntz, "
+                                "returned_at timestamp_ntz, return_story_id string"),
 }
 
 
@@ -62,6 +68,10 @@ def read_result(spark: SparkSession, job: str, state_dir: str) -> DataFrame:
     table = _result_table(job, f"{state_dir.rstrip('/')}/table").read(spark)
     if job == "streaming_weekly_beat_counts":
         return _count_cells(table)
+    if job == "streaming_payment_sessions":
+        return payment_sessions(table)
+    if job == "streaming_quick_returns":
+        return _first_returns(table)
     return table
 
 
@@ -200,3 +210,60 @@ def incremental_mail_load(spark: SparkSession, data_dir: str, state_dir: str | N
     return table.read(spark).select(
         "path", "owner", "message_id", "mail_date", "month", "sender_address", "send_to", "body"
     )
+
+
+def streaming_payment_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                               max_files_per_trigger: int | None = None,
+                               processing_time: str | None = None,
+        source: DataFrame | None = None, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Bursts of payments of each payer over a stream of payments.
+
+    A late payment can join two bursts into one at any time, so the result table
+    holds the payments, one row each, and reading it puts them in order.
+    """
+    checkpoint, path = _folders(spark, "streaming_payment_sessions", state_dir)
+    payments = source if source is not None else stream_table(spark, data_dir, "payments", max_files_per_trigger)
+    table = _result_table("streaming_payment_sessions", path)
+    run_available(payments.select("story_id", "user1", "user2", "datetime"), table, checkpoint,
+                  output_mode="append", processing_time=processing_time)
+    return payment_sessions(table.read(spark), gap_seconds)
+
+
+def _first_returns(matches: DataFrame) -> DataFrame:
+    """Of all returns of a payment the earliest (at one time, the smallest id)."""
+    first = F.min(F.struct("returned_at", "return_story_id")).alias("r")
+    return matches.groupBy("story_id", "user1", "user2", "datetime").agg(first).select(
+        "story_id", "user1", "user2", "datetime", "r.returned_at", "r.return_story_id"
+    )
+
+
+def streaming_quick_returns(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                            max_files_per_trigger: int | None = None,
+                            processing_time: str | None = None,
+        source: DataFrame | None = None, max_lateness: str | None = None) -> DataFrame:
+    """Payments that come back within 24 hours, over a stream of payments.
+
+    The stream is joined with itself, each transaction once.  Without
+    ``max_lateness`` every payment is kept as state, since its return may still
+    arrive.  With it (for example ``"30 days"``) payments that far behind the newest
+    one are forgotten once nothing can match them, and later ones may be missed.
+    """
+    checkpoint, path = _folders(spark, "streaming_quick_returns", state_dir)
+    payments = source if source is not None else stream_table(spark, data_dir, "payments", max_files_per_trigger)
+    # Watermarks need instants: wall-clock times are taken as those of UTC.
+    at = F.timestamp_micros(wall_micros(F.col("datetime"))).alias("at")
+    payments = payments.select("story_id", "user1", "user2", "datetime", at).where("user1 != user2")
+    once = ["story_id"]
+    if max_lateness:
+        payments, once = payments.withWatermark("at", max_lateness), ["story_id", "at"]
+    payments = payments.dropDuplicates(once)
+    returns = payments.select(
+        F.col("story_id").alias("return_story_id"), F.col("user1").alias("from_user"), F.col("user2").alias("to_user"),
+        F.col("datetime").alias("returned_at"), F.col("at").alias("back_at"),
+    )
+    matches = payments.join(returns, F.expr(
+        "user1 = to_user and user2 = from_user and back_at > at and back_at <= at + interval 24 hours"
+    )).drop("from_user", "to_user", "at", "back_at")
+    table = _result_table("streaming_quick_returns", path)
+    run_available(matches, table, checkpoint, output_mode="append", processing_time=processing_time)
+    return _first_returns(table.read(spark))

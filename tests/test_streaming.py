@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from comparison import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from pallas.plans import incidents, mail, payments, ratings, records
 from pallas.streaming import jobs
@@ -18,6 +19,8 @@ CASES = [
     (jobs.streaming_emoji_counts, "payments", payments.EMOJI_COUNTS_SQL, True),
     (jobs.streaming_weekly_beat_counts, "incidents", incidents.WEEKLY_BEAT_COUNTS_SQL, True),
     (jobs.incremental_mail_load, "mail_files", mail.PARSE_MAIL_FIELDS_SQL, True),
+    (jobs.streaming_payment_sessions, "payments", payments.PAYMENT_SESSIONS_SQL, True),
+    (jobs.streaming_quick_returns, "payments", payments.QUICK_RETURNS_SQL, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -123,3 +126,20 @@ def test_incremental_mail_load_from_a_mail_folder(spark, odd_dir, tmp_path):
     sql = f"SELECT * EXCLUDE (path) FROM ({mail.PARSE_MAIL_FIELDS_SQL}) p"
     want = sorted((tuple(r) for r in duck(odd_dir).execute(sql).fetchall()), key=key)
     assert len(got) == len(files) and got == want
+
+
+def test_old_payments_are_forgotten(spark, tmp_path):
+    # Made-up payments: a1 comes back in time, c1 arrives long after its day.
+    columns = "story_id string, user1 bigint, user2 bigint, datetime string"
+    days = [
+        [("a1", 1, 2, "2015-01-01 00:00:00"), ("a1", 1, 2, "2015-01-01 00:00:00"), ("a2", 2, 1, "2015-01-02 00:00:00")],
+        [("b1", 3, 4, "2015-03-01 00:00:00")],
+        [("b2", 4, 3, "2015-03-01 12:00:00")],
+        [("c1", 2, 1, "2015-01-01 06:00:00"), ("b3", 4, 3, "2015-03-01 12:00:00"), ("d1", 5, 5, "2015-03-01 12:00:00")],
+    ]
+    folder = tmp_path / "data" / "payments.parquet"
+    for rows in days:
+        day = spark.createDataFrame(rows, columns).withColumn("datetime", F.col("datetime").cast("timestamp_ntz"))
+        day.coalesce(1).write.mode("append").parquet(str(folder))
+        found = jobs.streaming_quick_returns(spark, str(tmp_path / "data"), str(tmp_path / "state"), max_lateness="10 days")
+    assert sorted((r.story_id, r.return_story_id) for r in found.collect()) == [("a1", "a2"), ("b1", "b2")]
