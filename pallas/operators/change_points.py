@@ -60,6 +60,8 @@ def change_points(weekly: DataFrame) -> DataFrame:
         "beat", "n", F.floor(F.datediff("day", first) / 7).alias("position"),
         (F.floor(F.datediff(last, first) / 7) + 1).alias("n_all"),
     )
+    # The table is small and the work for each beat is not: use all partitions.
+    placed = placed.repartition(int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions")), "beat")
     found = placed.groupBy("beat").applyInArrow(_segments, _SEGMENT)
     start = F.date_add(first, (F.col("start") * 7).cast("int")).cast("timestamp_ntz")
     return found.select(

@@ -69,22 +69,24 @@ def cores(edges: DataFrame) -> DataFrame:
     Everyone starts at their number of partners, and falls to the greatest ``k`` for
     which ``k`` partners stand at ``k`` or more, until nobody falls.  Partners are
     counted by where they stand before they are sorted, so that an account with very
-    many has no more rows than there are cores.
+    many has no more rows than there are different standings.  Three steps are
+    planned at a time.
     """
     links = materialize(_both_ways(partners(edges)), "core_links")
     degrees = materialize(_degrees(links), "core_degrees")
-    state = degrees.select("node", F.col("n_partners").alias("core"))
+    state, before = degrees.select("node", F.col("n_partners").alias("core")), None
     from_top = Window.partitionBy("node").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
     while True:
-        own = links.join(state, "node")
-        theirs = state.select(F.col("node").alias("partner"), F.col("core").alias("partner_core"))
-        standing = own.join(theirs, "partner").groupBy("node", "core", F.least("core", "partner_core").alias("at"))
-        standing = standing.agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(from_top))
-        fallen = standing.groupBy("node", F.col("core").alias("before")).agg(F.max(F.least("at", "n")).alias("core"))
-        fallen = materialize(fallen, "core_state")
-        state = fallen.select("node", "core")
-        if not fallen.where("core < before").limit(1).count():
+        total = state.agg(F.sum("core")).first()[0]
+        if total == before:
             return degrees.join(state, "node").select("node", "n_partners", "core")
+        before = total
+        for _ in range(3):
+            theirs = state.select(F.col("node").alias("partner"), F.col("core").alias("at"))
+            standing = links.join(theirs, "partner").groupBy("node", "at").agg(F.count(F.lit(1)).alias("n"))
+            standing = standing.withColumn("n", F.sum("n").over(from_top))
+            state = standing.groupBy("node").agg(F.max(F.least("at", "n")).alias("core"))
+        state = materialize(state, "core_state")
 
 
 def reach(edges: DataFrame, steps: int = 6, precision: int = 12) -> DataFrame:
