@@ -98,9 +98,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _short_item_leaks(documents: DataFrame, short_items: DataFrame) -> DataFrame:
+    """Rows of documents in which a short item is a whole line or sentence."""
+    def joined(text: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", split_words(text)))
+
+    sentences = F.explode(F.split("text", r"[\n.!?\u3002\uff01\uff1f]+")).alias("sentence")
+    said = documents.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), sentences)
+    said = said.select("row", joined(F.col("sentence")).alias("said"))
+    return said.join(short_items.select(joined(F.col("text")).alias("said")).distinct(), "said", "left_semi").select("row")
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item, unchanged."""
+    """The documents that hold no test item, unchanged.
+
+    Items under five words, such as "the" or "4", occur in running text that has
+    nothing to do with a test.  They only count where they are a whole line or
+    sentence.
+    """
     row = free_name(documents, "row_key")
-    leaks = materialize(find_leaks(documents, benchmark).select(F.col("row").alias(row)).distinct(), "benchmark_leaks")
+    n_words = F.size(split_words(F.col("text")))
+    short_items = benchmark.where((n_words > 0) & (n_words < SHINGLE_WORDS))
+    leaks = find_leaks(documents, benchmark.where(n_words >= SHINGLE_WORDS)).select("row")
+    if short_items.limit(1).count():
+        leaks = leaks.unionByName(_short_item_leaks(documents, short_items))
+    leaks = materialize(leaks.select(F.col("row").alias(row)).distinct(), "benchmark_leaks")
     keyed = documents.withColumn(row, row_key(documents["doc_id"], documents["text"]))
     return keyed.join(leaks, row, "left_anti").select(*documents.columns)

@@ -45,16 +45,29 @@ def _class_numbers(token: Column) -> Column:
 def labelled_tokens(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Samples (token, is_random) drawn from a table with doc_id and text.
 
-    Every three plain words in a row, joined, stand for ordinary identifiers;
-    digests of the rows, written in base 16 and base 64, are random strings.
+    Every three plain words in a row, written as programs and addresses write them
+    (snake_case, CONSTANTS, camelCase, paths, with and without dates), stand for
+    ordinary identifiers; digests of the rows, written in base 16 and base 64, are
+    random strings.
     """
     share = sample_documents / max(documents.count(), 1)
     key = F.xxhash64("doc_id", "text")
     rows = documents.select("text", key.alias("key")).where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30))
     names = F.regexp_extract_all("text", F.lit("[A-Za-z]+ [A-Za-z]+ [A-Za-z]+"), F.lit(0))
-    joint = F.element_at(F.array(*map(F.lit, ["_", "-", "/", ""])), (F.pmod(F.xxhash64("name"), F.lit(4)) + 1).cast("int"))
+    draw = F.pmod(F.xxhash64("name"), F.lit(1 << 30))
+    words, capitals = F.lower("name"), F.initcap("name")
+    camel = F.concat(F.lower(F.substring("name", 1, 1)), F.substring(F.replace(capitals, F.lit(" ")), F.lit(2), F.length("name")))
+    date = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), (draw % 9000).cast("int")), "yyyy-MM-dd")
+    styles = [
+        F.replace(words, F.lit(" "), F.lit("_")), F.replace(words, F.lit(" "), F.lit("-")),
+        F.replace(words, F.lit(" "), F.lit("/")), F.replace(words, F.lit(" ")),
+        F.replace(F.upper("name"), F.lit(" "), F.lit("_")), F.replace(capitals, F.lit(" ")), camel,
+        F.concat_ws("-", date, F.replace(words, F.lit(" "), F.lit("-"))),
+        F.concat(F.lit("/"), F.replace(date, F.lit("-"), F.lit("/")), F.lit("/"), F.replace(words, F.lit(" "), F.lit("-"))),
+    ]
+    style = (draw % len(styles) + 1).cast("int")
     ordinary = rows.select(F.explode(names).alias("name")).select(
-        F.replace("name", F.lit(" "), joint).alias("token"), F.lit(False).alias("is_random")
+        F.element_at(F.array(*styles), style).alias("token"), F.lit(False).alias("is_random")
     )
     digests = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.sha2(F.concat_ws(":", "key", i), 256))
     written = rows.select(F.explode(digests).alias("d")).select(
