@@ -10,7 +10,8 @@ the main text.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass, field, replace
 from functools import cache
 from html.parser import HTMLParser
 
@@ -25,10 +26,15 @@ BLOCK_TAGS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Of those, the ones that others lie in.
+#: Of those, the ones that hold no other, and the ones that others lie in.
+LEAVES = set("p pre h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = set("article aside body details dialog div dl fieldset figure footer form header li main menu nav ol section table td ul".split())
 #: Elements whose content is no text of the page.
 UNSEEN = set("script style noscript template svg math iframe object canvas audio video select textarea button title head".split())
+#: Of those, the ones whose content is markup: a page may forget to close them.
+UNSEEN_MARKUP = set("noscript template svg math object canvas audio video select button".split())
+#: Elements that end where the next of their kind begins, and what keeps two apart.
+ENDED_BY_NEXT = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "td": "table", "th": "table", "tr": "table"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in class, id or role, that speak against an article.
 BESIDE_TAGS = set("nav footer aside form menu dialog".split())
@@ -39,15 +45,24 @@ BESIDE_WORDS = set(
     "sharing social widget toolbar pagination pager tags copyright legal disclaimer complementary contentinfo search hidden".split()
 )
 MAIN_WORDS = set("article post entry story content main body text".split())
+#: Words that also tell what an article is about or has; beside a name such as
+#: "post" they don't count.
+TOPIC_WORDS = set("tags share sharing social search legal copyright alert notice notices related".split())
 #: Names with these words tell of a page's layout: has-sidebar, content-sidebar-wrap.
 STATE_WORDS, WRAP_WORDS = set("has with without no".split()), set("wrap wrapper container layout".split())
 
 
-def _speaks_against(name: str) -> bool:
-    """Whether a whole class name, id or role stands for something beside an article."""
-    words = set(re.findall(r"[a-z]+", name))
-    layout = words & STATE_WORDS or words & WRAP_WORDS and words & MAIN_WORDS
-    return bool(words & BESIDE_WORDS) and not layout
+def _speaks_against(names: list[str], leaf: bool) -> bool:
+    """Whether a class name, id or role stands for something beside an article.
+    The header of an article, and a single line named header, hold a title."""
+    words = [set(re.findall(r"[a-z]+", name)) for name in names if not name.startswith(("tag-", "category-"))]
+    spared = TOPIC_WORDS if any(w and w <= MAIN_WORDS for w in words) else set()
+    for own in words:
+        layout = own & STATE_WORDS or own & WRAP_WORDS and own & MAIN_WORDS
+        title = {"header"} if leaf or own & MAIN_WORDS else set()
+        if own & BESIDE_WORDS - spared - title and not layout:
+            return True
+    return False
 
 
 @dataclass
@@ -61,6 +76,7 @@ class Block:
     main: bool  # marked as main text in a labelled page
     names: int  # elements around it whose names speak against an article
     article: bool  # in an article or main element, and in nothing that can't hold the page's own
+    parent: int  # number of the element that holds this block and its neighbours
 
 
 @dataclass
@@ -72,6 +88,8 @@ class _Open:
     names: int = 0
     article: bool = False
     apart: bool = False  # by element or hidden, not by name
+    number: int = 0
+    inline: bool = False
 
 
 @dataclass
@@ -84,60 +102,119 @@ class _Blocks(HTMLParser):
     linked: int = 0
     in_link: bool = False
     unseen: str = ""
+    nested: int = 0  # elements of the same name in the unseen one
+    unclosed: set[str] = field(default_factory=set)
     heading: bool = False
+    opened: int = 0
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen:
-            if self.unseen != "head" or tag != "body":
-                return
+    def still_unseen(self, tag: str) -> bool:
+        """Whether a tag belongs to the unseen element that is open.  The head ends
+        with the first block, as does an element that the page forgets to close."""
+        if self.unseen and tag in BLOCK_TAGS and (self.unseen == "head" or self.unseen in self.unclosed):
             self.unseen = ""
+        return bool(self.unseen)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.still_unseen(tag):
+            self.nested += tag == self.unseen
+            return
         if tag in UNSEEN:
-            self.unseen = tag
+            self.unseen, self.nested = tag, 0
             self.parts.append(" ")
-        elif tag == "a":
+            return
+        if tag == "a":
             self.in_link = True
-        elif tag == "br":
+        if tag == "br":
             self.parts.append(" ")
         elif tag in BLOCK_TAGS:
             self.end_block()
+            self.end_implied(tag)
             self.heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-        if tag in CONTAINERS:
-            self.open(tag, dict(attrs))
+            if tag not in VOID and tag != "html":
+                self.open(tag, dict(attrs))
+        elif tag not in VOID and (attrs or self.stack and self.stack[-1].inline):
+            self.open_inline(tag, dict(attrs))
+
+    def end_implied(self, tag: str) -> None:
+        """Close what the start of a block ends without an end tag."""
+        for k in range(len(self.stack) - 1, -1, -1):
+            if not self.stack[k].inline:
+                if self.stack[k].tag in LEAVES:
+                    del self.stack[k:]
+                break
+        if tag in ENDED_BY_NEXT:
+            ends = {"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in ("td", "th") else {tag}
+            for k in range(len(self.stack) - 1, -1, -1):
+                if self.stack[k].tag in ends:
+                    del self.stack[k:]
+                    break
+                if self.stack[k].tag in ENDED_BY_NEXT[tag].split():
+                    break
+
+    def around(self) -> _Open:
+        return self.stack[-1] if self.stack else _Open("", False, False, False)
 
     def open(self, tag: str, attrs: dict[str, str | None]) -> None:
-        around = self.stack[-1] if self.stack else _Open("", False, False, False)
-        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
-        named = set(re.findall(r"[a-z]+", names))
+        around = self.around()
+        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower() if attrs else ""
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
         apart = tag in BESIDE_TAGS - {"form"} or hidden  # some sites put the whole page into a form
-        beside = apart or tag == "form" or tag not in ("body", "article", "main") and any(map(_speaks_against, names.split()))
+        named = tag not in ("body", "article", "main") and _speaks_against(names.split(), tag in LEAVES)
+        beside = apart or tag == "form" or named
         if tag == "header":  # that of an article holds its title
             beside = apart = not around.inside
-        inside = tag in ("article", "main") or bool(named & MAIN_WORDS) and tag != "body"
+        inside = tag in ("article", "main") or tag in CONTAINERS - {"body"} and bool(set(re.findall(r"[a-z]+", names)) & MAIN_WORDS)
         main = "data-main" in attrs or around.main and "data-beside" not in attrs
         apart = around.apart or apart
         article = (around.article or tag in ("article", "main")) and not apart
-        self.stack.append(_Open(tag, around.beside or beside, around.inside or inside, main, around.names + beside, article, apart))
+        self.opened += 1
+        number = around.number if tag in LEAVES else self.opened
+        self.stack.append(
+            _Open(tag, around.beside or beside, around.inside or inside, main, around.names + beside, article, apart, number)
+        )
+
+    def open_inline(self, tag: str, attrs: dict[str, str | None]) -> None:
+        """Text in a line that is named for something beside the article is a block
+        of its own.  In program listings such names stand for parts of the program."""
+        around = self.around()
+        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
+        if not around.inline:
+            if not names or any(x.tag == "pre" for x in self.stack) or not _speaks_against(names.split(), True):
+                return
+            heading = self.heading
+            self.end_block()
+            self.heading = heading
+        self.stack.append(replace(around, tag=tag, beside=True, names=around.names + 1, inline=True))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in UNSEEN:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag == self.unseen:
+        if self.unseen == tag:
+            self.nested -= 1
+            if self.nested < 0:
                 self.unseen = ""
             return
+        if self.still_unseen(tag):
+            return
         if tag == "a":
             self.in_link = False
         if tag in BLOCK_TAGS:
             self.end_block()
-        if tag in CONTAINERS and any(x.tag == tag for x in self.stack):
-            while self.stack.pop().tag != tag:
-                pass
+        for k in range(len(self.stack) - 1, -1, -1):
+            if self.stack[k].tag == tag:
+                if self.stack[k].inline and not (k and self.stack[k - 1].inline):
+                    heading = self.heading
+                    self.end_block()
+                    self.heading = heading
+                del self.stack[k:]
+                break
+            if tag not in BLOCK_TAGS and not self.stack[k].inline:
+                break
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -148,19 +225,20 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = self.stack[-1] if self.stack else _Open("", False, False, False)
+            around = self.around()
             words = text.count(" ") + 1
             self.blocks.append(
                 Block(
                     text, words, min(self.linked, words), around.beside, around.inside, self.heading, around.main,
-                    around.names, around.article,
+                    around.names, around.article, around.number,
                 )
             )
         self.parts, self.linked, self.heading = [], 0, False
 
 
 def page_blocks(html: str) -> list[Block]:
-    parser = _Blocks()
+    lowered = html.lower()
+    parser = _Blocks(unclosed={t for t in UNSEEN_MARKUP if lowered.count(f"<{t}") > lowered.count(f"</{t}")})
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -184,10 +262,14 @@ def _free_wrapped_article(blocks: list[Block]) -> None:
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row for each block: words and link density of the block, the one
-    before and the one after, then what markup and position say."""
+    before and the one after, what markup and position say, and the words without
+    a link in the element that holds the block."""
     own = np.array([(b.words, b.linked / b.words) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    marks = np.array([(b.beside, b.inside, b.heading) for b in blocks], float).reshape(-1, 3)
+    held: Counter[int] = Counter()
+    for b in blocks:
+        held[b.parent] += b.words - b.linked
+    marks = np.array([(b.beside, b.inside, b.heading, held[b.parent]) for b in blocks], float).reshape(-1, 4)
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], marks])
 
 
@@ -253,6 +335,8 @@ LABELLED_PAGES = (
     "<table><tr><td>{2*}<td>{1*}</table><div data-main><h1>{6}</h1><p>{35}<p>{90}<p>{14}<p>{44}</div><p>{3*}<p>{2*}<p>{5}",
     "<div>{12}</div><div>{5*}</div><div>{7}</div><div data-main><p>{45}<p>{60}<p>{38}</div><div>{9}</div><div>{4*}</div><div>{13}</div>",
     "<p>{8}<p>{14}<p>{6*}<div data-main><h1>{9}</h1><p>{31}<p>{52}<p>{27}</div><p>{10*}<p>{11}<p>{6}",
+    "<div>{6}</div><div data-main><p>{36}<p>{1}<p>{58}<p>{1}<p>{2}<p>{49}<p>{1}</div><div>{8}</div><div><p>{2}<p>{4*}</div>",
+    "<div>{3*}</div><div data-main><h1>{5}</h1><p>{61}<p>{2}<p>{1}<p>{34}</div><div><p>{3}<p>{9}</div><div>{1}</div>",
     "<p>{2*}<p>{3*}<p>{1}<div data-main><p>{28}<p>{41}</div><p>{2}<p>{2*}",
 )
 
