@@ -3,7 +3,8 @@
 A text compresses far better when the compressor already knows it.  Passages that
 may be licence notices are compressed alone and with each known wording as a
 zstandard dictionary; the wordings that save most are compared with the passage
-word by word, and the one with the fewest differences names the licence.
+word by word.  The one that explains most of it names the licence, unless they
+differ in a version, a name or a clause that tells licences apart.
 """
 
 from __future__ import annotations
@@ -18,49 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-_GNU = "GNU {0}General Public License"
-_GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the " + _GNU + " as published by "
-    "the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
-)
-_CC = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
-
-
-def known_wordings() -> list[tuple[str, str]]:
-    """(SPDX identifier, wording) of the notices that are recognised."""
-    wordings = [
-        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-        ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
-        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-        ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ]
-    names = [("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD-3-Clause", "BSD License"), ("Apache-2.0", "Apache License, Version 2.0"), ("MPL-2.0", "Mozilla Public License, version 2.0")]
-    for code, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero ")):
-        for version in {"GPL": "23", "LGPL": "3", "AGPL": "3"}[code]:
-            wordings.append((f"{code}-{version}.0", _GNU_NOTICE.format(kind, version)))
-            names.append((f"{code}-{version}.0", f"{_GNU.format(kind)}, version {version}"))
-    for version in ("3.0", "4.0"):
-        for code, words in _CC.items():
-            names.append((f"CC-BY{code}-{version}", f"CC BY{code} {version}"))
-            wordings.append((f"CC-BY{code}-{version}", f"licensed under a Creative Commons Attribution{words} {version} International License"))
-    for name, text in names:
-        wordings += [(name, f"Licensed under the {text}." if "CC" not in text else f"Licensed under {text}."), (name, f"Released under the {text}."), (name, f"This work is licensed under the {text}.")]
-    return wordings
-
+from pallas.llm.license_wordings import NAMES, known_wordings
 
 #: A passage needs one of these words; documents without any are passed over.
-CUE = r"(?i)\b(licen[cs]e[ds]?|copyright|permission|redistribut\w*|unencumbered)\b"
+CUE = r"(?i)\b(licen[cs]e[ds]?|copyright|permission|redistribut\w*|unencumbered|released\s+under)\b"
 #: Words a passage may hold in a row that no wording has.
 GAP = 2
 #: Wordings compared word by word, the least size reduction they need (bytes
 #: saved, as a share of what the wording itself takes compressed), and the least
 #: share of a wording's words that the passage must repeat in order.
-BEST, LEAST_REDUCTION, LEAST_SHARE = 8, 0.2, 0.8
+BEST, LEAST_REDUCTION, LEAST_SHARE = 16, 0.2, 0.8
+#: Words that tell licences apart, beside version numbers: names, and one word of
+#: each clause that only some licences of a family have.
+CLAUSES = frozenset("endorse advertising acknowledgment".split())
+DECIDING = CLAUSES | frozenset("lesser affero later either gnu".split()) | {
+    w for _, name in NAMES for w in name.lower().replace(",", "").split() if not w[0].isdigit() or "-" in w
+} - set("license public software version".split())
+#: A clause belongs to the notice that ends at most so many words before it.
+CLAUSE_REACH = 60
+
+# A word, or the number of a list item, which is none.
+_WORD = re.compile(r"^[ \t*/#;-]*\(?[0-9a-z][.)][ \t]|([^\W_]+(?:[.-][^\W_]+)*\+?)", re.M)
+_VERSION = re.compile(r"\d+(\.\d+)*")
+
 
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+def _words(text: str) -> list[tuple[str, int, int]]:
+    """Lower-case words with their places; v2.0 reads 2.0."""
+    return [(re.sub(r"^v(?=\d)", "", m[1].lower()), *m.span(1)) for m in _WORD.finditer(text) if m[1]]
 
 
 @cache
@@ -69,13 +54,17 @@ def _prepared() -> tuple[list[tuple[str, list[str], int, zstandard.ZstdCompresso
     it; the words of all; and a compressor that knows nothing."""
     known, plain = [], zstandard.ZstdCompressor(level=19)
     for name, text in known_wordings():
-        words = _WORD.findall(text.lower())
+        words = [w for w, _, _ in _words(text)]
         raw = " ".join(words).encode()
         content = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         known.append((name, words, len(plain.compress(raw)), zstandard.ZstdCompressor(level=19, dict_data=content)))
     return known, frozenset(w for _, words, _, _ in known for w in words), plain
 
 
+def _has_cue(words: list[str]) -> bool:
+    return len(words) > 1 and re.search(CUE, " ".join(words)) is not None
+
+
 def _passages(words: list[str], vocabulary: frozenset[str]) -> list[tuple[int, int]]:
     """Stretches of words that occur in known wordings, with a cue word in them."""
     found, start, last = [], None, -1
@@ -83,50 +72,89 @@ def _passages(words: list[str], vocabulary: frozenset[str]) -> list[tuple[int, i
         if word in vocabulary:
             start, last = k if start is None else start, k
         elif start is not None and (word is None or k - last > GAP):
-            if last - start >= 2 and re.search(CUE, " ".join(words[start : last + 1])):
+            if _has_cue(words[start : last + 1]):
                 found.append((start, last + 1))
             start = None
     return found
 
 
+def _tells_apart(wording: list[str], own: list[str], after: list[str]) -> list[str] | None:
+    """Differences (wording > text), or None if one of them means another licence."""
+    versioned = any(map(_VERSION.fullmatch, wording))
+    differences = []
+    for kind, i, j, m, n in SequenceMatcher(None, wording, own, autojunk=False).get_opcodes():
+        if kind == "equal":
+            continue
+        changed = {*wording[i:j], *own[m:n]}
+        if changed & DECIDING or versioned and any(map(_VERSION.fullmatch, changed)):
+            return None
+        differences.append(f"{' '.join(wording[i:j])} > {' '.join(own[m:n])}")
+    if "redistributions" in wording and CLAUSES & set(after) - set(wording):
+        return None
+    return differences
+
+
+def _best_notice(words: list[str], start: int, end: int) -> tuple[int, int, dict] | None:
+    """The notice that explains most of words[start:end], and where it lies."""
+    known, _, plain = _prepared()
+    passage = words[start:end]
+    raw = " ".join(passage).encode()
+    alone = len(plain.compress(raw))
+    held, missing = set(passage), 1 - LEAST_SHARE
+    likely = [k for k, (_, wording, _, _) in enumerate(known) if len(set(wording) - held) <= missing * len(wording)]
+    ranked = sorted((((alone - len(known[k][3].compress(raw))) / known[k][2], k) for k in likely), reverse=True)
+    best = None
+    for reduction, k in ranked[:BEST]:
+        name, wording = known[k][:2]
+        if best is not None and len(wording) <= best[0]:
+            continue  # can't explain more
+        pairs = [b for b in SequenceMatcher(None, wording, passage, autojunk=False).get_matching_blocks() if b.size]
+        if reduction < LEAST_REDUCTION or not pairs:
+            continue
+        # Around the longest common stretch, as far as the others lie close to it.
+        core = max(range(len(pairs)), key=lambda i: pairs[i].size)
+        first = last = core
+        while first and pairs[first].b - pairs[first - 1].b - pairs[first - 1].size <= GAP:
+            first -= 1
+        while last + 1 < len(pairs) and pairs[last + 1].b - pairs[last].b - pairs[last].size <= GAP:
+            last += 1
+        a, b = start + pairs[first].b, start + pairs[last].b + pairs[last].size
+        shared = sum(p.size for p in pairs[first : last + 1])
+        changed = len(wording) - shared + b - a - shared
+        if shared < LEAST_SHARE * len(wording) or best is not None and shared - changed <= best[0]:
+            continue
+        differences = _tells_apart(wording, words[a:b], words[b : b + CLAUSE_REACH])
+        if differences is not None:
+            notice = {"license": name, "reduction": reduction, "n_differences": changed, "differences": differences}
+            best = (shared - changed, a, b, notice)
+    return best and best[1:]
+
+
 def scan_text(text: str) -> list[dict]:
-    """The notices of one text, in order."""
-    known, vocabulary, plain = _prepared()
-    at = [m.span() for m in _WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in at]
+    """The notices of one text, in order.
+
+    Long passages are read in windows of twice the longest wording, each starting
+    where a notice may still begin, so that time grows with the text's length.
+    """
+    known, vocabulary, _ = _prepared()
+    longest = max(len(wording) for _, wording, _, _ in known) * 5 // 4
+    at = _words(text)
+    words = [w for w, _, _ in at]
     todo, notices = _passages(words, vocabulary), []
     while todo:
         start, end = todo.pop()
-        passage = words[start:end]
-        raw = " ".join(passage).encode()
-        alone = len(plain.compress(raw))
-        ranked = sorted((((alone - len(c.compress(raw))) / size, k) for k, (_, _, size, c) in enumerate(known)), reverse=True)
-        best = None
-        for reduction, k in ranked[:BEST]:
-            name, wording = known[k][:2]
-            pairs = [b for b in SequenceMatcher(None, wording, passage, autojunk=False).get_matching_blocks() if b.size]
-            if reduction < LEAST_REDUCTION or not pairs:
-                continue
-            # Around the longest common stretch, as far as the others lie close to it.
-            core = max(range(len(pairs)), key=lambda i: pairs[i].size)
-            first = last = core
-            while first and pairs[first].b - pairs[first - 1].b - pairs[first - 1].size <= GAP:
-                first -= 1
-            while last + 1 < len(pairs) and pairs[last + 1].b - pairs[last].b - pairs[last].size <= GAP:
-                last += 1
-            own = passage[pairs[first].b : pairs[last].b + pairs[last].size]
-            shared = sum(p.size for p in pairs[first : last + 1])
-            differences = len(wording) - shared + len(own) - shared
-            if shared >= LEAST_SHARE * len(wording) and (best is None or (differences, -len(wording)) < best[0]):
-                best = ((differences, -len(wording)), name, reduction, wording, pairs[first].b, len(own))
-        if best is None:
+        stop = min(end, start + 2 * longest)
+        found = _best_notice(words, start, stop) if _has_cue(words[start:stop]) else None
+        if found is None:
+            if stop < end:
+                todo.append((start + longest, end))
+            continue
+        a, b, notice = found
+        if stop < end and a >= start + longest:  # it may go on beyond the window
+            todo += [(start, a), (a, end)]
             continue
-        (differences, _), name, reduction, wording, skip, size = best
-        a, b = start + skip, start + skip + size
-        codes = SequenceMatcher(None, wording, words[a:b], autojunk=False).get_opcodes()
-        wordy = [f"{' '.join(wording[i:j])} > {' '.join(words[a + m : a + n])}" for kind, i, j, m, n in codes if kind != "equal"]
-        notices.append({"license": name, "start": at[a][0], "end": at[b - 1][1], "reduction": reduction, "n_differences": differences, "differences": wordy})
-        todo += [(x, y) for x, y in ((start, a), (b, end)) if y - x > 2 and re.search(CUE, " ".join(words[x:y]))]
+        notices.append(notice | {"start": at[a][1], "end": at[b - 1][2]})
+        todo += [(start, a), (b, end)]
     return sorted(notices, key=lambda n: n["start"])
 
 
