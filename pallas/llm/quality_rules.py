@@ -2,8 +2,9 @@
 
 A fixed cutoff that suits English news drops good German tables.  Here every
 language and source gets its own limits, taken from quantile sketches of its
-documents.  Sketches merge, so a source with few documents leans on the sketch
-of its language, and a small language on that of the whole corpus.
+documents: counts in fine bins of fixed width, which are the same in every run.
+Sketches merge by adding counts, so a source with few documents leans on the
+sketch of its language, and a small language on that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A group of so many documents has half a say in its limits; larger ones have more.
 HALF_TRUST = 200
-SKETCH_SIZE = 800
+#: Bins between 0 and 1; a sketch is exact to one bin.
+BINS = 10_000
 #: The limit is this quantile of a group's ordinary documents, plus a margin.
 TAIL = 0.99
 #: A value this many quartile distances above the upper quartile is far out, and
@@ -43,47 +45,56 @@ def _shares() -> dict[str, Column]:
     }
 
 
-def _tail_limit(sketch: Column, margin: float, least_distance: float) -> Column:
-    """The upper tail of what a sketch holds, without the documents far out: where
-    many are spoilt, they would otherwise set the limit that is to catch them."""
-    percentiles = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q / 100) for q in range(101)]))
+def _at(bins: Column, rank: Column) -> Column:
+    """Upper edge of the bin that holds the value of a rank, counted from 0."""
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("bin"))
 
-    def tail(values: Column) -> Column:
-        low, high = F.get(values, F.lit(25)), F.get(values, F.lit(75))
-        fence = high + FENCE * F.greatest(high - low, F.lit(least_distance))
-        ordinary = F.filter(values, lambda v: v <= fence)
-        return F.get(ordinary, F.floor(TAIL * (F.size(ordinary) - 1)).cast("int")) + margin
+    def step(so_far: Column, b: Column) -> Column:
+        bin_ = F.when(so_far["seen"] <= rank, b["bin"]).otherwise(so_far["bin"])
+        return F.struct((so_far["seen"] + b["n"]).alias("seen"), bin_.alias("bin"))
 
-    # As the one element of an array, the percentiles are read once.
-    return F.get(F.transform(F.array(percentiles), tail), F.lit(0))
+    return F.aggregate(bins, start, step, lambda so_far: so_far["bin"] / BINS)
 
 
-def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, max_<share>...) from rows with lang, source and the shares."""
-    sketches = materialize(
-        measured.groupBy("lang", "source").agg(
-            F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(s, F.lit(SKETCH_SIZE)).alias(s) for s in SHARES]
-        ),
-        "quality_sketches",
+def _tails(sketches: DataFrame, *keys: str) -> DataFrame:
+    """(keys..., share, n, tail): the upper tail of each share in each group, without
+    the documents far out: where many are spoilt, they would otherwise set the limit
+    that is to catch them."""
+    merged = sketches.groupBy(*keys, "share", "bin").agg(F.sum("n").alias("n"))
+    whole = merged.groupBy(*keys, "share").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("bin", "n"))).alias("bins")  # at most BINS + 1
     )
+    least = F.element_at(F.create_map(*[F.lit(x) for s, (_, d) in SHARES.items() for x in (s, d)]), F.col("share"))
+    quartiles = whole.withColumns({f"q{q}": _at(F.col("bins"), F.floor(q / 100 * (F.col("n") - 1))) for q in (25, 75)})
+    fence = F.col("q75") + FENCE * F.greatest(F.col("q75") - F.col("q25"), least)
+    ordinary = quartiles.withColumn("fence", fence).withColumn("bins", F.filter("bins", lambda b: b["bin"] / BINS <= F.col("fence")))
+    size = F.aggregate("bins", F.lit(0).cast("bigint"), lambda total, b: total + b["n"])
+    return ordinary.withColumn("size", size).select(*keys, "share", "n", _at(F.col("bins"), F.floor(TAIL * (F.col("size") - 1))).alias("tail"))
 
-    def merged(prefix: str) -> list[Column]:
-        return [F.sum("n").alias(f"{prefix}_n"), *[F.kll_merge_agg_double(s).alias(f"{prefix}_{s}") for s in SHARES]]
-
-    by_lang = sketches.groupBy(F.col("lang").alias("any_lang")).agg(*merged("lang"))
-    overall = sketches.agg(*merged("all"))
 
-    def limit(share: str) -> Column:
-        blend = _tail_limit(F.col(f"all_{share}"), *SHARES[share])
-        for size, sketch in (("lang_n", f"lang_{share}"), ("n", share)):
-            trust = F.col(size) / (F.col(size) + HALF_TRUST)
-            blend = trust * _tail_limit(F.col(sketch), *SHARES[share]) + (1 - trust) * blend
-        return blend
+def adaptive_limits(measured: DataFrame) -> DataFrame:
+    """(lang, source, max_<share>...) from rows with lang, source and the shares.
 
+    Rows with a null or repeated value of lang or source form groups like any
+    other; without rows there are no limits."""
+    binned = F.array(*[F.struct(F.lit(s).alias("share"), F.ceil(F.col(s) * BINS).alias("bin")) for s in SHARES])
+    sketches = materialize(
+        measured.select("lang", "source", F.explode(binned).alias("b"))
+        .groupBy("lang", "source", "b.share", "b.bin").agg(F.count(F.lit(1)).alias("n")),
+        "quality_sketches",
+    )
+    by_lang = _tails(sketches, "lang").toDF("any_lang", "lang_share", "lang_n", "lang_tail")
+    overall = _tails(sketches).toDF("all_share", "all_n", "all_tail")
+    same_lang = F.col("lang").eqNullSafe(F.col("any_lang")) & (F.col("share") == F.col("lang_share"))
+    blend = F.col("all_tail")
+    for size, tail in (("lang_n", "lang_tail"), ("n", "tail")):
+        trust = F.col(size) / (F.col(size) + HALF_TRUST)
+        blend = trust * F.col(tail) + (1 - trust) * blend
     return (
-        sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("any_lang")))
-        .join(F.broadcast(overall))  # one row
-        .select("lang", "source", *[limit(s).alias(f"max_{s}") for s in SHARES])
+        _tails(sketches, "lang", "source").join(by_lang, same_lang)
+        .join(F.broadcast(overall), F.col("share") == F.col("all_share"))  # one row for each share
+        .groupBy("lang", "source")
+        .agg(*[F.max(F.when(F.col("share") == s, blend + margin)).alias(f"max_{s}") for s, (margin, _) in SHARES.items()])
     )
 
 
