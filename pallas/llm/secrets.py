@@ -116,11 +116,39 @@ def fit_token_model(samples: DataFrame) -> TokenModel:
     return TokenModel(steps)
 
 
+_SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,match:string>"
+#: Matches read with one running state.  Spark copies that state at every step, so
+#: long lists are read in blocks, and time grows with their length, not its square.
+_BLOCK = 64
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(items: Column, measure, combine, visit) -> Column:
+    """The joined results of visit(block, carried) for each block of an array, where
+    ``carried`` combines what ``measure`` says of all blocks before, from 0."""
+
+    def cut(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _BLOCK).cast("int"))
+        return F.transform(numbers, lambda b: F.slice(items, b * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def read(blocks: Column) -> Column:
+        measures = F.transform(blocks, measure)
+        carried = F.aggregate(
+            measures, F.array(F.lit(0).cast("bigint")), lambda so_far, m: F.concat(so_far, F.array(combine(F.element_at(so_far, -1), m)))
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(carried, F.lit(1), F.size(blocks)), visit))
+
+    return _once(_once(items, cut), read)
+
+
 def _located(text: Column, matches: Column, pattern: str, kind: str) -> Column:
     """Spans (start, rank, end, kind, match) of the matches, in code points."""
     rank = [*KNOWN, RANDOM].index(kind)
-    empty = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string,match:string>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
+    empty = F.array().cast(f"array<{_SPAN}>")
 
     def add(so_far: Column, x: Column) -> Column:
         begin = so_far["at"] + F.length(x["gap"])
@@ -130,9 +158,45 @@ def _located(text: Column, matches: Column, pattern: str, kind: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("bigint"), lambda n, x: n + F.length(x["gap"]) + F.length(x["match"]))
+
+    def locate(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), empty.alias("spans")), add, lambda so_far: so_far["spans"])
+
     between = F.slice(F.split(text, pattern), 1, F.size(matches))
     pieces = F.zip_with(between, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.when(F.size(matches) > 0, F.aggregate(pieces, start, add, lambda so_far: so_far["spans"])).otherwise(empty)
+    return F.when(F.size(matches) > 0, _in_blocks(pieces, length, lambda a, b: a + b, locate)).otherwise(empty)
+
+
+def _without_covered(spans: Column) -> Column:
+    """Sorted spans without the random tokens that touch a known secret.
+
+    Such a secret begins before the token and reaches into it, or is the very next
+    span, since random tokens don't overlap each other."""
+    empty = F.array().cast(f"array<{_SPAN}>")
+
+    def known_end(s: Column) -> Column:
+        return F.when(s["kind"] == RANDOM, 0).otherwise(s["end"])
+
+    def reach(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("bigint"), lambda end, x: F.greatest(end, known_end(x["span"])))
+
+    def add(so_far: Column, x: Column) -> Column:
+        s, after = x["span"], x["after"]
+        next_touches = F.coalesce((after["kind"] != RANDOM) & (after["start"] < s["end"]), F.lit(False))
+        covered = (s["kind"] == RANDOM) & ((s["start"] < so_far["reach"]) | next_touches)
+        kept = F.when(covered, so_far["spans"]).otherwise(F.concat(so_far["spans"], F.array(s)))
+        return F.struct(F.greatest(so_far["reach"], known_end(s)).alias("reach"), kept.alias("spans"))
+
+    def keep(block: Column, reach: Column) -> Column:
+        return F.aggregate(block, F.struct(reach.alias("reach"), empty.alias("spans")), add, lambda so_far: so_far["spans"])
+
+    def pairs(spans: Column) -> Column:
+        following = F.slice(spans, F.lit(2), F.size(spans))
+        return F.zip_with(spans, following, lambda s, after: F.struct(s.alias("span"), after.alias("after")))
+
+    return _in_blocks(_once(spans, pairs), reach, F.greatest, keep)
 
 
 def find_secrets(documents: DataFrame, model: TokenModel, column: str = "secrets") -> DataFrame:
@@ -158,19 +222,11 @@ def find_secrets(documents: DataFrame, model: TokenModel, column: str = "secrets
         return F.length(F.regexp_extract(span["match"], ASSIGNMENT, 2)) >= LEAST_ASSIGNED
 
     known = F.concat(F.filter(names["assign"], long_enough), F.col(names["access"]), F.col(names["hex"]))
-
-    def random(span: Column) -> Column:
-        apart = ~F.exists(names["hex"], lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
-        return apart & (model.ratio(span["match"]) >= LEAST_RATIO)
-
-    listed = located.withColumns({names["assign"]: known, names[RANDOM]: F.filter(names[RANDOM], random)})
-
-    def outside(span: Column) -> Column:
-        return ~F.exists(names["assign"], lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
-
-    spans = F.array_sort(F.concat(F.col(names["assign"]), F.filter(names[RANDOM], outside)))
+    every = F.array_sort(F.concat(known, F.col(names[RANDOM])))
+    merged = located.withColumn(names[RANDOM], F.when(F.size(names[RANDOM]) > 0, _without_covered(every)).otherwise(every))
+    spans = F.filter(names[RANDOM], lambda s: (s["kind"] != RANDOM) | (model.ratio(s["match"]) >= LEAST_RATIO))
     plain = F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
-    return listed.withColumn(column, plain).drop(*names.values())
+    return merged.withColumn(column, plain).drop(*names.values())
 
 
 def span_list(spans: Column) -> Column:
