@@ -8,15 +8,18 @@ Links are found without comparing all pairs.  The 64 bits are cut into 32
 segments of two bits, and each fingerprint is embedded as its 32 bit counts.
 The Manhattan distance of two embeddings never exceeds the number of differing
 bits, so a range join under that distance misses no link.  The join runs over
-a grid: with the segments in six groups, embeddings at most three apart agree
-on at least three whole groups, so they share one of the 20 cells that
-three groups span.  Fingerprints that share a cell are compared exactly.
+a grid: with the segments in k groups, embeddings at most three apart agree on
+at least k - 3 whole groups, so they share one of the cells that k - 3 groups
+span.  Within a cell, pairs whose Manhattan distance is too large are ruled out,
+and the others are compared bit by bit.  More fingerprints get more groups, whose
+cells are more numerous and smaller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,8 @@ from pallas.session import materialize
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-#: Segments (of two bits) in each of the six groups of the grid.
-GROUP_SEGMENTS = (6, 6, 5, 5, 5, 5)
+#: Segments (of two bits) of a fingerprint.
+SEGMENTS = 32
 #: Fingerprints of one cell that one block compares at most with as many others.
 BLOCK_ROWS = 256
 
@@ -83,29 +86,51 @@ def fingerprint_hex(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
-def _group_masks() -> list[int]:
-    masks, bit = [], 0
-    for segments in GROUP_SEGMENTS:
-        masks.append(((1 << 2 * segments) - 1) << bit)
-        bit += 2 * segments
-    return masks
+def grid_groups(fingerprints: int) -> int:
+    """Number of segment groups that makes the least work for so many fingerprints.
+
+    Each cell costs a fingerprint one row, and one comparison with each other
+    that falls there by chance; two random segments have equal counts in three
+    cases out of eight.
+    """
+
+    def work(groups: int) -> float:
+        agreeing = SEGMENTS * (groups - MAX_DISTANCE) / groups
+        return comb(groups, MAX_DISTANCE) * (1 + fingerprints * 0.375**agreeing)
+
+    return min(range(MAX_DISTANCE + 2, SEGMENTS // 2 + 1), key=work)
+
+
+def _group_masks(groups: int) -> list[int]:
+    edges = [2 * (SEGMENTS * g // groups) for g in range(groups + 1)]
+    return [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
 
 
 def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def _grid_cells(value: Column) -> Column:
-    """The cells of a fingerprint: for every three groups, their bit counts.
+# The bit counts of all segments are one number: counts 0, 1 and 2 are written 00, 01
+# and 11, so the Manhattan distance of two embeddings is the number of differing bits.
+_LOW_BITS = 0x5555555555555555
 
-    Each two-bit segment is replaced by its bit count, so the whole embedding
-    is one number.
-    """
-    low = F.lit(0x5555555555555555)
-    upper = F.shiftrightunsigned(value, 1)
-    two, one = value.bitwiseAND(upper).bitwiseAND(low), value.bitwiseXOR(upper).bitwiseAND(low)
-    embedded = F.shiftleft(two, 1).bitwiseOR(one)
-    keep = [sum(chosen) for chosen in combinations(_group_masks(), len(GROUP_SEGMENTS) - MAX_DISTANCE)]
+
+def _embedded(value: Column) -> Column:
+    upper, low = F.shiftrightunsigned(value, 1), F.lit(_LOW_BITS)
+    both, any_ = value.bitwiseAND(upper).bitwiseAND(low), value.bitwiseOR(upper).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(any_)
+
+
+def _embed(fps: np.ndarray) -> np.ndarray:
+    bits = fps.view(np.uint64)
+    upper, low = bits >> np.uint64(1), np.uint64(_LOW_BITS)
+    return (bits & upper & low) << np.uint64(1) | (bits | upper) & low
+
+
+def _grid_cells(value: Column, groups: int) -> Column:
+    """The cells of a fingerprint: for all but three groups, in every choice, their bit counts."""
+    embedded = _embedded(value)
+    keep = [sum(chosen) for chosen in combinations(_group_masks(groups), groups - MAX_DISTANCE)]
     return F.array(*[F.xxhash64(F.lit(n), embedded.bitwiseAND(F.lit(_signed(m)))) for n, m in enumerate(keep)])
 
 
@@ -132,7 +157,10 @@ def _links(blocks: np.ndarray, fps: np.ndarray) -> pa.RecordBatch:
     left, right = [fps[pairs[near]]], [fps[pairs[near] + 1]]
     for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
         own = np.unique(fps[start : start + size])
-        linked = np.bitwise_count(own[:, None] ^ own[None, :]) <= MAX_DISTANCE
+        counts = _embed(own)
+        linked = np.bitwise_count(counts[:, None] ^ counts[None, :]) <= MAX_DISTANCE
+        one, other = np.nonzero(linked)
+        linked[one, other] = np.bitwise_count(own[one] ^ own[other]) <= MAX_DISTANCE
         label = np.arange(len(own))
         while True:  # each takes the smallest label among its neighbours
             lower = np.where(linked, label, len(own)).min(axis=1)
@@ -147,15 +175,17 @@ def _links(blocks: np.ndarray, fps: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def near_links(fingerprints: DataFrame) -> DataFrame:
+def near_links(fingerprints: DataFrame, groups: int | None = None) -> DataFrame:
     """Links (a, b) that connect what is at most three bits apart.
 
-    ``fingerprints`` has distinct values ``fp``.  The links connect the same
+    ``fingerprints`` has distinct values ``fp``; ``groups`` sets how the grid is
+    cut (default: by their number) and changes no group of linked fingerprints.  The links connect the same
     fingerprints as all pairs would, but number at most one for each row of a
     compared block.  A full cell is cut into blocks of bounded size, and every
     two of its blocks meet in a task of their own.
     """
-    cells = fingerprints.select("fp", F.explode(_grid_cells(F.col("fp"))).alias("cell"))
+    groups = groups or grid_groups(fingerprints.count())
+    cells = fingerprints.select("fp", F.explode(_grid_cells(F.col("fp"), groups)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own, other = F.pmod(F.xxhash64("fp"), F.col("parts")), F.col("other")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pallas.llm import substring_dedup
 from pallas.operators.components import connected_components
-from pallas.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from pallas.llm.simhash import drop_near_duplicates, grid_groups, near_duplicate_groups, near_links
 from pallas.llm.substring_dedup import remove_repeated_passages
 
 DOCUMENT = "doc_id bigint, text string"
@@ -61,14 +61,20 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(len(r["fingerprint"]) == 16 for r in found.values())
 
 
-def test_links_join_a_full_cell(spark):
+def test_more_fingerprints_get_more_groups():
+    groups = [grid_groups(10**n) for n in range(12)]
+    assert groups == sorted(groups) and groups[0] == 5 and groups[10] > 8
+
+
+@pytest.mark.parametrize("groups", [5, 6, 8])
+def test_links_join_a_full_cell(spark, groups):
     """More close fingerprints than one block holds, half of them in a second group."""
     draw = random.Random(1)
     close = {sum(1 << b for b in draw.sample(range(14), 2)) for _ in range(2000)}
     wide = {x | sum(1 << b for b in draw.sample(range(14, 40), 2)) for x in close for _ in range(8)}
     far = {x ^ 0x7FFFFF0000000000 for x in list(wide)[:300]}
     values = sorted(close | wide | far)
-    links = near_links(spark.createDataFrame([(v,) for v in values], "fp bigint")).collect()
+    links = near_links(spark.createDataFrame([(v,) for v in values], "fp bigint"), groups).collect()
     assert all((r["a"] ^ r["b"]).bit_count() <= 40 for r in links)
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links)).collect()}
 
