@@ -50,6 +50,18 @@ def forecast_counts(model_rows: DataFrame, features=FEATURES, seed: int = 42, **
     return scored.select(*KEYS, "label", F.round("prediction").alias("prediction"))
 
 
+def forecast_ahead(known: DataFrame, ahead: DataFrame, features=FEATURES, seed: int = 42, **forest_args) -> DataFrame:
+    """Train on all known rows and predict the rows ahead, as whole counts.
+    Without a row to learn from there is no forecast."""
+    train = number_beats(known).dropna(subset=[*features, "label"])
+    if train.isEmpty():
+        return ahead.limit(0).select(*KEYS, F.lit(0.0).alias("prediction"))
+    scored = fit_forest(train, features, seed=seed, **forest_args).transform(
+        number_beats(ahead).dropna(subset=list(features))
+    )
+    return scored.select(*KEYS, F.round("prediction").alias("prediction"))
+
+
 def forecast_r2(predictions: DataFrame) -> DataFrame:
     """1 - mean squared error / population variance of the label."""
     return predictions.agg(

@@ -106,7 +106,13 @@ def reciprocal_groups(edges: DataFrame) -> DataFrame:
     return grouped.join(sizes, "group_id").select("node", "group_id", "n_members")
 
 
-def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.003) -> DataFrame:
+#: Links of one node that one task handles together when scores are passed on.
+LINKS_IN_SLICE = 100_000
+
+
+def influence(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.003, slice_links: int = LINKS_IN_SLICE
+) -> DataFrame:
     """PageRank of every node with an edge: rows (node, score), which add up to 1.
 
     Repeated edges count once.  A node without leaving edges passes its score to
@@ -116,22 +122,47 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.003)
     grow, and less with every step.  Five steps are planned at a time; when they
     raise no score by more than ``tolerance`` of its value, what is still missing
     is about as small.
+
+    Links are dealt to tasks by source once and stay there; each step moves only
+    scores.  The links of a node with very many are cut into slices, and its score
+    is sent to each slice.
     """
+    spark = edges.sparkSession
     links = materialize(edges.select("src", "dst").na.drop().distinct(), "influence_links")
-    shares = links.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
-    links = materialize(links.join(shares, "src"), "influence_links")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    scores = base = materialize(nodes.withColumn("score", F.lit(1.0)), "influence_nodes")
-    while True:
-        before = scores.withColumnRenamed("score", "before")
-        for _ in range(5):
-            passed = links.join(scores, F.col("src") == F.col("node"))
-            passed = passed.select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("score"))
-            scores = base.unionByName(passed).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(scores, "influence_scores")
-        growth = scores.join(before, "node").agg(F.max(F.col("score") / F.col("before") - 1)).first()[0]
-        if (growth or 0.0) <= tolerance:
-            return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    leaving = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
+    leaving = leaving.select("node", (damping / F.col("n")).alias("share"), F.ceil(F.col("n") / slice_links).alias("slices"))
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(leaving, "node", "left")
+    base = materialize(nodes.withColumn("score", F.lit(1.0)), "influence_nodes")
+
+    slices = base.select(F.col("node").alias("src"), "slices")
+    dealt = (
+        links.join(slices, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "slices").alias("slice"), "dst")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "slice")
+        .sortWithinPartitions("src", "slice")
+        .persist()
+    )
+    scores = base
+    try:
+        dealt.count()  # plans know how links are dealt only once they are stored
+        while True:
+            before = scores.select("node", F.col("score").alias("before"))
+            for _ in range(5):
+                sent = scores.where("slices is not null").select(
+                    F.col("node").alias("src"),
+                    (F.col("share") * F.col("score")).alias("score"),
+                    F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"),
+                )
+                passed = dealt.join(sent, ["src", "slice"]).select(F.col("dst").alias("node"), "score")
+                scores = base.unionByName(passed, allowMissingColumns=True).groupBy("node").agg(
+                    F.max("share").alias("share"), F.max("slices").alias("slices"), F.sum("score").alias("score")
+                )
+            scores = materialize(scores, "influence_scores")
+            growth = scores.join(before, "node").agg(F.max(F.col("score") / F.col("before") - 1)).first()[0]
+            if (growth or 0.0) <= tolerance:
+                return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    finally:
+        dealt.unpersist()
 
 
 def _pair_summary(edges: DataFrame) -> DataFrame:

@@ -225,6 +225,30 @@ def lag_features(panel: DataFrame, entity: str = "beat", lags=DEFAULT_LAGS) -> D
     return panel.select("*", *[F.lag("n", k).over(w).alias(f"lag{k}") for k in lags])
 
 
+def coming_week_rows(panel: DataFrame, entity: str = "beat") -> DataFrame:
+    """One row (entity, week_year, week, n) for each entity of a weekly panel, in
+    the ISO week after the latest one of any entity; ``n`` is not known yet."""
+    latest = panel.agg(F.max(F.struct("week_year", "week")).alias("w")).select(
+        F.date_add(iso_week_thursday(F.col("w.week_year"), F.col("w.week")), 7)
+    )
+    coming = panel.select(entity).distinct().withColumn("thursday", latest.scalar())
+    return coming.select(
+        entity,
+        iso_week_year(F.col("thursday")).alias("week_year"),
+        iso_week(F.col("thursday")).alias("week"),
+        F.lit(None).cast("bigint").alias("n"),
+    )
+
+
+def latest_rate(weeks: DataFrame, rates_long: DataFrame) -> DataFrame:
+    """Attach to rows of one single week the indicator of the month holding its
+    Thursday or, while that is not published, of the latest month before it."""
+    thursday = weeks.agg(F.max(iso_week_thursday(F.col("week_year"), F.col("week")))).scalar()
+    month = F.make_date(F.col("year").cast("int"), F.col("month"), F.lit(1))
+    published = rates_long.where(F.col("value").isNotNull() & (month <= thursday))
+    return weeks.withColumn("rate", published.agg(F.max_by("value", month)).scalar())
+
+
 def count_panel(df: DataFrame, entity: str = "beat", period: str = "year", n_periods: int = 5) -> DataFrame:
     """Complete entity x period count grid over the latest ``n_periods``
     periods, zero-filled.

@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pallas.operators import clustering, forecast
+from pallas.operators import clustering, forecast, incidents
 from pallas.operators import graph as g
 from pallas.plans import incidents as incident_plans
 from pallas.plans import payments as payment_plans
@@ -43,6 +43,22 @@ def weekly_beat_forecast_r2(spark: SparkSession, data_dir: str, seed: int = 42)
     return forecast.forecast_r2(weekly_beat_forecast(spark, data_dir, seed=seed))
 
 
+def next_week_beat_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42, current_dir: str | None = None
+) -> DataFrame:
+    """Expected number of reports in the coming week for every beat with at least
+    ten weeks of reports, learned from all weeks so far.  Saves the forecast
+    (Parquet) and returns what was saved."""
+    weekly = checkpoint(incident_plans.weekly_beat_counts(spark, data_dir, current_dir))
+    rates = incident_plans.monthly_rates_long(spark, data_dir)
+    lags = checkpoint(incidents.lag_features(weekly.unionByName(incidents.coming_week_rows(weekly))))
+    known = incidents.forecast_features(incidents.join_monthly_rate(lags.where("n is not null"), rates))
+    ahead = incidents.forecast_features(incidents.latest_rate(lags.where("n is null"), rates))
+    out = output_folder(spark, "next_week_beat_forecast", out_dir)
+    forecast.forecast_ahead(checkpoint(known), ahead, seed=seed).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # -------------------------------------------------------------- clustering
 
 _Z = ["z_emoji", "z_utility", "z_food", "z_chars", "z_words", "z_word_len"]

@@ -111,6 +111,13 @@ def test_influence_solves_its_equation(spark, shape):
     assert all(got[k] == pytest.approx(want[k], rel=0.005) for k in want)
 
 
+def test_slices_of_links_change_no_score(spark):
+    pairs = [(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(1, 39)] + [(39, 0)]
+    whole = {r.node: r.score for r in graph.influence(_edges(spark, pairs)).collect()}
+    sliced = {r.node: r.score for r in graph.influence(_edges(spark, pairs), slice_links=4).collect()}
+    assert sliced == pytest.approx(whole)
+
+
 def test_influence_without_edges(spark):
     assert graph.influence(_edges(spark, [(1, 2)]).limit(0)).count() == 0
 

@@ -1,10 +1,13 @@
 """Forecast, clustering and approximate jobs: laws and brute-force checks."""
 
+from datetime import date, timedelta
+
 import pytest
 from comparison import duck
 from pyspark.sql import functions as F
 
 from pallas.operators import clustering, forecast
+from pallas.operators import incidents as ops
 from pallas.plans import incidents, models, payments
 
 
@@ -26,6 +29,49 @@ def test_forecast_beats_the_mean_with_enough_weeks(spark):
     assert r2 > 0
 
 
+def _weeks(spark, counts):
+    """Weekly counts of each beat, the last of them in the last week of 2020."""
+    rows = []
+    for beat, ns in counts.items():
+        for back, n in enumerate(reversed(ns)):
+            year, week, _ = (date(2020, 12, 31) - timedelta(weeks=back)).isocalendar()
+            rows.append((beat, year, week, n))
+    return spark.createDataFrame(rows, "beat string, week_year int, week int, n bigint")
+
+
+def test_coming_week_follows_the_latest(spark):
+    weekly = _weeks(spark, {"12A": list(range(1, 13)), "7": [5] * 9})
+    rates = spark.createDataFrame([(2021, 1, None), (2020, 11, 4.5), (2020, 12, None), (2021, 2, 9.0)],
+                                  "year int, month int, value double")
+    coming = ops.coming_week_rows(weekly)
+    assert sorted(tuple(r) for r in coming.collect()) == [("12A", 2021, 1, None), ("7", 2021, 1, None)]
+    lags = ops.lag_features(weekly.unionByName(coming)).where("n is null")
+    ahead = ops.forecast_features(ops.latest_rate(lags, rates)).collect()
+    assert [(r.beat, r.rate, r.lag1, r.lag5, r.lag10) for r in ahead] == [("12A", 4.5, 12, 8, 3)]
+    assert ops.coming_week_rows(weekly.limit(0)).count() == 0
+
+
+def test_forecast_ahead_tells_busy_beats_from_quiet_ones(spark):
+    weekly = _weeks(spark, {"1": [2, 3] * 20, "2": [30, 31] * 20, "12A": [9, 8] * 20, "3": [4] * 9})
+    rates = spark.createDataFrame([(y, m, 5.0) for y in (2020, 2021) for m in range(1, 13)],
+                                  "year int, month int, value double")
+    lags = ops.lag_features(weekly.unionByName(ops.coming_week_rows(weekly)))
+    known = ops.forecast_features(ops.join_monthly_rate(lags.where("n is not null"), rates))
+    ahead = ops.forecast_features(ops.latest_rate(lags.where("n is null"), rates))
+    found = {r.beat: r.prediction for r in forecast.forecast_ahead(known, ahead).collect()}
+    assert found.keys() == {"1", "2", "12A"}
+    assert 2 <= found["1"] < found["12A"] < found["2"] <= 31
+    assert forecast.forecast_ahead(known.limit(0), ahead).count() == 0
+
+
+def test_next_week_has_every_beat_with_ten_weeks(spark, small_dir):
+    found = models.next_week_beat_forecast(spark, small_dir)
+    assert found.columns == ["beat", "week_year", "week", "prediction"]
+    weeks = incidents.weekly_beat_counts(spark, small_dir).groupBy("beat").count().where("count >= 10")
+    assert sorted(r.beat for r in found.collect()) == sorted(r.beat for r in weeks.collect())
+    assert found.select("week_year", "week").distinct().count() <= 1
+
+
 def test_split_is_reproducible_in_sql(spark, small_dir):
     from pallas.operators.forecast import train_test_split
     got = {(r.beat, r.week_year, r.week): r.is_test
