@@ -1,18 +1,20 @@
 """Removal of long passages that an earlier document already holds.
 
-The corpus is its own reference, and documents are parsed against it in the
-manner of relative Lempel-Ziv: each document is cut into blocks, the blocks of
-all documents form an index, and a document's factors are the stretches that
-the index finds in a document with a smaller id.
-
-Blocks are cut where the text itself says so, which makes equal passages fall
-into equal blocks: every window of 50 words is represented by the smallest hash
-among its ten-word phrases (its anchor), and a block is a maximal run of
-windows with one anchor.  A block found whole in an earlier document is a
-factor.  Where a passage begins or ends inside a block, the blocks differ
-although some of their windows may agree; only there, at the factor boundaries,
-single windows are looked up.  The outcome is the same as looking up every
-window of every document, with a small part of the rows.
+The corpus is its own reference, and each document is parsed against it as in
+relative Lempel-Ziv compression: into factors, which point to a place in an
+earlier document where the same words stand, and into words found nowhere.  Only
+factors of at least 50 words count; they are what is removed, and with them the
+document can be put together again.
+
+The reference is indexed in blocks, which are cut where the text itself says so,
+so that equal passages fall into equal blocks: every window of 50 words is
+represented by the smallest hash among its ten-word phrases (its anchor), and a
+block is a maximal run of windows with one anchor.  A factor starts at a block or
+window found in an earlier document, and goes on as long as what follows stands
+next in the same document.  Where a passage begins or ends inside a block, the
+blocks differ although some of their windows may agree; only there, at the factor
+boundaries, single windows are looked up.  The words that go are the same as if
+every window of every document were looked up, with a small part of the rows.
 """
 
 from __future__ import annotations
@@ -78,6 +80,7 @@ _INDEXED = StructType(
         StructField("whole_sha256", StringType()),
         StructField("anchors", _LONGS),
         StructField("blocks", _LONGS),
+        StructField("starts", _LONGS),
     ]
 )
 
@@ -90,31 +93,69 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 @F.arrow_udf(_INDEXED)
 def _index(texts: pa.Array) -> pa.Array:
-    counts, digests, anchors, blocks = [], [], [], []
+    counts, digests, anchors, blocks, firsts = [], [], [], [], []
     for raw in texts.cast(pa.binary()).to_pylist():
         buf, starts, ends, words = _parse(raw)
         counts.append(len(starts))
         digests.append(hashlib.sha256(_kept_text(buf, starts, ends)).hexdigest())
-        own = _blocks(words)[2:] if len(starts) >= WINDOW else (np.zeros(0, np.uint64),) * 2
-        anchors.append(own[0].view(np.int64))
-        blocks.append(own[1].view(np.int64))
-    columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), _lists(anchors), _lists(blocks)]
+        first, _, anchor, block = _blocks(words) if len(starts) >= WINDOW else (np.zeros(0, np.uint64),) * 4
+        anchors.append(anchor.view(np.int64))
+        blocks.append(block.view(np.int64))
+        firsts.append(first)
+    columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), *map(_lists, (anchors, blocks, firsts))]
     return pa.StructArray.from_arrays(columns, names=_INDEXED.names)
 
 
-@F.arrow_udf(_LONGS)
+_WINDOWS = StructType([StructField("windows", _LONGS), StructField("starts", _LONGS)])
+
+
+@F.arrow_udf(_WINDOWS)
 def _windows_of(texts: pa.Array, open_blocks: pa.Array) -> pa.Array:
-    """Hashes of the windows in the given blocks of each text."""
-    found = []
+    """Hash and first place of each window in the given blocks of each text."""
+    found, places = [], []
     for raw, wanted in zip(texts.cast(pa.binary()).to_pylist(), open_blocks):
         words = _parse(raw)[3]
         starts, ends, _, contents = _blocks(words)
-        inside = np.repeat(np.isin(contents.view(np.int64), wanted.values.to_numpy()), ends - starts)
-        found.append(np.unique(words.windows(WINDOW)[inside].view(np.int64)))
-    return _lists(found)
+        inside = np.flatnonzero(np.repeat(np.isin(contents.view(np.int64), wanted.values.to_numpy()), ends - starts))
+        windows, first = np.unique(words.windows(WINDOW)[inside].view(np.int64), return_index=True)
+        found.append(windows)
+        places.append(inside[first])
+    return pa.StructArray.from_arrays([_lists(found), _lists(places)], names=_WINDOWS.names)
+
+
+def _look_up(content: np.ndarray, entries: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each hash is among the entries (hash, source, place), and its source and place."""
+    if not entries.is_valid or not len(entries.values):
+        return np.zeros(len(content), bool), np.zeros(len(content), np.int64), np.zeros(len(content), np.int64)
+    known, source, place = (entries.values.field(k).to_numpy() for k in range(3))
+    order = np.argsort(known)
+    at = order[np.minimum(np.searchsorted(known, content.view(np.int64), sorter=order), len(known) - 1)]
+    return known[at] == content.view(np.int64), source[at], place[at]
+
 
+def _factors(words: Sequence, blocks: pa.ListScalar, windows: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """Start, end, source and start in the source of each factor, in words.
 
-_SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
+    Factors don't overlap: each runs as far as its source agrees, and the next
+    one begins where it ends.
+    """
+    starts, ends, _, contents = _blocks(words)
+    found, source, place = (np.repeat(x, ends - starts) for x in _look_up(contents, blocks))
+    shift = place - np.repeat(starts, ends - starts)
+    single, window_source, window_place = _look_up(words.windows(WINDOW), windows)
+    single &= ~found
+    source[single] = window_source[single]
+    shift[single] = (window_place - np.arange(len(single)))[single]
+    found |= single
+    turns = (found[1:] != found[:-1]) | (source[1:] != source[:-1]) | (shift[1:] != shift[:-1])
+    first = np.flatnonzero(np.r_[True, turns])
+    last = np.r_[first[1:], len(found)][found[first]] + WINDOW - 1
+    first = first[found[first]]
+    begin = np.maximum(first, np.r_[0, last[:-1]]) if len(first) else first
+    return begin, last, source[first], shift[first] + begin
+
+
+_SPAN = StructType([StructField(c, LongType()) for c in ("start", "end", "source_id", "source_start")])
 _CLEANED = StructType(
     [
         StructField("n_removed", LongType()),
@@ -126,30 +167,22 @@ _CLEANED = StructType(
 
 @F.arrow_udf(_CLEANED)
 def _clean(texts: pa.Array, whole_blocks: pa.Array, single_windows: pa.Array) -> pa.Array:
-    """Cut the duplicate factors out of each text; spans count words."""
-    rows = []
+    """Cut the factors out of each text."""
+    counts, kept, factors = [], [], []
     for raw, whole, single in zip(texts.cast(pa.binary()).to_pylist(), whole_blocks, single_windows):
         buf, word_starts, word_ends, words = _parse(raw)
-        starts, ends, _, contents = _blocks(words)
-        factor = np.repeat(np.isin(contents.view(np.int64), whole.values.to_numpy()), ends - starts)
-        if single.is_valid and len(single.values):
-            factor |= np.isin(words.windows(WINDOW).view(np.int64), single.values.to_numpy())
+        found = _factors(words, whole, single)
         steps = np.zeros(len(word_starts) + 1, np.int64)
-        steps[: len(factor)] += factor
-        steps[WINDOW : WINDOW + len(factor)] -= factor
+        np.add.at(steps, found[0], 1)
+        np.add.at(steps, found[1], -1)
         removed = np.cumsum(steps)[:-1] > 0
-        edges = np.flatnonzero(np.diff(np.r_[False, removed, False])).tolist()
-        kept = _kept_text(buf, word_starts, word_ends, ~removed).decode("utf-8", "replace")
-        spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
-        rows.append({"n_removed": int(removed.sum()), "kept_text": kept, "spans": spans})
-    kinds = pa.struct(
-        [
-            ("n_removed", pa.int64()),
-            ("kept_text", pa.string()),
-            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-        ]
-    )
-    return pa.array(rows, kinds)
+        counts.append(int(removed.sum()))
+        kept.append(_kept_text(buf, word_starts, word_ends, ~removed).decode("utf-8", "replace"))
+        factors.append(found)
+    offsets = np.cumsum([0, *(len(f[0]) for f in factors)]).astype(np.int32)
+    fields = [pa.array(np.concatenate([f[k] for f in factors] or [[]]).astype(np.int64)) for k in range(4)]
+    spans = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, names=_SPAN.names))
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(kept, pa.string()), spans], names=_CLEANED.names)
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -157,9 +190,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     A word goes when it lies in 50 consecutive words that also occur in a
     document with a smaller doc_id; what is removed elsewhere does not matter.
-    Returns doc_id, n_words, n_removed, spans (removed stretches, as word
-    positions), kept_text (the words that stay, joined by one space; null where
-    nothing is removed, so that clean texts are not copied) and kept_sha256.
+    Returns doc_id, n_words, n_removed, spans (the factors removed: start and end
+    as word positions, the earlier document that holds the same words, and where
+    they start there), kept_text (the words that stay, joined by one space; null
+    where nothing is removed, so that clean texts are not copied) and kept_sha256.
 
     Null and short texts lose nothing.  A document without an id neither loses
     words nor makes others lose them, and documents that share an id do not
@@ -173,19 +207,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
     totals = indexed.select("row", "doc_id", "n_words", "whole_sha256")
     blocks = indexed.where("doc_id is not null").select(
-        "row", "doc_id", F.explode(F.arrays_zip("anchors", "blocks")).alias("b")
-    ).select("row", "doc_id", F.col("b.anchors").alias("anchor"), F.col("b.blocks").alias("block"))
+        "row", "doc_id", F.inline(F.arrays_zip("anchors", "blocks", "starts")).alias("anchor", "block", "start")
+    )
 
     # Where each block occurs first, and whether its anchor has other blocks too.
-    first = blocks.groupBy("anchor", "block").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    earliest = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("place")]
+    first = blocks.groupBy("anchor", "block").agg(*earliest)
     first = materialize(first, "passages_blocks")
     varied = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
     useful = (
         first.join(varied, "anchor", "left")
         .where("last > first or variants > 1")
-        .select("anchor", "block", "first", F.col("variants").isNotNull().alias("varied"))
+        .select("anchor", "block", "first", "place", F.col("variants").isNotNull().alias("varied"))
     )
-    whole = F.when(F.col("first") < F.col("doc_id"), F.col("block"))
+    whole = F.when(F.col("first") < F.col("doc_id"), F.struct("block", "first", "place"))
     boundary = F.when((F.col("first") == F.col("doc_id")) & F.col("varied"), F.col("block"))
     todo = (
         blocks.join(useful, ["anchor", "block"])
@@ -198,15 +233,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     # Single windows, at the boundaries only.
     windows = texts.where(F.size("boundary") > 0).select(
-        "row", "doc_id", F.explode(_windows_of("text", "boundary")).alias("window")
-    )
+        "row", "doc_id", _windows_of("text", "boundary").alias("w")
+    ).select("row", "doc_id", F.inline(F.arrays_zip("w.windows", "w.starts")).alias("window", "start"))
     windows = materialize(windows, "passages_windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = windows.groupBy("window").agg(*earliest).where("last > first").drop("last")
     single = (
-        windows.join(earliest.where("last > first").select("window", "first"), "window")
+        windows.join(shared, "window")
         .where("first < doc_id")
         .groupBy("row")
-        .agg(F.collect_set("window").alias("single"))
+        .agg(F.collect_set(F.struct("window", "first", "place")).alias("single"))
     )
     cleaned = (
         texts.join(single, "row", "left")

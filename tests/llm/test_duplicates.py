@@ -156,6 +156,28 @@ def test_spans_and_kept_text_agree(spark):
         assert len(r["kept_text"].split()) == r["n_words"] - r["n_removed"]
 
 
+def test_factors_point_to_the_same_words_in_an_earlier_document(spark):
+    rows = [r for r in odd_passages() if r[0] not in (None, 5)]
+    words = {i: (t or "").split() for i, t in rows}
+    found = remove_repeated_passages(spark.createDataFrame(rows, DOCUMENT)).where("n_removed > 0").collect()
+    assert found
+    for r in found:
+        end = 0
+        for s in r["spans"]:
+            assert end <= s["start"] < s["end"] and s["source_id"] < r["doc_id"]
+            source = words[s["source_id"]][s["source_start"] :][: s["end"] - s["start"]]
+            assert source == words[r["doc_id"]][s["start"] : s["end"]]
+            end = s["end"]
+
+
+def test_a_copy_is_one_factor(spark):
+    text = " ".join(f"w{k}" for k in range(400))
+    rows = [(1, "before " + text), (2, "x y " + text[:-20] + " z"), (3, text)]
+    found = {r["doc_id"]: r["spans"] for r in remove_repeated_passages(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert [tuple(s) for s in found[3]] == [(0, 400, 1, 1)]
+    assert [tuple(s) for s in found[2]] == [(2, 398, 1, 1)]
+
+
 def test_no_documents_no_passages(spark):
     assert remove_repeated_passages(spark.createDataFrame([], DOCUMENT)).count() == 0
 
