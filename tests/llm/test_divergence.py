@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from pallas.llm.divergence import source_divergences
+from pallas.llm.divergence import _compare, source_divergences
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
 
@@ -60,5 +61,13 @@ def test_equals_sums_over_the_whole_vocabulary(spark, blocks):
     assert sorted(map(tuple, found.collect())) == sorted(differences(rows, 20, 9))
 
 
+def test_a_pair_has_one_name_whatever_the_order_of_rows():
+    row = {"lang": "en", "low": 0, "high": 0, "term_block": 0, "block": 0, "n_terms": 2}
+    rows = [row | {"source": s, "term": t, "share": n} for s, t, n in [("a", None, 1), ("b", None, 2), ("b", "x", 9), ("c", None, 4)]]
+    found = [_compare(pa.Table.from_pylist(r)).to_pylist() for r in (rows, rows[::-1])]
+    pairs = [sorted((p["source"], p["other"], p["value"]) for p in f) for f in found]
+    assert pairs == [[("a", "b", 9), ("a", "c", 6), ("b", "c", 7)]] * 2
+
+
 def test_empty_table(spark):
     assert source_divergences(spark.createDataFrame([], DOCUMENT)).collect() == []
