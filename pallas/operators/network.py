@@ -62,31 +62,86 @@ def triangles(edges: DataFrame) -> DataFrame:
     return found.select("node", "n_partners", "n_triangles", F.try_divide("n_triangles", pairs).alias("clustering"))
 
 
+def _fall(state: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
+    """Let everyone fall to the greatest ``k`` for which ``k`` partners stand at ``k`` or more.
+
+    Partners are counted by where they stand before they are sorted, so that an
+    account with very many has no more rows than there are different standings.
+    """
+    from_top = Window.partitionBy("node").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    theirs = state.select(F.col("node").alias("partner"), F.col("core").alias("at"))
+    met = links.join(theirs, "partner").select("node", "at", F.lit(1).cast("bigint").alias("n"))
+    standing = met.unionByName(known).groupBy("node", "at").agg(F.sum("n").alias("n"))
+    standing = standing.withColumn("n", F.sum("n").over(from_top))
+    return standing.groupBy("node").agg(F.max(F.least("at", "n")).alias("core"))
+
+
+def _moving_levels(before: DataFrame, state: DataFrame) -> DataFrame:
+    """The levels that someone fell below, each with the next lower one that nobody did.
+
+    Nobody stands higher than the root of twice the number of pairs after the first
+    fall, so there are few levels.
+    """
+    top = state.agg(F.max("core")).first()[0] or 0
+    was = F.least("was", F.lit(top))
+    fallen = state.join(before.select("node", F.col("core").alias("was")), "node").where(F.col("core") < was)
+    levels = fallen.select(F.explode(F.sequence(F.col("core") + 1, was)).alias("core")).distinct().collect()
+    rows, last, least = [], None, None
+    for level in sorted(r.core for r in levels):
+        least = least if last == level - 1 else level - 1
+        rows.append((level, least))
+        last = level
+    return state.sparkSession.createDataFrame(rows, "core bigint, least bigint")
+
+
 def cores(edges: DataFrame) -> DataFrame:
     """The core number of each user: node, n_partners and core, the greatest ``k``
     for which the user is in a set whose members have ``k`` partners in it each.
 
-    Everyone starts at their number of partners, and falls to the greatest ``k`` for
-    which ``k`` partners stand at ``k`` or more, until nobody falls.  Partners are
-    counted by where they stand before they are sorted, so that an account with very
-    many has no more rows than there are different standings.  Three steps are
-    planned at a time.
+    Everyone starts at their number of partners and falls until nobody falls any
+    more, three steps planned at a time.  When nobody fell below a level ``k``, those
+    at ``k`` or higher have ``k`` partners among themselves, and stay.  So whoever
+    stands at such a level is settled, and others can't fall below the next such
+    level.  Only links between users that move between the same two levels are kept:
+    partners above always count, and partners below never do.
     """
     links = materialize(_both_ways(partners(edges)), "core_links")
     degrees = materialize(_degrees(links), "core_degrees")
-    state, before = degrees.select("node", F.col("n_partners").alias("core")), None
-    from_top = Window.partitionBy("node").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    state = degrees.select("node", F.col("n_partners").alias("core"))
+    one = F.lit(1).cast("bigint")
+    known, above = degrees.select("node", one.alias("at"), one.alias("n")), None
+    settled = None
     while True:
-        total = state.agg(F.sum("core")).first()[0]
-        if total == before:
-            return degrees.join(state, "node").select("node", "n_partners", "core")
-        before = total
-        for _ in range(3):
-            theirs = state.select(F.col("node").alias("partner"), F.col("core").alias("at"))
-            standing = links.join(theirs, "partner").groupBy("node", "at").agg(F.count(F.lit(1)).alias("n"))
-            standing = standing.withColumn("n", F.sum("n").over(from_top))
-            state = standing.groupBy("node").agg(F.max(F.least("at", "n")).alias("core"))
-        state = materialize(state, "core_state")
+        for _ in range(2):
+            before = state
+            for _ in range(3):
+                state = _fall(state, links, known)
+            state = materialize(state, "core_state")
+        levels = _moving_levels(before, state)
+        placed = state.join(F.broadcast(levels), "core", "left")
+        placed = materialize(placed.select("node", "core", F.coalesce("least", "core").alias("least")), "core_placed")
+        still = placed.where("core = least").select("node", "core")
+        settled = still if settled is None else settled.unionByName(still)
+        if levels.isEmpty():
+            return degrees.join(settled, "node").select("node", "n_partners", "core")
+
+        moving = placed.where("core > least")
+        theirs = placed.select(
+            F.col("node").alias("partner"), F.col("least").alias("their_least"), (F.col("core") > F.col("least")).alias("moves")
+        )
+        met = links.join(moving.select("node", "least"), "node").join(theirs, "partner")
+        met = met.where("their_least > least OR (their_least = least AND moves)")
+        met = materialize(met.select("node", "partner", (F.col("their_least") > F.col("least")).alias("over")), "core_links")
+        links = met.where("NOT over").select("node", "partner")
+        over = met.where("over").select("node", one.alias("n"))
+        over = (over if above is None else over.unionByName(above)).groupBy("node").agg(F.sum("n").alias("n"))
+        above = materialize(moving.join(over, "node", "left").na.fill(0, ["n"]), "core_above")
+        # Partners above count wherever the user may stand; at the least level there are enough.
+        counts = F.array(
+            F.struct(F.col("core").alias("at"), F.col("n")), F.struct(F.col("least").alias("at"), F.col("least").alias("n"))
+        )
+        known, above = above.select("node", F.inline(counts)), above.select("node", "n")
+        state = moving.select("node", "core")
 
 
 def reach(edges: DataFrame, steps: int = 6, precision: int = 12) -> DataFrame:

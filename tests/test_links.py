@@ -110,6 +110,23 @@ def test_cores_equal_those_of_peeling(spark):
     assert network.cores(edges.limit(0)).collect() == []
 
 
+def test_settled_users_leave_the_rounds(spark, monkeypatch):
+    """A long chain falls apart from its ends; a dense group beside it is settled at once."""
+    group = [(a, b) for a in range(8) for b in range(a)]
+    edges = spark.createDataFrame([*group, (7, 20), *((k, k + 1) for k in range(20, 36))], "src bigint, dst bigint")
+    kept, store = [], network.materialize
+
+    def count_links(df, name):
+        stored = store(df, name)
+        if name == "core_links":
+            kept.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(network, "materialize", count_links)
+    assert {r.node: r.core for r in network.cores(edges).collect()} == {k: 7 if k < 8 else 1 for k in [*range(8), *range(20, 37)]}
+    assert kept[0] == 2 * (len(group) + 17) and kept[-1] < 34
+
+
 def test_reach_is_close_to_a_search(spark):
     edges, friends = made_up_edges(spark)
     found = {(r.node, r.steps): r.n_est for r in network.reach(edges).collect()}
