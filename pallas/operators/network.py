@@ -6,11 +6,20 @@ them in either direction; repeated edges and self-loops don't matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pallas.session import materialize
 
+#: The most accounts whose reach all tasks know.
+MOST_HUBS = 2000
+#: Who has more partners than this takes them in by parts of about this size.
+CROWDED = 10_000
+
 
 def partners(edges: DataFrame) -> DataFrame:
     """Every pair of partners once, as (low, high)."""
@@ -144,24 +153,111 @@ def cores(edges: DataFrame) -> DataFrame:
         state = moving.select("node", "core")
 
 
+def _ranks(hashes: np.ndarray, precision: int) -> tuple[np.ndarray, np.ndarray]:
+    """Register and rank of 32-bit hashes: their first bits, and where the others have their first 1."""
+    bits, rest = hashes.astype(np.int64) & 0xFFFFFFFF, 32 - precision
+    return bits >> rest, (rest + 1 - np.frexp((bits & ((1 << rest) - 1)).astype(np.float64))[1]).astype(np.uint8)
+
+
+def _estimates(counts: np.ndarray) -> np.ndarray:
+    """Number of users in each sketch, from how many of its registers stand at each rank.
+
+    This is Ertl's estimate for HyperLogLog, which needs no correction for small or large sets.
+    """
+    size, last = counts[0].sum(), counts.shape[1] - 1
+    share, weight = 1 - counts[:, last] / size, 1.0
+    full = 1 - share
+    for _ in range(40):
+        share, weight = np.sqrt(share), weight / 2
+        full = full - (1 - share) ** 2 * weight
+    z = size * full / 3
+    for rank in range(last - 1, 0, -1):
+        z = (z + counts[:, rank]) / 2
+    share, weight = counts[:, 0] / size, 1.0
+    empty = share
+    for _ in range(40):
+        share = share**2
+        empty, weight = empty + share * weight, weight * 2
+    return size**2 / (2 * np.log(2) * (z + size * empty))
+
+
+def _merge_sketches(groups: DataFrame, hubs: dict[int, int], known: np.ndarray, precision: int) -> DataFrame:
+    """Unite what each node's partners reach: node, named, rest, n and, for hubs, registers.
+
+    ``known`` holds an empty sketch and then those of all hubs after each step.  Up to
+    1,024 users are kept one by one, as hashes in ``rest``, unless a hub's sketch is part
+    of them.  All others are a sketch: the rows of ``known`` with the largest sketches
+    that are part of it are ``named``, and ``rest`` has a hash for each register that
+    stands higher than in those.
+    """
+    weight = known.sum(axis=1, dtype=np.int64)
+    low = 32 - precision
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows, counts = [], []
+            for node, named, rest in zip(frame["node"], frame["named"], frame["rest"]):
+                named, rest = np.unique(named).astype(np.int64), np.unique(rest).astype(np.int32)
+                n = len(rest) if not len(named) and len(rest) <= 1024 else None
+                registers = None
+                if n is None or node in hubs:
+                    full = known[named].max(axis=0, initial=0)
+                    np.maximum.at(full, *_ranks(rest, precision))
+                if n is None:
+                    counts.append(np.bincount(full, minlength=low + 2))
+                if node in hubs:
+                    named, rest, registers = [len(known) + hubs[node]], [], full.tobytes()
+                elif n is None:
+                    named = named[np.argsort(-weight[named], kind="stable")[:16]] if len(named) else np.array([0])
+                    above = np.flatnonzero(full > known[named].max(axis=0))
+                    rest = ((above << low) | ((1 << low) >> full[above].astype(np.int64))).astype(np.uint32).view(np.int32)
+                rows.append((node, named, rest, n, registers))
+            merged = pd.DataFrame(rows, columns=["node", "named", "rest", "n", "registers"]).astype({"n": "float64"})
+            if counts:
+                merged.loc[merged["n"].isna(), "n"] = _estimates(np.array(counts))
+            yield merged
+
+    return groups.mapInPandas(merge, "node bigint, named array<int>, rest array<int>, n double, registers binary")
+
+
 def reach(edges: DataFrame, steps: int = 6, precision: int = 12) -> DataFrame:
     """About how many others each user reaches by chains of 1 to ``steps`` partners:
     node, steps and n_est.
 
     Each user keeps a sketch of the users reached so far and in every step takes in
-    those of all partners.  A sketch has at most ``2**precision`` registers however
-    many users it stands for; with 12 its standard error is 1.6%.
+    those of all partners.  A sketch has ``2**precision`` registers however many users
+    it stands for; with 12 its standard error is 1.6%.
+
+    Most of what users reach is reached through the accounts with most partners, the
+    hubs.  All tasks know the sketches of up to ``MOST_HUBS`` of these, so that others
+    name them and pass on only what they reach besides.
     """
     pairs = materialize(_both_ways(partners(edges)), "reach_links")
-    nodes = pairs.select("node").distinct()
-    links = pairs.unionByName(nodes.select("node", F.col("node").alias("partner")))
-    sketches = nodes.groupBy("node").agg(F.hll_sketch_agg("node", precision).alias("sketch"))
+    degrees = materialize(_degrees(pairs), "reach_degrees")
+    top = degrees.where("n_partners >= 64").orderBy(F.desc("n_partners"), "node").limit(MOST_HUBS).collect()
+    hubs = {r.node: i for i, r in enumerate(top)}
+    links = pairs.unionByName(degrees.select("node", F.col("node").alias("partner")))
+    crowded = bool(top) and top[0].n_partners > CROWDED
+    if crowded:
+        parts = degrees.where(F.col("n_partners") > CROWDED).select("node", F.ceil(F.col("n_partners") / CROWDED).alias("parts"))
+        links = links.join(F.broadcast(parts), "node", "left")
+        links = materialize(links.select("node", "partner", F.pmod(F.hash("partner"), "parts").alias("part")), "reach_links")
+    state = degrees.select("node", F.array().cast("array<int>").alias("named"), F.array(F.hash("node")).alias("rest"))
+    known = np.zeros((1, 2**precision), np.uint8)
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("named", "rest")]
     found = None
     for step in range(1, steps + 1):
-        theirs = sketches.select(F.col("node").alias("partner"), "sketch")
-        sketches = links.join(theirs, "partner").groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"))
-        sketches = materialize(sketches, "reach_sketches")
-        others = F.greatest(F.hll_sketch_estimate("sketch").cast("double") - 1, F.lit(1.0))
-        row = sketches.select("node", F.lit(step).alias("steps"), others.alias("n_est"))
+        met = links.join(state.withColumnRenamed("node", "partner"), "partner")
+        if crowded:
+            parts = met.where("part IS NOT NULL").groupBy("node", "part").agg(*lists)
+            parts = _merge_sketches(parts, {}, known, precision).select("node", "named", "rest")
+            met = met.where("part IS NULL").select("node", "named", "rest").unionByName(parts)
+        merged = materialize(_merge_sketches(met.groupBy("node").agg(*lists), hubs, known, precision), "reach_sketches")
+        row = merged.select("node", F.lit(step).alias("steps"), F.greatest(F.col("n") - 1, F.lit(1.0)).alias("n_est"))
         found = row if found is None else found.unionByName(row)
+        latest = np.zeros((len(hubs), 2**precision), np.uint8)
+        for r in merged.where("registers IS NOT NULL").select("node", "registers").collect():
+            latest[hubs[r.node]] = np.frombuffer(r.registers, np.uint8)
+        known = np.concatenate([known, latest])
+        state = merged.select("node", "named", "rest")
     return found

@@ -2,8 +2,10 @@
 network, bursts, movies liked together, level changes and mail search."""
 
 import math
+import os
 import random
 from collections import defaultdict
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -138,6 +140,36 @@ def test_reach_is_close_to_a_search(spark):
             assert found[start, step] == pytest.approx(len(seen) - 1, rel=0.1)
 
 
+def test_users_pass_on_little_of_what_hubs_reach(spark, monkeypatch):
+    """5,000 users around three hubs: what is stored for a user is far smaller than a sketch."""
+    draw = random.Random(4)
+    pairs = [(k, draw.randrange(3)) for k in range(3, 5000)] + [(draw.randrange(5000), draw.randrange(5000)) for _ in range(5000)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    friends = defaultdict(set)
+    for a, b in pairs:
+        if a != b:
+            friends[a].add(b)
+            friends[b].add(a)
+    sizes, store = [], network.materialize
+
+    def measure(df, name):
+        stored = store(df, name)
+        if name == "reach_sketches":
+            sizes.append(sum(os.path.getsize(unquote(urlparse(f).path)) for f in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(network, "materialize", measure)
+    found = {(r.node, r.steps): r.n_est for r in network.reach(edges, 4).collect()}
+    assert len(sizes) == 4 and max(sizes) < 300 * len(friends)
+    monkeypatch.setattr(network, "CROWDED", 200)
+    assert {(r.node, r.steps): r.n_est for r in network.reach(edges, 4).collect()} == pytest.approx(found)
+    for start in range(0, 5000, 100):
+        seen = {start}
+        for step in range(1, 5):
+            seen |= {w for v in seen for w in friends[v]}
+            assert found[start, step] == pytest.approx(len(seen) - 1, rel=0.1)
+
+
 # mail
 
 
