near_repeat_incidents: copy reports into fewer grid cells

Symptom: The query shuffled about ten times as much data as it read.
Evidence: Each report was copied into 18 neighbouring cells, most of them empty. On ten times the sf0.1 reports, 12.5 million copies were shuffled for 0.7 million reports, and 0.8 million of them met a cell with reports.
Fix: Cells are four times as wide and twice as long as the reach, so a report has about 3.4 copies. Only the list of crowded cells is joined before pairs are looked for. The join now holds one part of a crowded cell in memory instead of the whole cell.
Effect: at 1 GB of input CPU 856 -> 409 s, shuffle 6.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 4814 -> 1339 s, shuffle 47.97 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 102 -> 20 s, peak JVM execution memory of a task 549 -> 235 MB; with hot keys, at 1 GB of input CPU 914 -> 411 s, shuffle 6.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -6,11 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pallas.functions.calendar import wall_seconds
+from pallas.session import materialize
 
 METRES_PER_FOOT = 0.3048
 DAY = 86_400
 
 
+def cells_in_reach(placed: DataFrame, metres: int, seconds: int, width: int, period: int) -> DataFrame:
+    """Each report (x, y, t) once for every cell (cx, cy, ct) in which a later one can
+    lie less than ``metres`` and ``seconds`` away.  Cells measure ``width`` metres and
+    ``period`` seconds."""
+    def cells(start: Column, end: Column, size: int) -> Column:
+        return F.explode(F.sequence(F.floor(start / size), F.floor(end / size)))
+
+    placed = placed.withColumn("cx", cells(F.col("x") - metres, F.col("x") + metres, width))
+    placed = placed.withColumn("cy", cells(F.col("y") - metres, F.col("y") + metres, width))
+    return placed.withColumn("ct", cells(F.col("t"), F.col("t") + seconds, period))
+
+
 def near_repeats(
     reports: DataFrame, metres: int = 200, days: int = 14, ring: int = 50, cell_rows: int = 2000
 ) -> DataFrame:
@@ -21,10 +34,11 @@ def near_repeats(
     a multiple of ``ring``), delay_days and n_pairs, for pairs less than ``metres``
     and ``days`` apart.
 
-    Each report lies in one cell of a grid of that size and is compared with earlier
-    ones of the cells around it, so that only near pairs meet.  A cell with more than
-    ``cell_rows`` reports is dealt over parts, each compared on its own.  Pairs are
-    counted where they are found; only counts are shuffled.
+    Each report lies in one cell of a grid and meets the earlier ones that are in this
+    cell or within reach of it.  Cells are several times as wide as the reach, so that
+    few reports are copied into neighbouring cells, most of which are empty.  A cell
+    with more than ``cell_rows`` reports is dealt over parts, each compared on its own.
+    Pairs are counted where they are found; only counts are shuffled.
     """
     finite = (F.abs("x_coordinate") < float("inf")) & (F.abs("y_coordinate") < float("inf"))
     placed = reports.where(finite & F.col("ts").isNotNull()).select(
@@ -33,26 +47,27 @@ def near_repeats(
         (F.col("y_coordinate") * METRES_PER_FOOT).alias("y"),
         wall_seconds(F.col("ts")).alias("t"),
     )
+    reach = days * DAY
+    width, period = 4 * metres, 2 * reach
     cell = ["primary_type", "cx", "cy", "ct"]
-    placed = placed.withColumns({
-        "cx": F.floor(F.col("x") / metres), "cy": F.floor(F.col("y") / metres), "ct": F.floor(F.col("t") / (days * DAY)),
+    later = placed.withColumns({
+        "cx": F.floor(F.col("x") / width), "cy": F.floor(F.col("y") / width), "ct": F.floor(F.col("t") / period),
     })
-    parts = placed.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / cell_rows).alias("n_parts"))
-    later = placed.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("id"), "n_parts")).drop("n_parts")
-
-    def around(c: str, *steps: int) -> Column:
-        return F.explode(F.array(*[F.col(c) + s for s in steps])).alias(c)
+    # Few cells are crowded.  Written first, their list is broadcast only if it is small.
+    crowded = later.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cell_rows)
+    crowded = materialize(crowded.select(*cell, F.ceil(F.col("n") / cell_rows).alias("n_parts")), "crowded_cells")
+    n_parts = F.coalesce("n_parts", F.lit(1).cast("bigint"))
+    later = later.join(crowded, cell, "left").withColumn("part", F.pmod(F.xxhash64("id"), n_parts)).drop("n_parts")
 
-    earlier = placed.select("id", "primary_type", "x", "y", "t", around("cx", -1, 0, 1), "cy", "ct")
-    earlier = earlier.select("id", "primary_type", "x", "y", "t", "cx", around("cy", -1, 0, 1), "ct")
-    earlier = earlier.select("id", "primary_type", "x", "y", "t", "cx", "cy", around("ct", 0, 1))
-    earlier = earlier.join(parts, cell).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_parts") - 1)))
+    earlier = cells_in_reach(placed, metres, reach, width, period)
+    earlier = earlier.join(crowded, cell, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), n_parts - 1)))
     earlier = earlier.select(*cell, "part", *[F.col(c).alias(f"{c}_before") for c in ("id", "x", "y", "t")])
 
     distance = F.sqrt((F.col("x") - F.col("x_before")) ** 2 + (F.col("y") - F.col("y_before")) ** 2)
     delay = F.col("t") - F.col("t_before")
-    pairs = later.join(earlier, [*cell, "part"]).where(
-        (delay >= 0) & (delay < days * DAY) & (distance < metres)
+    # A merge join holds the rows of one key from its right side: a part, not a whole cell.
+    pairs = earlier.join(later, [*cell, "part"]).where(
+        (delay >= 0) & (delay < reach) & (distance < metres)
         & ((delay > 0) | (F.col("id") > F.col("id_before")))
         & (F.col("id") != F.col("id_before"))
     )

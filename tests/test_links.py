@@ -54,6 +54,31 @@ def test_near_repeats_in_crowded_places(spark):
     assert {tuple(r)[:3]: r.n_pairs for r in whole} == wanted
 
 
+def test_near_repeats_across_cell_borders(spark):
+    """Pairs at any place of the grid, also at its origin, with repeated ids and empty values."""
+    rows = [(0, "a", 0.0, 0.0, "2015-01-01 00:00:00")]
+    for n, (x, hours) in enumerate([(199.0, 1), (-199.0, 335), (200.0, 2), (1.0, 336), (-1.0, 0), (799.5, 30), (800.5, 31)], 1):
+        moment = np.datetime64("2015-01-01T00:00:00") + np.timedelta64(hours, "h")
+        rows.append((n, "a", x / 0.3048, 0.0, str(moment).replace("T", " ")))
+    rows += [rows[1], (20, None, 0.0, 0.0, rows[0][4]), (21, None, 0.0, 0.0, rows[0][4]), (None, "a", 0.0, 0.0, rows[0][4])]
+    df = spark.createDataFrame(rows, "id bigint, primary_type string, x_coordinate double, y_coordinate double, ts string")
+    found = incident_links.near_repeats(df.withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+    wanted = defaultdict(int)
+    points = [(i, x * 0.3048, np.datetime64(t)) for i, kind, x, _, t in rows if kind and i is not None]
+    for n, (i, x, t) in enumerate(points):
+        for j, x2, t2 in points[:n]:
+            delay = abs(int((t - t2) / np.timedelta64(1, "s")))
+            if i != j and abs(x - x2) < 200 and delay < 14 * 86400:
+                wanted["a", int(abs(x - x2) // 50 * 50), delay // 86400] += 1
+    assert {tuple(r)[:3]: r.n_pairs for r in found.collect()} == wanted
+
+
+def test_few_reports_are_copied_into_neighbouring_cells(spark):
+    spread = spark.range(4000).select(*[(F.rand(n) * 1_000_000).alias(c) for n, c in enumerate("xyt")])
+    copies = incident_links.cells_in_reach(spread, 10, 10, 40, 20)
+    assert 4000 <= copies.count() < 4 * 4000
+
+
 def _cost(counts, starts):
     ends = [*starts[1:], len(counts)]
     sums = [(sum(counts[a:b]), b - a) for a, b in zip(starts, ends)]
