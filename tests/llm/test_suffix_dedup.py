@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
-from pallas.llm.suffix_dedup import COVER, PERIOD, remove_repeated_bytes
+from pyspark.sql import functions as F
+
+from pallas.llm.suffix_dedup import COVER, PERIOD, _equal_suffixes, _ties, remove_repeated_bytes
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -71,3 +73,28 @@ def test_empty_table(spark):
 
 def test_the_cover_holds_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
+
+
+def test_the_first_text_of_a_passage_stands_for_the_others(spark):
+    """Where one text holds only a part of a passage, the texts that share all of it
+    are compared with it once, not each on its own."""
+    letters = random.Random(5)
+    passage, *others = ("".join(letters.choices("abcdefgh ", k=n)) for n in (1330, 133, 133, 133, 665, 400))
+    texts = [other + passage for other in others[:3]] + [others[3] + passage[532:832] + others[4]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string")
+    ties = _ties(rows, 0, 1).where("repeated").collect()
+    opened = [t.row for t in ties if t.open]
+    assert {t.row for t in ties} == {0, 1, 2}
+    assert opened and set(opened) == {0}
+
+
+def test_strings_known_to_repeat_are_only_compared_with(spark):
+    """At both ends of a passage, only the few strings that no larger stretch covers are new."""
+    letters = random.Random(6)
+    passage, *others = ("".join(letters.choices("abcdefgh ", k=n)) for n in (1330, 133, 266, 399))
+    texts = [other + passage + other[::-1] for other in others]
+    ties = _ties(spark.createDataFrame(list(enumerate(texts)), "row bigint, text string"), 0, 1)
+    sets = [F.collect_set(F.when(F.col(c), F.col("context"))).alias(c) for c in ("repeated", "follows", "open")]
+    texts = ties.groupBy("row").agg(*sets).join(spark.createDataFrame(list(enumerate(texts)), "row bigint, text string"), "row")
+    news = _equal_suffixes(texts, 0, 1)
+    assert 0 < news.count() < 3 * PERIOD
