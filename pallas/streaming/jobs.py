@@ -243,20 +243,20 @@ def streaming_quick_returns(spark: SparkSession, data_dir: str, state_dir: str |
         source: DataFrame | None = None, max_lateness: str | None = None) -> DataFrame:
     """Payments that come back within 24 hours, over a stream of payments.
 
-    The stream is joined with itself, each transaction once.  Without
-    ``max_lateness`` every payment is kept as state, since its return may still
-    arrive.  With it (for example ``"30 days"``) payments that far behind the newest
-    one are forgotten once nothing can match them, and later ones may be missed.
+    The stream is joined with itself.  A copy of a transaction takes state like any
+    payment but only finds the same matches again, and the result table holds each
+    match once.  Without ``max_lateness`` every payment is kept as state, since its
+    return may still arrive.  With it (for example ``"30 days"``) payments that far
+    behind the newest one are forgotten once nothing can match them, and later ones
+    may be missed.
     """
     checkpoint, path = _folders(spark, "streaming_quick_returns", state_dir)
     payments = source if source is not None else stream_table(spark, data_dir, "payments", max_files_per_trigger)
     # Watermarks need instants: wall-clock times are taken as those of UTC.
     at = F.timestamp_micros(wall_micros(F.col("datetime"))).alias("at")
     payments = payments.select("story_id", "user1", "user2", "datetime", at).where("user1 != user2")
-    once = ["story_id"]
     if max_lateness:
-        payments, once = payments.withWatermark("at", max_lateness), ["story_id", "at"]
-    payments = payments.dropDuplicates(once)
+        payments = payments.withWatermark("at", max_lateness)
     returns = payments.select(
         F.col("story_id").alias("return_story_id"), F.col("user1").alias("from_user"), F.col("user2").alias("to_user"),
         F.col("datetime").alias("returned_at"), F.col("at").alias("back_at"),

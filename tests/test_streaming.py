@@ -143,3 +143,17 @@ def test_old_payments_are_forgotten(spark, tmp_path):
         day.coalesce(1).write.mode("append").parquet(str(folder))
         found = jobs.streaming_quick_returns(spark, str(tmp_path / "data"), str(tmp_path / "state"), max_lateness="10 days")
     assert sorted((r.story_id, r.return_story_id) for r in found.collect()) == [("a1", "a2"), ("b1", "b2")]
+
+
+def test_copies_of_payments_add_no_returns_and_no_shuffle(spark, tmp_path):
+    # Made-up payments: both files hold all of them, the first one twice.
+    rows = [("a1", 1, 2, "2015-01-01 00:00:00"), ("a2", 2, 1, "2015-01-01 09:00:00"), ("a3", 2, 1, "2015-01-01 09:00:00"),
+            ("a4", 1, 2, "2015-01-01 10:00:00"), ("b1", 3, 3, "2015-01-01 00:00:00"), ("b2", 3, None, "2015-01-01 00:00:00")]
+    days = spark.createDataFrame(rows + rows[:1], "story_id string, user1 bigint, user2 bigint, datetime string")
+    days = days.withColumn("datetime", F.col("datetime").cast("timestamp_ntz"))
+    for _ in range(2):
+        days.coalesce(1).write.mode("append").parquet(str(tmp_path / "data" / "payments.parquet"))
+        found = jobs.streaming_quick_returns(spark, str(tmp_path / "data"), str(tmp_path / "state"))
+        assert sorted((r.story_id, r.return_story_id) for r in found.collect()) == [("a1", "a2"), ("a2", "a4"), ("a3", "a4")]
+    # Only the join keeps state, so payments are shuffled once for each of its sides.
+    assert [f.name for f in (tmp_path / "state" / "checkpoint" / "state").iterdir() if f.is_dir() and f.name.isdigit()] == ["0"]
