@@ -6,9 +6,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from pallas.llm.suffix_dedup import COVER, PERIOD, _equal_suffixes, _ties, remove_repeated_bytes
+from pallas.llm.suffix_dedup import COVER, PERIOD, WIDTH, Places, _equal_suffixes, _ties, among, remove_repeated_bytes
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -98,3 +99,12 @@ def test_strings_known_to_repeat_are_only_compared_with(spark):
     texts = ties.groupBy("row").agg(*sets).join(spark.createDataFrame(list(enumerate(texts)), "row bigint, text string"), "row")
     news = _equal_suffixes(texts, 0, 1)
     assert 0 < news.count() < 3 * PERIOD
+
+
+def test_chosen_strings_and_contexts_are_found_as_in_a_full_search():
+    places = Places("".join(random.Random(7).choices("abc", k=900)).encode())
+    for wanted in ([], places.contexts[3:4], places.contexts[::-2], [1, -1], [2**63 - 1, -(2**63)]):
+        wanted = np.array(wanted, np.int64)
+        assert (among(places.contexts, wanted) == np.isin(places.contexts, wanted)).all()
+    starts = np.array([0, 5, 700])
+    assert (places.text.stretches(starts, starts + WIDTH).view(np.int64) == places.string_hashes()[starts]).all()
